@@ -22,12 +22,13 @@ no task ever holds more than one chunk of a hot customer's queue.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import order_status, poured, pro_rata_pool
-from allotment.operators.queue import chunk_offsets, default_chunks, number_queue, queue_totals, split_queues
+from allotment.operators.queue import chunk_offsets, default_chunks, number_queue, split_queues
 from allotment.operators.waterfall import allocation_cap, tier_allocation
 from allotment.operators.weekly import CHIP, COMPONENTS, weekly_balance
 from allotment.sources.master import with_tiers
@@ -82,8 +83,9 @@ class Allocation:
     ``orders`` are typed order rows (week, delivery_date, order_id,
     customer_name, product_type, quantity), ``supply`` typed delivery rows
     (week, delivery_date, product_type, quantity) and ``master`` the clean
-    customer master (customer_name, priority, market_segment). Nothing is
-    computed until an output DataFrame is used.
+    customer master (customer_name, priority, market_segment). Everything is
+    lazy; tier- and customer-level results never touch the order queues, and
+    only :meth:`order_rows` range-partitions the order rows.
     """
 
     def __init__(
@@ -96,19 +98,48 @@ class Allocation:
         chunks: int | None = None,
     ) -> None:
         self.orders = orders
-        self.balance = weekly_balance(supply, orders, components, product)
-        self.cap = allocation_cap(self.balance)
+        self.supply = supply
+        self.master = master
+        self.components = tuple(components)
+        self.product = product
         self.chunks = chunks or default_chunks(orders.sparkSession)
-        self.ranged, self.offsets = customer_queues(orders, self.chunks)
-        self.customers = with_tiers(queue_totals(self.offsets, ["customer_name"]), master)
-        self.tiers = tier_totals(self.customers, self.cap)
-        self.pools = customer_pools(self.customers, self.tiers)
+
+    @cached_property
+    def balance(self) -> DataFrame:
+        """The week-level balance the cap is computed from."""
+        return weekly_balance(self.supply, self.orders, self.components, self.product)
+
+    @cached_property
+    def cap(self) -> Column:
+        return allocation_cap(self.balance)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """customer_name, rows, units, priority, market_segment: one row per ordering customer.
+
+        A two-column partial aggregation, so a hot customer is combined on the
+        map side before the shuffle.
+        """
+        totals = self.orders.groupBy("customer_name").agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.sum("quantity").cast("bigint").alias("units"),
+        )
+        return with_tiers(totals, self.master)
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        return tier_totals(self.customers, self.cap)
+
+    @cached_property
+    def pools(self) -> DataFrame:
+        return customer_pools(self.customers, self.tiers)
 
     def order_rows(self) -> DataFrame:
         """Every order row with priority, market_segment, position, units_before, pool, allocated_qty, status."""
+        ranged, offsets = customer_queues(self.orders, self.chunks)
         per_customer = self.pools.select("customer_name", "priority", "market_segment", "fill_rate", "pool")
-        info = self.offsets.join(per_customer, "customer_name")
-        rows = number_queue(self.ranged, info, ["customer_name"], fifo_order(), "quantity")
+        info = offsets.join(per_customer, "customer_name")
+        rows = number_queue(ranged, info, ["customer_name"], fifo_order(), "quantity")
         allocated = poured(F.col("quantity"), F.col("pool"), F.col("units_before"))
         return rows.withColumn("allocated_qty", allocated.cast("bigint")).withColumn(
             "status", order_status(F.col("quantity"), F.col("allocated_qty"))
@@ -118,6 +149,15 @@ class Allocation:
         """The allocation report: one row per order row, eight columns."""
         return self.order_rows().select(*REPORT_COLUMNS)
 
+    def allocated_by_customer(self) -> DataFrame:
+        """priority, customer_name, allocated per customer.
+
+        Pouring a pool into orders hands out exactly ``min(pool, units)`` units,
+        and the pool never exceeds the units, so a customer's summed allocation
+        equals its pool; this reads the customer table, not the order rows.
+        """
+        return self.pools.select("priority", "customer_name", F.col("pool").alias("allocated"))
+
 
 def allocate_orders(
     orders: DataFrame,

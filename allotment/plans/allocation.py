@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from allotment.functions.quantities import FULL, PARTIAL, fill_rate
+from allotment.operators.commit import OVERLAP, commit_curve
+from allotment.operators.grid import dense_grid
+from allotment.operators.waterfall import weekly_waterfall
+from allotment.operators.weekly import COMPONENTS
 from allotment.plans.inputs import ErpRun
 
 
@@ -58,3 +63,110 @@ def fifo_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "priority", "customer_name", "week", "order_id", "delivery_date", "quantity", "position", "units_before"
     )
+
+
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ErpRun(spark, data_dir).base.report()
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and units of Full, Partial and Unfulfilled orders per tier and segment."""
+    return _report(spark, data_dir).groupBy("priority", "market_segment", "status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("ordered"),
+        F.sum("allocated_qty").cast("bigint").alias("allocated"),
+    )
+
+
+def segment_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rate of each market segment over all its customers and tiers."""
+    per_customer = _report(spark, data_dir).groupBy("market_segment", "customer_name").agg(
+        F.sum("quantity").alias("ordered"), F.sum("allocated_qty").alias("allocated")
+    )
+    seg = per_customer.groupBy("market_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("ordered").cast("bigint").alias("ordered"),
+        F.sum("allocated").cast("bigint").alias("allocated"),
+    )
+    return seg.withColumn("fill_rate", fill_rate(F.col("allocated"), F.col("ordered")))
+
+
+def top_shortfall_customers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The customers left with the most unallocated units (a top-k report)."""
+    per_customer = _report(spark, data_dir).groupBy("priority", "customer_name").agg(
+        F.sum("quantity").cast("bigint").alias("ordered"),
+        F.sum(F.col("quantity") - F.col("allocated_qty")).cast("bigint").alias("shortfall"),
+    )
+    ranked = per_customer.where(F.col("shortfall") > 0).orderBy(
+        F.col("shortfall").desc(), F.col("priority").asc(), F.col("customer_name").asc()
+    ).limit(top)
+    order = Window.orderBy(F.col("shortfall").desc(), F.col("priority").asc(), F.col("customer_name").asc())
+    return ranked.select(
+        F.row_number().over(order).cast("int").alias("rank"), "priority", "customer_name", "ordered", "shortfall"
+    )
+
+
+def backlog_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfilled order units by order week, with the running open backlog."""
+    open_rows = _report(spark, data_dir).where(F.col("status") != FULL)
+    weekly = open_rows.groupBy("week").agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_orders"),
+        F.count(F.when(F.col("status") == PARTIAL, F.lit(1))).cast("bigint").alias("partial_orders"),
+        F.sum(F.col("quantity") - F.col("allocated_qty")).cast("bigint").alias("unfilled"),
+    )
+    running = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weekly.withColumn("unfilled_cum", F.sum("unfilled").over(running).cast("bigint"))
+
+
+def partial_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders filled only in part, with the units still missing."""
+    rows = _report(spark, data_dir).where(F.col("status") == PARTIAL)
+    return rows.select(
+        "week",
+        "order_id",
+        "customer_name",
+        "priority",
+        "quantity",
+        "allocated_qty",
+        (F.col("quantity") - F.col("allocated_qty")).cast("bigint").alias("missing"),
+    )
+
+
+def past_due_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders dated before the first component delivery fare in the allocation."""
+    run = ErpRun(spark, data_dir)
+    first_supply = (
+        run.supply.where(F.col("product_type").isin(*COMPONENTS)).agg(F.min("week")).scalar()
+    )
+    early = run.base.report().where(F.col("week") < first_supply)
+    return early.groupBy("week", "priority").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("ordered"),
+        F.sum("allocated_qty").cast("bigint").alias("allocated"),
+        F.count(F.when(F.col("status") == FULL, F.lit(1))).cast("bigint").alias("full_orders"),
+    )
+
+
+def weekly_tier_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated and ordered units per order week and tier, with the tier's running allocation."""
+    weekly = _report(spark, data_dir).groupBy("week", "priority").agg(
+        F.sum("quantity").cast("bigint").alias("ordered"),
+        F.sum("allocated_qty").cast("bigint").alias("allocated"),
+    )
+    running = Window.partitionBy("priority").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weekly.withColumn("allocated_cum", F.sum("allocated").over(running).cast("bigint"))
+
+
+def tier_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how the cumulative overlap commit flows through the tiers in priority order."""
+    run = ErpRun(spark, data_dir)
+    commit = commit_curve(run.base.balance, OVERLAP).select("week", "commit_cum")
+    tier_weeks = run.enriched.groupBy("priority", "week").agg(F.sum("quantity").alias("quantity"))
+    tiers = tier_weeks.select("priority").distinct()
+    grid = dense_grid(tiers, commit.select("week"), "priority", "week")
+    demand = grid.join(tier_weeks, ["priority", "week"], "left").join(commit, "week")
+    running = Window.partitionBy("priority").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_cum = demand.withColumn(
+        "tier_demand_cum", F.coalesce(F.sum("quantity").over(running), F.lit(0)).cast("bigint")
+    )
+    return weekly_waterfall(with_cum).select("priority", "week", "tier_demand_cum", "allocated_cum", "remaining_cum")

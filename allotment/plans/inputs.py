@@ -67,8 +67,20 @@ class ErpRun:
     def enriched(self) -> DataFrame:
         return with_tiers(self.orders, self.master)
 
-    def allocation(self, **options) -> Allocation:
-        return Allocation(self.orders, self.supply, self.master, **options)
+    def allocation(
+        self,
+        orders: DataFrame | None = None,
+        supply: DataFrame | None = None,
+        master: DataFrame | None = None,
+        **options,
+    ) -> Allocation:
+        """An allocation over these inputs, any of them replaced by a stand-in."""
+        return Allocation(
+            self.orders if orders is None else orders,
+            self.supply if supply is None else supply,
+            self.master if master is None else master,
+            **options,
+        )
 
     @cached_property
     def base(self) -> Allocation:
