@@ -10,7 +10,7 @@ from allotment.operators.commit import OVERLAP, commit_curve
 from allotment.operators.grid import dense_grid
 from allotment.operators.waterfall import weekly_waterfall
 from allotment.operators.weekly import COMPONENTS
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +170,90 @@ def tier_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
         "tier_demand_cum", F.coalesce(F.sum("quantity").over(running), F.lit(0)).cast("bigint")
     )
     return weekly_waterfall(with_cum).select("priority", "week", "tier_demand_cum", "allocated_cum", "remaining_cum")
+
+
+# DuckDB statements of the same results over the raw tables, used as independent checks.
+
+ENRICH_ORDERS_SQL = ERP_INPUTS_SQL + "SELECT * FROM enriched"
+
+ALLOCATION_REPORT_SQL = ERP_INPUTS_SQL + "SELECT * FROM report"
+
+TIER_WEEKLY_DEMAND_SQL = ERP_INPUTS_SQL + """
+SELECT priority, week, sum(quantity)::BIGINT AS quantity FROM enriched GROUP BY priority, week"""
+
+TIER_TOTALS_SQL = ERP_INPUTS_SQL + """
+SELECT priority, customers, orders, demand, allocated, fill_rate FROM tier_rates"""
+
+CUSTOMER_POOLS_SQL = ERP_INPUTS_SQL + """
+SELECT p.priority, p.customer_name, p.market_segment, p.orders, p.units, p.pool,
+       r.allocated, r.partial_order
+FROM pools p JOIN (
+  SELECT priority, customer_name, sum(allocated_qty)::BIGINT AS allocated,
+         max(CASE WHEN status = 'Partial' THEN order_id END) AS partial_order
+  FROM report GROUP BY priority, customer_name) r USING (priority, customer_name)"""
+
+FIFO_ORDER_SQL = ERP_INPUTS_SQL + """
+SELECT priority, customer_name, week, order_id, delivery_date, quantity, position::BIGINT AS position, units_before
+FROM queue"""
+
+ORDER_STATUS_SUMMARY_SQL = ERP_INPUTS_SQL + """
+SELECT priority, market_segment, status, count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS ordered,
+       sum(allocated_qty)::BIGINT AS allocated
+FROM report GROUP BY priority, market_segment, status"""
+
+SEGMENT_FILL_SQL = ERP_INPUTS_SQL + """
+SELECT market_segment, count(DISTINCT customer_name)::BIGINT AS customers, sum(quantity)::BIGINT AS ordered,
+       sum(allocated_qty)::BIGINT AS allocated,
+       CASE WHEN sum(quantity) > 0 THEN sum(allocated_qty)::DOUBLE / sum(quantity) ELSE 1.0 END AS fill_rate
+FROM report GROUP BY market_segment"""
+
+TOP_SHORTFALL_CUSTOMERS_SQL = ERP_INPUTS_SQL + """
+SELECT (row_number() OVER (ORDER BY shortfall DESC, priority, customer_name))::INT AS rank,
+       priority, customer_name, ordered, shortfall
+FROM (SELECT priority, customer_name, sum(quantity)::BIGINT AS ordered,
+             sum(quantity - allocated_qty)::BIGINT AS shortfall
+      FROM report GROUP BY priority, customer_name)
+WHERE shortfall > 0
+ORDER BY shortfall DESC, priority, customer_name LIMIT 20"""
+
+BACKLOG_BY_WEEK_SQL = ERP_INPUTS_SQL + """
+SELECT week, open_orders, partial_orders, unfilled,
+       sum(unfilled) OVER (ORDER BY week ROWS UNBOUNDED PRECEDING)::BIGINT AS unfilled_cum
+FROM (SELECT week, count(*)::BIGINT AS open_orders, count(*) FILTER (WHERE status = 'Partial')::BIGINT AS partial_orders,
+             sum(quantity - allocated_qty)::BIGINT AS unfilled
+      FROM report WHERE status <> 'Full' GROUP BY week)"""
+
+PARTIAL_ORDERS_SQL = ERP_INPUTS_SQL + """
+SELECT week, order_id, customer_name, priority, quantity, allocated_qty, (quantity - allocated_qty)::BIGINT AS missing
+FROM report WHERE status = 'Partial'"""
+
+PAST_DUE_ORDERS_SQL = ERP_INPUTS_SQL + """
+SELECT week, priority, count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS ordered,
+       sum(allocated_qty)::BIGINT AS allocated, count(*) FILTER (WHERE status = 'Full')::BIGINT AS full_orders
+FROM report
+WHERE week < (SELECT min(week) FROM supply WHERE product_type IN ('Subcomponent_1', 'Subcomponent_2'))
+GROUP BY week, priority"""
+
+WEEKLY_TIER_ALLOCATION_SQL = ERP_INPUTS_SQL + """
+SELECT week, priority, ordered, allocated,
+       sum(allocated) OVER (PARTITION BY priority ORDER BY week ROWS UNBOUNDED PRECEDING)::BIGINT AS allocated_cum
+FROM (SELECT week, priority, sum(quantity)::BIGINT AS ordered, sum(allocated_qty)::BIGINT AS allocated
+      FROM report GROUP BY week, priority)"""
+
+TIER_WATERFALL_SQL = ERP_INPUTS_SQL + """,
+commit_overlap AS (
+  SELECT week, least(sum(supply_1) OVER r, sum(supply_2) OVER r, sum(target) OVER r) AS commit_cum
+  FROM (SELECT *, demand + coalesce(lead(demand) OVER (ORDER BY week), 0) AS target FROM balance)
+  WINDOW r AS (ORDER BY week ROWS UNBOUNDED PRECEDING)),
+grid AS (SELECT t.priority, c.week, c.commit_cum FROM (SELECT DISTINCT priority FROM enriched) t, commit_overlap c),
+cum AS (
+  SELECT g.priority, g.week, g.commit_cum,
+         sum(coalesce(d.q, 0)) OVER (PARTITION BY g.priority ORDER BY g.week ROWS UNBOUNDED PRECEDING) AS tdc
+  FROM grid g LEFT JOIN (SELECT priority, week, sum(quantity) AS q FROM enriched GROUP BY ALL) d USING (priority, week)),
+avail AS (
+  SELECT *, greatest(commit_cum - coalesce(sum(tdc) OVER (PARTITION BY week ORDER BY priority
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS available
+  FROM cum)
+SELECT priority, week, tdc::BIGINT AS tier_demand_cum, least(tdc, available)::BIGINT AS allocated_cum,
+       (available - least(tdc, available))::BIGINT AS remaining_cum
+FROM avail"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import ErpRun, erp_inputs_sql
 from allotment.sources.extracts import DEMAND, SUPPLY, previous_extract
 
 
@@ -97,3 +97,43 @@ def customer_allocation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         z("new_allocated").alias("new_allocated"),
         (z("new_allocated") - z("old_allocated")).alias("delta"),
     ).where(F.col("delta") != 0)
+
+
+# DuckDB statements of the same results, used as independent checks.
+def _runs_sql(body: str) -> tuple[str, str]:
+    return f"({erp_inputs_sql(2)} {body})", f"({erp_inputs_sql(1)} {body})"
+
+
+_OLD_UNITS, _NEW_UNITS = _runs_sql("SELECT order_id, sum(quantity) AS u FROM orders GROUP BY order_id")
+ORDER_CHANGES_SQL = f"""
+SELECT coalesce(n.order_id, o.order_id) AS order_id,
+       CASE WHEN o.u IS NULL THEN 'added' WHEN n.u IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.u::BIGINT AS old_units, n.u::BIGINT AS new_units
+FROM {_OLD_UNITS} o FULL JOIN {_NEW_UNITS} n ON o.order_id = n.order_id
+WHERE o.u IS NULL OR n.u IS NULL OR o.u <> n.u"""
+
+_OLD_WEEKS, _NEW_WEEKS = _runs_sql("SELECT week, product_type, sum(quantity) AS u FROM supply GROUP BY ALL")
+SUPPLY_CHANGES_SQL = f"""
+SELECT coalesce(n.week, o.week) AS week, coalesce(n.product_type, o.product_type) AS product_type,
+       coalesce(o.u, 0)::BIGINT AS old_units, coalesce(n.u, 0)::BIGINT AS new_units,
+       (coalesce(n.u, 0) - coalesce(o.u, 0))::BIGINT AS delta
+FROM {_OLD_WEEKS} o FULL JOIN {_NEW_WEEKS} n ON o.week = n.week AND o.product_type IS NOT DISTINCT FROM n.product_type
+WHERE coalesce(n.u, 0) <> coalesce(o.u, 0)"""
+
+_OLD_ALLOC, _NEW_ALLOC = _runs_sql("SELECT order_id, sum(allocated_qty) AS a FROM report GROUP BY order_id")
+ALLOCATION_DRIFT_SQL = f"""
+SELECT coalesce(n.order_id, o.order_id) AS order_id, o.a::BIGINT AS old_allocated, n.a::BIGINT AS new_allocated,
+       (coalesce(n.a, 0) - coalesce(o.a, 0))::BIGINT AS delta
+FROM {_OLD_ALLOC} o FULL JOIN {_NEW_ALLOC} n ON o.order_id = n.order_id
+WHERE o.a IS NULL OR n.a IS NULL OR o.a <> n.a"""
+
+_OLD_CUST, _NEW_CUST = _runs_sql(
+    "SELECT customer_name, sum(quantity) AS q, sum(allocated_qty) AS a FROM report GROUP BY customer_name"
+)
+CUSTOMER_ALLOCATION_DRIFT_SQL = f"""
+SELECT coalesce(n.customer_name, o.customer_name) AS customer_name,
+       coalesce(o.q, 0)::BIGINT AS old_ordered, coalesce(n.q, 0)::BIGINT AS new_ordered,
+       coalesce(o.a, 0)::BIGINT AS old_allocated, coalesce(n.a, 0)::BIGINT AS new_allocated,
+       (coalesce(n.a, 0) - coalesce(o.a, 0))::BIGINT AS delta
+FROM {_OLD_CUST} o FULL JOIN {_NEW_CUST} n ON o.customer_name = n.customer_name
+WHERE coalesce(n.a, 0) <> coalesce(o.a, 0)"""

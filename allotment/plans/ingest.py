@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from allotment.functions.calendar import iso_week_label, parse_delivery_date
 from allotment.functions.quantities import truncate_quantity
 from allotment.functions.stamps import stamp_of, stamp_timestamp
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun, latest_file_sql
 from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
 from allotment.sources.ingest import rejected
@@ -198,3 +198,111 @@ def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_from_extracts(raw, ORDER_BOOK_COLUMNS).withColumn(
         "is_current", F.col("last_seen") == latest_stamp
     )
+
+
+# DuckDB statements of the same results, used as independent checks.
+_STAMP = "regexp_extract(file_name, '(\\d{8}_\\d{6})', 1)"
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT table_name, arg_max(file_name, {_STAMP} || '|' || file_name) AS file_name
+FROM extract_runs WHERE finished GROUP BY table_name"""
+
+INGEST_DEMAND_EXTRACT_SQL = ERP_INPUTS_SQL + "SELECT * FROM orders"
+
+INGEST_SUPPLY_EXTRACT_SQL = ERP_INPUTS_SQL + "SELECT * FROM supply"
+
+REFRESH_CUSTOMER_TIERS_SQL = ERP_INPUTS_SQL + "SELECT * FROM master"
+
+_REASONS_SQL = """,
+order_reasons AS (
+  SELECT CASE WHEN Customer IS NULL THEN 'null_customer' WHEN week IS NULL THEN 'null_week'
+              WHEN NOT regexp_full_match(week, '\\d{4}-W\\d{2}') THEN 'bad_week'
+              WHEN quantity IS NULL THEN 'null_quantity' WHEN quantity < 0 THEN 'negative_quantity' END AS reason,
+         quantity
+  FROM raw_orders),
+supply_reasons AS (
+  SELECT CASE WHEN week IS NULL THEN 'null_week'
+              WHEN NOT regexp_full_match(week, '\\d{4}-W\\d{2}') THEN 'bad_week'
+              WHEN quantity IS NULL THEN 'null_quantity' WHEN quantity < 0 THEN 'negative_quantity' END AS reason,
+         quantity
+  FROM raw_supply)
+"""
+
+QUARANTINE_REPORT_SQL = ERP_INPUTS_SQL + _REASONS_SQL + """
+SELECT 'order_book' AS source_table, reason, count(*)::BIGINT AS rows FROM order_reasons WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'component_receipts', reason, count(*)::BIGINT FROM supply_reasons WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'customer_tiers', 'conflicting_customer', count(*)::BIGINT FROM customer_tiers
+WHERE Customer IN (SELECT Customer FROM master_versions WHERE n > 1)
+HAVING count(*) > 0"""
+
+INGEST_RECONCILIATION_SQL = ERP_INPUTS_SQL + _REASONS_SQL + """
+SELECT 'order_book' AS source_table, (SELECT file_name FROM demand_file) AS file_name, count(*)::BIGINT AS raw,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid, count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS quarantined,
+       coalesce(sum(trunc(quantity)) FILTER (WHERE reason IS NULL), 0)::BIGINT AS units
+FROM order_reasons
+UNION ALL
+SELECT 'component_receipts', (SELECT file_name FROM supply_file), count(*)::BIGINT,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT, count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT,
+       coalesce(sum(trunc(quantity)) FILTER (WHERE reason IS NULL), 0)::BIGINT
+FROM supply_reasons"""
+
+SNAPSHOT_PAIRING_CHECK_SQL = f"""WITH
+s AS ({latest_file_sql('supply_data')}),
+d AS ({latest_file_sql('demand_data')}),
+p AS (SELECT s.file_name AS supply_file, d.file_name AS demand_file,
+             strptime(regexp_extract(s.file_name, '(\\d{{8}}_\\d{{6}})', 1), '%Y%m%d_%H%M%S') AS supply_stamp,
+             strptime(regexp_extract(d.file_name, '(\\d{{8}}_\\d{{6}})', 1), '%Y%m%d_%H%M%S') AS demand_stamp
+      FROM s, d)
+SELECT *, floor(abs(epoch(supply_stamp) - epoch(demand_stamp)) / 60)::BIGINT AS gap_minutes,
+       supply_stamp::DATE = demand_stamp::DATE AS same_day
+FROM p"""
+
+DUPLICATE_ORDER_IDS_SQL = ERP_INPUTS_SQL + """
+SELECT order_id, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       count(DISTINCT Customer)::BIGINT AS customers,
+       CASE WHEN count(*) = 1 THEN 'repeat' ELSE 'clash' END AS kind
+FROM (SELECT source_file, week, delivery_date, order_id, Customer, product_type, quantity, count(*) AS copies
+      FROM raw_orders GROUP BY ALL)
+GROUP BY order_id HAVING sum(copies) >= 2"""
+
+EXTRACT_AUDIT_SQL = f"""WITH
+prof AS (
+  SELECT source_file, sum(c)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows FROM
+    (SELECT source_file, week, delivery_date, order_id, Customer, product_type, quantity, count(*) AS c
+     FROM order_book GROUP BY ALL) GROUP BY source_file
+  UNION ALL
+  SELECT source_file, sum(c)::BIGINT, count(*)::BIGINT FROM
+    (SELECT source_file, week, delivery_date, product_type, quantity, count(*) AS c
+     FROM component_receipts GROUP BY ALL) GROUP BY source_file),
+chosen AS (SELECT arg_max(file_name, {_STAMP} || '|' || file_name) AS file_name
+           FROM extract_runs WHERE finished GROUP BY table_name)
+SELECT r.file_name, r.table_name, coalesce(p.rows, 0)::BIGINT AS rows,
+       coalesce(p.distinct_rows, 0)::BIGINT AS distinct_rows,
+       (coalesce(p.rows, 0) - coalesce(p.distinct_rows, 0))::BIGINT AS repeated_rows,
+       r.finished, r.file_name IN (SELECT file_name FROM chosen) AS selected
+FROM extract_runs r LEFT JOIN prof p ON p.source_file = r.file_name"""
+
+WEEK_LABEL_AUDIT_SQL = ERP_INPUTS_SQL + """,
+dated AS (
+  SELECT 'order_book' AS source_table, week,
+         coalesce(try_strptime(delivery_date, '%Y-%m-%d'), try_strptime(delivery_date, '%m/%d/%y'))::DATE AS d
+  FROM raw_orders
+  UNION ALL
+  SELECT 'component_receipts', week,
+         coalesce(try_strptime(delivery_date, '%Y-%m-%d'), try_strptime(delivery_date, '%m/%d/%y'))::DATE
+  FROM raw_supply)
+SELECT source_table, week, strftime(d, '%G-W%V') AS derived_week, count(*)::BIGINT AS rows
+FROM dated WHERE week IS NOT NULL AND d IS NOT NULL AND week <> strftime(d, '%G-W%V')
+GROUP BY ALL"""
+
+MERGE_ORDERS_SQL = f"""WITH
+fin AS (SELECT file_name, {_STAMP} AS stamp FROM extract_runs WHERE table_name = 'demand_data' AND finished),
+per AS (
+  SELECT order_id, stamp, count(*) AS n FROM
+    (SELECT DISTINCT o.*, f.stamp FROM order_book o JOIN fin f ON o.source_file = f.file_name)
+  GROUP BY order_id, stamp)
+SELECT order_id, min(stamp) AS first_seen, max(stamp) AS last_seen, count(*)::INT AS extracts,
+       arg_max(n, stamp)::INT AS rows_in_last, max(stamp) = (SELECT max(stamp) FROM fin) AS is_current
+FROM per GROUP BY order_id"""

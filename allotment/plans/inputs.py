@@ -85,3 +85,98 @@ class ErpRun:
     @cached_property
     def base(self) -> Allocation:
         return self.allocation()
+
+
+def latest_file_sql(table_name: str, recency: int = 1) -> str:
+    """DuckDB SQL naming the ``recency``-th newest finished extract of a table."""
+    return f"""SELECT file_name FROM extract_runs
+  WHERE table_name = '{table_name}' AND finished
+  ORDER BY regexp_extract(file_name, '(\\d{{8}}_\\d{{6}})', 1) DESC NULLS LAST, file_name DESC
+  LIMIT 1 OFFSET {recency - 1}"""
+
+
+def erp_inputs_sql(recency: int = 1, factor_1: float | None = None, factor_2: float | None = None) -> str:
+    """DuckDB CTEs over the raw tables: the chosen extracts, typed rows, clean master, enriched orders,
+    weekly balance, cap, tier rates, customer pools and the order-level allocation ``report``.
+
+    An independent statement of the same rules, used to check the Spark jobs.
+    ``factor_1`` / ``factor_2`` scale the two components' delivery quantities (floored).
+    """
+    quantity = "trunc(quantity)::BIGINT"
+    if factor_1 is not None or factor_2 is not None:
+        f1 = 1.0 if factor_1 is None else factor_1
+        f2 = 1.0 if factor_2 is None else factor_2
+        quantity = (
+            f"CASE WHEN product_type = 'Subcomponent_1' THEN floor(trunc(quantity)::DOUBLE * {f1!r})::BIGINT "
+            f"WHEN product_type = 'Subcomponent_2' THEN floor(trunc(quantity)::DOUBLE * {f2!r})::BIGINT "
+            f"ELSE trunc(quantity)::BIGINT END"
+        )
+    return f"""WITH
+demand_file AS ({latest_file_sql('demand_data', recency)}),
+supply_file AS ({latest_file_sql('supply_data', recency)}),
+raw_orders AS (SELECT * FROM order_book WHERE source_file = (SELECT file_name FROM demand_file)),
+raw_supply AS (SELECT * FROM component_receipts WHERE source_file = (SELECT file_name FROM supply_file)),
+orders AS (
+  SELECT week,
+         coalesce(try_strptime(delivery_date, '%Y-%m-%d'), try_strptime(delivery_date, '%m/%d/%y'))::DATE AS delivery_date,
+         order_id, Customer AS customer_name, product_type, trunc(quantity)::BIGINT AS quantity
+  FROM raw_orders
+  WHERE Customer IS NOT NULL AND week IS NOT NULL AND regexp_full_match(week, '\\d{{4}}-W\\d{{2}}')
+    AND quantity IS NOT NULL AND quantity >= 0),
+supply AS (
+  SELECT week,
+         coalesce(try_strptime(delivery_date, '%Y-%m-%d'), try_strptime(delivery_date, '%m/%d/%y'))::DATE AS delivery_date,
+         product_type, {quantity} AS quantity
+  FROM raw_supply
+  WHERE week IS NOT NULL AND regexp_full_match(week, '\\d{{4}}-W\\d{{2}}') AND quantity IS NOT NULL AND quantity >= 0),
+master_versions AS (
+  SELECT Customer, count(*) AS n, any_value(Priority) AS p, any_value(Segment) AS s
+  FROM (SELECT DISTINCT Customer, Priority, Segment FROM customer_tiers) GROUP BY Customer),
+master AS (
+  SELECT Customer AS customer_name, coalesce(p, 99)::INT AS priority, coalesce(s, 'Unknown') AS market_segment
+  FROM master_versions WHERE n = 1),
+enriched AS (
+  SELECT o.*, coalesce(m.priority, 99)::INT AS priority, coalesce(m.market_segment, 'Unknown') AS market_segment
+  FROM orders o LEFT JOIN master m USING (customer_name)),
+balance AS (
+  SELECT week,
+    sum(CASE WHEN side = 's' AND product_type = 'Subcomponent_1' THEN quantity ELSE 0 END)::BIGINT AS supply_1,
+    sum(CASE WHEN side = 's' AND product_type = 'Subcomponent_2' THEN quantity ELSE 0 END)::BIGINT AS supply_2,
+    sum(CASE WHEN side = 'd' AND product_type = 'Advanced_Chip' THEN quantity ELSE 0 END)::BIGINT AS demand
+  FROM (SELECT week, product_type, quantity, 's' AS side FROM supply
+        UNION ALL SELECT week, product_type, quantity, 'd' AS side FROM orders)
+  GROUP BY week),
+cap AS (
+  SELECT coalesce(least(sum(supply_1), sum(supply_2), 2 * sum(demand) - arg_min(demand, week)), 0)::BIGINT AS cap
+  FROM balance),
+tier_demand AS (
+  SELECT priority, count(DISTINCT customer_name)::BIGINT AS customers, count(*)::BIGINT AS orders,
+         sum(quantity)::BIGINT AS demand
+  FROM enriched GROUP BY priority),
+tier_rates AS (
+  SELECT *, CASE WHEN demand > 0 THEN allocated::DOUBLE / demand ELSE 1.0 END AS fill_rate
+  FROM (SELECT *, least(demand, greatest((SELECT cap FROM cap)
+          - coalesce(sum(demand) OVER (ORDER BY priority ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0))::BIGINT AS allocated
+        FROM tier_demand)),
+pools AS (
+  SELECT c.*, floor(c.units::DOUBLE * r.fill_rate)::BIGINT AS pool
+  FROM (SELECT priority, customer_name, any_value(market_segment) AS market_segment, count(*)::BIGINT AS orders,
+               sum(quantity)::BIGINT AS units
+        FROM enriched GROUP BY priority, customer_name) c
+  JOIN tier_rates r USING (priority)),
+queue AS (
+  SELECT e.*, p.pool,
+    row_number() OVER q AS position,
+    coalesce(sum(e.quantity) OVER (q ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS units_before
+  FROM enriched e JOIN pools p USING (priority, customer_name)
+  WINDOW q AS (PARTITION BY e.priority, e.customer_name ORDER BY e.week, e.order_id, e.delivery_date NULLS LAST, e.quantity)),
+report AS (
+  SELECT week, order_id, customer_name, market_segment, priority, quantity,
+         least(quantity, greatest(pool - units_before, 0))::BIGINT AS allocated_qty,
+         CASE WHEN least(quantity, greatest(pool - units_before, 0)) = quantity THEN 'Full'
+              WHEN least(quantity, greatest(pool - units_before, 0)) = 0 THEN 'Unfulfilled' ELSE 'Partial' END AS status
+  FROM queue)
+"""
+
+
+ERP_INPUTS_SQL = erp_inputs_sql()

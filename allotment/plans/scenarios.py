@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from allotment.functions.quantities import UNKNOWN_SEGMENT
 from allotment.operators.allocation import Allocation
 from allotment.operators.weekly import COMPONENTS
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun, erp_inputs_sql
 
 
 def scaled_supply(supply: DataFrame, factors: dict[str, float]) -> DataFrame:
@@ -114,3 +114,21 @@ def shortfall_to_fill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(feasible, F.greatest(F.col("needed") - t1, F.lit(0))).cast("bigint").alias("extra_1"),
         F.when(feasible, F.greatest(F.col("needed") - t2, F.lit(0))).cast("bigint").alias("extra_2"),
     )
+
+
+# DuckDB statements of the same results, used as independent checks.
+_TIER_SUMS = "SELECT priority, sum(allocated_qty) AS a FROM report GROUP BY priority"
+WHAT_IF_SUPPLY_SQL = f"""
+SELECT t.priority, t.demand, coalesce(b.a, 0)::BIGINT AS base_allocated, coalesce(w.a, 0)::BIGINT AS what_if_allocated,
+       (coalesce(w.a, 0) - coalesce(b.a, 0))::BIGINT AS delta
+FROM ({ERP_INPUTS_SQL} SELECT priority, demand FROM tier_rates) t
+LEFT JOIN ({ERP_INPUTS_SQL} {_TIER_SUMS}) b USING (priority)
+LEFT JOIN ({erp_inputs_sql(1, 1.1, 1.0)} {_TIER_SUMS}) w USING (priority)"""
+
+SHORTFALL_TO_FILL_TIERS_SQL = ERP_INPUTS_SQL + """,
+tot AS (SELECT sum(supply_1) AS t1, sum(supply_2) AS t2, 2 * sum(demand) - arg_min(demand, week) AS l FROM balance),
+need AS (SELECT priority, sum(demand) OVER (ORDER BY priority ROWS UNBOUNDED PRECEDING) AS needed FROM tier_rates)
+SELECT priority, needed::BIGINT AS needed, needed <= l AS feasible,
+       CASE WHEN needed <= l THEN greatest(needed - t1, 0) END::BIGINT AS extra_1,
+       CASE WHEN needed <= l THEN greatest(needed - t2, 0) END::BIGINT AS extra_2
+FROM need, tot"""

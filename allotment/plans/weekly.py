@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from allotment.operators.commit import OVERLAP, SHIFTED, commit_curves, commit_summary, component_summary
 from allotment.operators.weekly import weekly_totals
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun
 
 # Labels of the bottleneck in the component-gap view.
 FIRST_LEADS = "Subcomponent_1"
@@ -137,3 +137,110 @@ def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.withColumn(
         "stranded", F.greatest(F.col("cap_overlap") - F.col("allocated"), F.lit(0)).cast("bigint")
     )
+
+
+# DuckDB statements of the same results, used as independent checks.
+
+
+def summary_sql(balance: str, a: str, b: str, d: str) -> str:
+    """SQL of the commit summary over a CTE ``balance`` with components ``a``, ``b`` and demand ``d``."""
+    return f""",
+s0 AS (
+  SELECT week, {a}::BIGINT AS supply_a, {b}::BIGINT AS supply_b, {d}::BIGINT AS demand,
+         (coalesce(lead({d}) OVER w, 0) + CASE WHEN row_number() OVER w = 1 THEN {d} ELSE 0 END)::BIGINT AS demand_prior
+  FROM {balance} WINDOW w AS (ORDER BY week)),
+s1 AS (
+  SELECT *, sum(supply_a) OVER r AS a_cum, sum(supply_b) OVER r AS b_cum, sum(demand_prior) OVER r AS prior_cum,
+         sum(demand) OVER r AS demand_cum
+  FROM s0 WINDOW r AS (ORDER BY week ROWS UNBOUNDED PRECEDING)),
+s2 AS (SELECT *, least(a_cum, b_cum, prior_cum) AS commit_cum FROM s1),
+summary AS (
+  SELECT week, supply_a, supply_b, demand, demand_prior,
+         (commit_cum - coalesce(lag(commit_cum) OVER (ORDER BY week), 0))::BIGINT AS commit_qty,
+         demand_cum::BIGINT AS demand_cum, commit_cum::BIGINT AS commit_cum,
+         (commit_cum - demand_cum)::BIGINT AS backlog,
+         CASE WHEN commit_cum = prior_cum THEN '-' WHEN a_cum <= b_cum THEN 'Supply A' ELSE 'Supply B' END
+           AS primary_constraint,
+         (commit_cum - demand_cum) < 0 AS is_short,
+         prior_cum::BIGINT AS target_cum, a_cum::BIGINT AS a_cum
+  FROM s2)
+"""
+
+
+def curves_sql(balance: str, a: str, b: str, d: str) -> str:
+    """SQL of both commit curves over a CTE ``balance``."""
+    return f""",
+cc AS (SELECT week, {a} AS s1, {b} AS s2, {d} AS d, coalesce(lead({d}) OVER (ORDER BY week), 0) AS nxt,
+              row_number() OVER (ORDER BY week) AS t FROM {balance}),
+modes AS (SELECT 'overlap' AS mode, week, s1, s2, d + nxt AS target FROM cc
+          UNION ALL SELECT 'shifted', week, s1, s2, nxt + CASE WHEN t = 1 THEN d ELSE 0 END FROM cc),
+curves AS (
+  SELECT mode, week, target::BIGINT AS target, sum(target) OVER r::BIGINT AS target_cum,
+         sum(s1) OVER r::BIGINT AS supply_1_cum, sum(s2) OVER r::BIGINT AS supply_2_cum,
+         least(sum(s1) OVER r, sum(s2) OVER r, sum(target) OVER r)::BIGINT AS commit_cum
+  FROM modes WINDOW r AS (PARTITION BY mode ORDER BY week ROWS UNBOUNDED PRECEDING))
+"""
+
+
+WEEKLY_SUPPLY_SQL = ERP_INPUTS_SQL + """
+SELECT week, product_type, sum(quantity)::BIGINT AS quantity FROM supply GROUP BY week, product_type"""
+
+WEEKLY_DEMAND_SQL = ERP_INPUTS_SQL + """
+SELECT week, product_type, sum(quantity)::BIGINT AS quantity FROM orders GROUP BY week, product_type"""
+
+WEEKLY_BALANCE_SQL = ERP_INPUTS_SQL + "SELECT * FROM balance"
+
+NEXT_WEEK_DEMAND_SQL = ERP_INPUTS_SQL + """
+SELECT week, demand, coalesce(lead(demand) OVER (ORDER BY week), 0)::BIGINT AS next_demand FROM balance"""
+
+COMMIT_CURVE_SQL = ERP_INPUTS_SQL + curves_sql("balance", "supply_1", "supply_2", "demand") + "SELECT * FROM curves"
+
+ERP_COMMIT_SUMMARY_SQL = (
+    ERP_INPUTS_SQL
+    + summary_sql("balance", "supply_1", "supply_2", "demand")
+    + """SELECT week, supply_a, supply_b, demand, demand_prior, commit_qty, demand_cum, commit_cum, backlog,
+       primary_constraint, is_short FROM summary"""
+)
+
+ERP_COMPONENT_SUMMARY_SQL = (
+    ERP_INPUTS_SQL
+    + summary_sql("balance", "supply_1", "supply_2", "demand")
+    + """SELECT week, target_cum, a_cum AS supply_cum, (a_cum - target_cum)::BIGINT AS standing,
+       (a_cum - target_cum) < 0 AS is_short FROM summary"""
+)
+
+COMPONENT_GAP_SQL = ERP_INPUTS_SQL + """
+SELECT week, c1 AS supply_1_cum, c2 AS supply_2_cum, (c1 - c2)::BIGINT AS gap,
+       CASE WHEN c1 > c2 THEN 'Subcomponent_1' WHEN c1 < c2 THEN 'Subcomponent_2' ELSE 'even' END AS leader
+FROM (SELECT week, sum(supply_1) OVER r::BIGINT AS c1, sum(supply_2) OVER r::BIGINT AS c2
+      FROM balance WINDOW r AS (ORDER BY week ROWS UNBOUNDED PRECEDING))"""
+
+CONSTRAINT_PROFILE_SQL = (
+    ERP_INPUTS_SQL
+    + summary_sql("balance", "supply_1", "supply_2", "demand")
+    + """,
+isl AS (SELECT week, primary_constraint, is_short,
+               row_number() OVER (ORDER BY week) - row_number() OVER (PARTITION BY primary_constraint ORDER BY week) AS island
+        FROM summary)
+SELECT primary_constraint, count(*)::BIGINT AS weeks, count(*) FILTER (WHERE is_short)::BIGINT AS short_weeks,
+       min(week) AS first_week, max(week) AS last_week,
+       (SELECT max(n) FROM (SELECT count(*) AS n FROM isl i2 WHERE i2.primary_constraint = isl.primary_constraint
+                            GROUP BY island))::BIGINT AS longest_run
+FROM isl GROUP BY primary_constraint"""
+)
+
+HORIZON_TOTALS_SQL = (
+    ERP_INPUTS_SQL
+    + curves_sql("balance", "supply_1", "supply_2", "demand")
+    + """SELECT
+  (SELECT sum(supply_1) FROM balance)::BIGINT AS supply_1,
+  (SELECT sum(supply_2) FROM balance)::BIGINT AS supply_2,
+  (SELECT sum(demand) FROM balance)::BIGINT AS demand,
+  (SELECT commit_cum FROM curves WHERE mode = 'overlap' ORDER BY week DESC LIMIT 1) AS cap_overlap,
+  (SELECT commit_cum FROM curves WHERE mode = 'shifted' ORDER BY week DESC LIMIT 1) AS cap_shifted,
+  (SELECT count(*) FROM report)::BIGINT AS orders,
+  (SELECT sum(quantity) FROM report)::BIGINT AS ordered,
+  (SELECT sum(allocated_qty) FROM report)::BIGINT AS allocated,
+  greatest((SELECT commit_cum FROM curves WHERE mode = 'overlap' ORDER BY week DESC LIMIT 1)
+           - (SELECT sum(allocated_qty) FROM report), 0)::BIGINT AS stranded"""
+)
