@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # A recorded week label must look exactly like this: four digits, "-W", two digits.
 WEEK_LABEL_PATTERN = r"^\d{4}-W\d{2}$"
 
-# Delivery dates arrive as text in one of these two layouts, tried in this order.
-# "yy" resolves to the years 2000-2099.
-DATE_FORMATS = ("yyyy-MM-dd", "M/d/yy")
+# Delivery dates arrive as text in one of these two layouts, tried in this order,
+# each with the separator its text must contain. "yy" resolves to the years 2000-2099.
+DATE_FORMATS = (("yyyy-MM-dd", "-"), ("M/d/yy", "/"))
 
 
 def iso_week_label(date_col: Column) -> Column:
@@ -30,5 +30,14 @@ def is_week_label(week_col: Column) -> Column:
 
 
 def parse_delivery_date(text_col: Column) -> Column:
-    """Read delivery-date text as ``yyyy-MM-dd``, else ``M/d/yy``; null when neither is a real date."""
-    return F.coalesce(*[F.try_to_date(text_col, fmt) for fmt in DATE_FORMATS])
+    """Read delivery-date text as ``yyyy-MM-dd``, else ``M/d/yy``; null when neither is a real date.
+
+    A layout is only tried on text containing its separator: it cannot match
+    anything else, and skipping it avoids a failed parse per row.
+    """
+    return F.coalesce(
+        *[
+            F.when(F.instr(text_col, sep) > 0, F.try_to_date(text_col, fmt))
+            for fmt, sep in DATE_FORMATS
+        ]
+    )

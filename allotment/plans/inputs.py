@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from allotment.operators.allocation import Allocation
-from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, latest_extract
+from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, finished_by_table
 from allotment.sources.ingest import classify_demand, classify_supply, typed_orders, typed_supply
 from allotment.sources.master import clean_customer_tiers, with_tiers
 from allotment.sources.tables import CUSTOMER_TIERS, read_table
@@ -28,8 +28,15 @@ class ErpRun:
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.demand_file = demand_file or latest_extract(spark, data_dir, DEMAND)
-        self.supply_file = supply_file or latest_extract(spark, data_dir, SUPPLY)
+        if demand_file is None or supply_file is None:
+            finished = finished_by_table(spark, data_dir)
+            for table in (DEMAND, SUPPLY):
+                if not finished.get(table):
+                    raise FileNotFoundError(f"no finished extract for {table}")
+            demand_file = demand_file or finished[DEMAND][0]
+            supply_file = supply_file or finished[SUPPLY][0]
+        self.demand_file = demand_file
+        self.supply_file = supply_file
 
     @cached_property
     def raw_orders(self) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join choice, partition
@@ -26,13 +29,24 @@ def build_session(master: str = "local[*]", app_name: str = "allotment", **conf:
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), where jobs stage their outputs.
 
-    Raises when the session does not name one: a folder local to one machine
-    would not be visible to the other executors.
+    On a cluster the folder must be set: a folder local to one machine would
+    not be visible to the other executors. Only a local-mode session without
+    one gets a fresh temporary folder, registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="allotment-")
+        spark.sparkContext.setCheckpointDir(configured)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        configured = jdir.get() if jdir.isDefined() else configured
     return configured.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job inside the shared work folder."""
+    return f"{shared_work_dir(spark)}/{job}/{uuid.uuid4().hex}"

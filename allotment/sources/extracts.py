@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from allotment.functions.stamps import stamp_of
+from allotment.functions.stamps import stamp_of, stamp_text
 from allotment.sources.tables import (
     COMPONENT_RECEIPTS,
     EXTRACT_RUNS,
@@ -63,11 +63,18 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen
 
 
+def finished_by_table(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """For every table of the catalog, its finished extract files, newest stamp first (one catalog read)."""
+    rows = ranked_finished(extract_catalog(spark, data_dir)).select("table_name", "file_name", "recency").collect()
+    found: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r.table_name, r.recency)):
+        found.setdefault(r.table_name, []).append(r.file_name)
+    return found
+
+
 def finished_extracts(spark: SparkSession, data_dir: str, table_name: str) -> list[str]:
     """File names of the finished extracts of one table, newest stamp first."""
-    ranked = ranked_finished(extract_catalog(spark, data_dir).where(F.col("table_name") == table_name))
-    rows = ranked.orderBy("recency").select("file_name").collect()
-    return [r.file_name for r in rows]
+    return finished_by_table(spark, data_dir).get(table_name, [])
 
 
 def latest_extract(spark: SparkSession, data_dir: str, table_name: str) -> str:

@@ -18,12 +18,18 @@ CONFLICTING_CUSTOMER = "conflicting_customer"
 
 
 def _versions(tiers_raw: DataFrame) -> DataFrame:
-    """Per customer: how many different (priority, segment) rows it has, and one of them."""
-    distinct_rows = tiers_raw.select("Customer", "Priority", "Segment").distinct()
-    return distinct_rows.groupBy("Customer").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.first("Priority").alias("Priority"),
-        F.first("Segment").alias("Segment"),
+    """Per customer: 1 when all its rows agree on (priority, segment), else 2; and that row.
+
+    The least and greatest (priority, segment) pair of a customer are equal,
+    nulls included, exactly when its rows agree, so one aggregation decides it.
+    """
+    pair = F.struct("Priority", "Segment")
+    per_customer = tiers_raw.groupBy("Customer").agg(F.min(pair).alias("lo"), F.max(pair).alias("hi"))
+    return per_customer.select(
+        "Customer",
+        F.when(F.col("lo").eqNullSafe(F.col("hi")), F.lit(1)).otherwise(F.lit(2)).alias("versions"),
+        F.col("lo.Priority").alias("Priority"),
+        F.col("lo.Segment").alias("Segment"),
     )
 
 
