@@ -32,13 +32,15 @@ from allotment.sources.snapshots import (
 def publish_snapshot_to(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the validated newest demand and supply rows as ``demand_data_<stamp>`` and ``supply_data_<stamp>``.
 
-    Both folders share one run stamp and appear only when complete. Returns
+    Both folders share one run stamp, use the extract column layout (so they
+    can be read back as extracts) and appear only when complete. Returns
     table_name, folder, rows (rows counted from what was written).
     """
     run = ErpRun(spark, data_dir)
     stamp = run_stamp()
     written = []
-    for table, rows in ((DEMAND, run.orders), (SUPPLY, run.supply)):
+    demand = run.orders.withColumnRenamed("customer_name", "Customer")
+    for table, rows in ((DEMAND, demand), (SUPPLY, run.supply)):
         path = write_snapshot(rows, out_dir, table, stamp, fmt)
         count = spark.read.format(fmt).option("header", "true").load(path).count()
         written.append((table, path.rsplit("/", 1)[-1], count))

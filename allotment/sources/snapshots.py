@@ -48,7 +48,13 @@ def latest_snapshot_path(spark: SparkSession, directory: str, table_name: str) -
 
 
 def _read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
@@ -79,9 +85,13 @@ def read_customer_tiers_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("Customer", F.col("Priority").cast("int").alias("Priority"), "Segment")
 
 
+# CSV writing keeps text exactly: no trimming of surrounding white space.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_snapshot(df: DataFrame, directory: str, table_name: str, stamp: str, fmt: str = "csv") -> str:
     """Write rows as snapshot ``<table>_<stamp>`` (a folder), complete before it becomes visible."""
-    options = {"header": "true"} if fmt == "csv" else {}
+    options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
     if exists(df.sparkSession, f"{directory.rstrip('/')}/{table_name}_{stamp}"):
         raise FileExistsError(f"snapshot {table_name}_{stamp} already exists in {directory}")
     return write_folder_atomically(df, directory, f"{table_name}_{stamp}", fmt, options)

@@ -17,15 +17,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from allotment.sources.tables import read_table
 
 
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of one table of a folder (schema taken from the table as it is now)."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the files ``<name>*.parquet`` of a folder (schema taken from the files there now)."""
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
