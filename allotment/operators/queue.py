@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 CHUNK = "_chunk"
 
@@ -40,14 +41,16 @@ def default_chunks(spark: SparkSession) -> int:
 def split_queues(rows: DataFrame, group: Sequence[str], order: Sequence[Column], chunks: int) -> DataFrame:
     """Range-partition rows on (group, queue order) into ``chunks`` contiguous ranges, tagged ``_chunk``.
 
-    The per-chunk offsets and the rows must see the same range boundaries, so
-    both branches have to read one shared range exchange; that requires
-    exchange reuse, which is on by default.
+    The per-chunk offsets and the rows must see the same range boundaries.
+    Two separately planned range exchanges would each sample the data and
+    could draw different boundaries, so the chunked rows are persisted: both
+    branches read one cached plan over one shuffle. A lost cached block is
+    recomputed through that same shuffle, whose boundaries are fixed, so the
+    chunk ids stay consistent when executors are lost.
     """
-    if rows.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise RuntimeError("chunked queues need spark.sql.exchange.reuse=true")
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
-    return rows.repartitionByRange(chunks, *keys).withColumn(CHUNK, F.spark_partition_id())
+    ranged = rows.repartitionByRange(chunks, *keys).withColumn(CHUNK, F.spark_partition_id())
+    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def chunk_offsets(ranged: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -132,3 +132,70 @@ SELECT priority, needed::BIGINT AS needed, needed <= l AS feasible,
        CASE WHEN needed <= l THEN greatest(needed - t1, 0) END::BIGINT AS extra_1,
        CASE WHEN needed <= l THEN greatest(needed - t2, 0) END::BIGINT AS extra_2
 FROM need, tot"""
+
+
+def allocation_as_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allocation replayed for every balance week with only the rows known up to it, per tier."""
+    from allotment.operators.replay import Replay
+
+    run = ErpRun(spark, data_dir)
+    return Replay(run.enriched, run.base.balance).as_of_week()
+
+
+def promise_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order, the first replay week from which it stays fully allocated, and how long it waited."""
+    from allotment.operators.replay import Replay
+
+    run = ErpRun(spark, data_dir)
+    return Replay(run.enriched, run.base.balance).promise_weeks()
+
+
+_REPLAY_SQL = ERP_INPUTS_SQL + """,
+runs AS (SELECT week AS as_of FROM balance),
+r_orders AS (SELECT r.as_of, e.* FROM runs r JOIN enriched e ON e.week <= r.as_of),
+r_cap AS (
+  SELECT r.as_of, least(sum(b.supply_1), sum(b.supply_2), 2 * sum(b.demand) - arg_min(b.demand, b.week)) AS cap
+  FROM runs r JOIN balance b ON b.week <= r.as_of GROUP BY r.as_of),
+r_tiers AS (SELECT as_of, priority, sum(quantity) AS demand FROM r_orders GROUP BY ALL),
+r_rates AS (
+  SELECT as_of, priority, CASE WHEN demand > 0 THEN taken::DOUBLE / demand ELSE 1.0 END AS fill_rate
+  FROM (SELECT t.*, least(demand, greatest(c.cap - coalesce(sum(demand) OVER (PARTITION BY t.as_of ORDER BY priority
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0)) AS taken
+        FROM r_tiers t JOIN r_cap c USING (as_of))),
+r_pools AS (
+  SELECT o.as_of, o.priority, o.customer_name, floor(sum(o.quantity)::DOUBLE * any_value(r.fill_rate))::BIGINT AS pool
+  FROM r_orders o JOIN r_rates r USING (as_of, priority) GROUP BY ALL),
+r_queue AS (
+  SELECT o.*, p.pool,
+         coalesce(sum(o.quantity) OVER (PARTITION BY o.as_of, o.priority, o.customer_name
+           ORDER BY o.week, o.order_id, o.delivery_date NULLS LAST, o.quantity
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM r_orders o JOIN r_pools p USING (as_of, priority, customer_name)),
+r_report AS (SELECT *, least(quantity, greatest(pool - before, 0)) AS alloc FROM r_queue)
+"""
+
+# DuckDB brute force: every run recomputed from scratch.
+ALLOCATION_AS_OF_WEEK_SQL = _REPLAY_SQL + """
+SELECT as_of AS as_of_week, priority, count(*)::BIGINT AS orders, sum(quantity)::BIGINT AS demand,
+       sum(alloc)::BIGINT AS allocated, count(*) FILTER (WHERE alloc = quantity)::BIGINT AS full_orders
+FROM r_report GROUP BY as_of, priority"""
+
+PROMISE_WEEK_SQL = _REPLAY_SQL + """,
+r_full AS (
+  SELECT as_of, order_id, customer_name, week, delivery_date, quantity, count(*) AS copies,
+         bool_and(alloc = quantity) AS is_full
+  FROM r_report GROUP BY ALL),
+per_order AS (
+  SELECT order_id, customer_name, week, delivery_date, quantity, any_value(copies) AS copies,
+         max(as_of) FILTER (WHERE NOT is_full) AS last_bad, arg_max(is_full, as_of) AS full_at_end
+  FROM r_full GROUP BY order_id, customer_name, week, delivery_date, quantity),
+promised AS (
+  SELECT *, CASE WHEN NOT full_at_end THEN NULL
+                 WHEN last_bad IS NULL THEN week
+                 ELSE (SELECT min(b.week) FROM balance b WHERE b.week > last_bad) END AS promise_week
+  FROM per_order)
+SELECT order_id, customer_name, week, delivery_date, quantity, copies::BIGINT AS copies, promise_week,
+       CASE WHEN promise_week IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM balance b WHERE b.week >= p.week AND b.week < p.promise_week) END::BIGINT
+         AS weeks_waiting
+FROM promised p"""

@@ -74,3 +74,16 @@ def test_invariants(spark, orders, supply, master):
     partials = Counter(r.customer_name for r in rows if r.status == "Partial")
     assert all(n <= 1 for n in partials.values())
     assert sum(r.allocated_qty for r in rows) <= sum(t.allocated for t in tiers.values())
+
+
+def test_replay_does_not_depend_on_chunking(spark, sf0001):
+    from allotment.operators.replay import Replay
+    from allotment.plans.inputs import ErpRun
+
+    run = ErpRun(spark, sf0001)
+    one = Replay(run.enriched, run.base.balance, chunks=1)
+    many = Replay(run.enriched, run.base.balance, chunks=9)
+    assert Counter(tuple(r) for r in one.as_of_week().collect()) == Counter(tuple(r) for r in many.as_of_week().collect())
+    assert Counter(tuple(r) for r in one.promise_weeks().collect()) == Counter(
+        tuple(r) for r in many.promise_weeks().collect()
+    )
