@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import order_status, poured, pro_rata_pool
-from allotment.operators.queue import chunk_offsets, default_chunks, number_queue, split_queues
+from allotment.operators.queue import CHUNK, chunk_offsets, default_chunks, number_queue, split_queues
 from allotment.operators.waterfall import allocation_cap, tier_allocation
 from allotment.operators.weekly import CHIP, COMPONENTS, weekly_balance
 from allotment.sources.master import with_tiers
@@ -61,6 +61,15 @@ def customer_queues(orders: DataFrame, chunks: int) -> tuple[DataFrame, DataFram
     return ranged, chunk_offsets(ranged, ["customer_name"], "quantity")
 
 
+def customer_totals(orders: DataFrame, master: DataFrame) -> DataFrame:
+    """customer_name, rows, units with the customer's priority and market_segment."""
+    totals = orders.groupBy("customer_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.sum("quantity").cast("bigint").alias("units"),
+    )
+    return with_tiers(totals, master)
+
+
 def tier_totals(customers: DataFrame, cap: Column) -> DataFrame:
     """priority, customers, orders, demand, allocated, fill_rate from one row per customer."""
     tiers = customers.groupBy("priority").agg(
@@ -120,11 +129,7 @@ class Allocation:
         A two-column partial aggregation, so a hot customer is combined on the
         map side before the shuffle.
         """
-        totals = self.orders.groupBy("customer_name").agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        )
-        return with_tiers(totals, self.master)
+        return customer_totals(self.orders, self.master)
 
     @cached_property
     def tiers(self) -> DataFrame:
@@ -135,9 +140,17 @@ class Allocation:
         return customer_pools(self.customers, self.tiers)
 
     def order_rows(self) -> DataFrame:
-        """Every order row with priority, market_segment, position, units_before, pool, allocated_qty, status."""
+        """Every order row with priority, market_segment, position, units_before, pool, allocated_qty, status.
+
+        The chunked queue is persisted, so the weekly balance and the customer
+        totals of this run are read from it instead of scanning the orders again.
+        """
         ranged, offsets = customer_queues(self.orders, self.chunks)
-        per_customer = self.pools.select("customer_name", "priority", "market_segment", "fill_rate", "pool")
+        queued = ranged.drop(CHUNK)
+        cap = allocation_cap(weekly_balance(self.supply, queued, self.components, self.product))
+        customers = customer_totals(queued, self.master)
+        pools = customer_pools(customers, tier_totals(customers, cap))
+        per_customer = pools.select("customer_name", "priority", "market_segment", "fill_rate", "pool")
         info = offsets.join(per_customer, "customer_name")
         rows = number_queue(ranged, info, ["customer_name"], fifo_order(), "quantity")
         allocated = poured(F.col("quantity"), F.col("pool"), F.col("units_before"))

@@ -38,22 +38,14 @@ def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: order rows, units, pro-rata pool, units allocated and its one partial order."""
-    run = ErpRun(spark, data_dir)
-    rows = run.base.order_rows()
-    poured = rows.groupBy("customer_name").agg(
+    rows = ErpRun(spark, data_dir).base.order_rows()
+    return rows.groupBy("priority", "customer_name").agg(
+        F.first("market_segment").alias("market_segment"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.max("pool").cast("bigint").alias("pool"),
         F.sum("allocated_qty").cast("bigint").alias("allocated"),
-        F.max(F.when(F.col("status") == "Partial", F.col("order_id"))).alias("partial_order"),
-    )
-    pools = run.base.pools.select(
-        "priority",
-        "customer_name",
-        "market_segment",
-        F.col("rows").alias("orders"),
-        "units",
-        "pool",
-    )
-    return pools.join(poured, "customer_name").select(
-        "priority", "customer_name", "market_segment", "orders", "units", "pool", "allocated", "partial_order"
+        F.max(F.when(F.col("status") == PARTIAL, F.col("order_id"))).alias("partial_order"),
     )
 
 

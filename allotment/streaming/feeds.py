@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from allotment.sources.tables import TABLE_SCHEMAS
+
 
 
 def table_stream(
@@ -24,7 +26,7 @@ def table_stream(
 ) -> DataFrame:
     """Stream the files ``<name>*.parquet`` of a folder (schema taken from the files there now)."""
     pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    schema = TABLE_SCHEMAS.get(name) or spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

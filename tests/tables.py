@@ -14,8 +14,8 @@ ORDER_BOOK_SCHEMA = (
 )
 RECEIPTS_SCHEMA = "source_file string, week string, delivery_date string, product_type string, quantity double"
 TIERS_SCHEMA = "Customer string, Priority int, Segment string"
-EVENTS_SCHEMA = "delivery_date timestamp, product_type string, quantity double"
-RUNS_SCHEMA = "file_name string, table_name string, modified_at timestamp, finished boolean"
+EVENTS_SCHEMA = "delivery_date timestamp_ntz, product_type string, quantity double"
+RUNS_SCHEMA = "file_name string, table_name string, modified_at timestamp_ntz, finished boolean"
 
 
 def default_runs():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -89,8 +90,11 @@ def test_late_rows_against_earlier_batches(spark, tmp_path):
         [("f", "2026-W05", None, "B", "C1", "Advanced_Chip", 1.0), ("f", "2026-w01", None, "X", "C1", "Advanced_Chip", 1.0)],
         [("f", "2026-W04", None, "C", "C1", "Advanced_Chip", 1.0), ("f", "2026-W06", None, "D", "C1", "Advanced_Chip", 1.0)],
     ]
+    columns = [c.split()[0] for c in schema.split(", ")]
+    arrow_schema = pa.schema([(c, pa.float64() if c == "quantity" else pa.string()) for c in columns])
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).toPandas().to_parquet(os.path.join(feed, f"order_book_{i}.parquet"))
+        table = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema=arrow_schema)
+        pq.write_table(table, os.path.join(feed, f"order_book_{i}.parquet"))
     root = order_streams.run_late_rows(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
     log = sorted(order_streams.read_batch_versions(spark, root).collect(), key=lambda r: r.batch_id)
     assert [(r.rows, r.late_rows, r.high_water) for r in log] == [(1, 0, "2026-W03"), (1, 0, "2026-W05"), (2, 1, "2026-W06")]
