@@ -249,3 +249,27 @@ avail AS (
 SELECT priority, week, tdc::BIGINT AS tier_demand_cum, least(tdc, available)::BIGINT AS allocated_cum,
        (available - least(tdc, available))::BIGINT AS remaining_cum
 FROM avail"""
+
+
+def open_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfilled units by how long their orders have waited, per tier.
+
+    Age is counted in balance weeks from the order's week to the newest balance
+    week (0 for orders of the newest week). Shows whether old orders are being
+    served before new ones and which tiers carry the oldest backlog.
+    """
+    run = ErpRun(spark, data_dir)
+    numbered = run.base.balance.select("week", F.row_number().over(Window.orderBy("week")).alias("t"))
+    last = numbered.agg(F.max("t")).scalar()
+    open_rows = run.base.report().where(F.col("status") != FULL).join(numbered, "week")
+    return open_rows.groupBy("priority", (last - F.col("t")).cast("int").alias("age_weeks")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_orders"),
+        F.sum(F.col("quantity") - F.col("allocated_qty")).cast("bigint").alias("unfilled"),
+    )
+
+
+OPEN_BACKLOG_AGING_SQL = ERP_INPUTS_SQL + """,
+numbered AS (SELECT week, row_number() OVER (ORDER BY week) AS t FROM balance)
+SELECT r.priority, ((SELECT max(t) FROM numbered) - n.t)::INT AS age_weeks, count(*)::BIGINT AS open_orders,
+       sum(r.quantity - r.allocated_qty)::BIGINT AS unfilled
+FROM report r JOIN numbered n USING (week) WHERE r.status <> 'Full' GROUP BY ALL"""

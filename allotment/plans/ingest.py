@@ -306,3 +306,12 @@ per AS (
 SELECT order_id, min(stamp) AS first_seen, max(stamp) AS last_seen, count(*)::INT AS extracts,
        arg_max(n, stamp)::INT AS rows_in_last, max(stamp) = (SELECT max(stamp) FROM fin) AS is_current
 FROM per GROUP BY order_id"""
+
+UNMATCHED_CUSTOMERS_SQL = ERP_INPUTS_SQL + """,
+norm AS (SELECT lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')) AS key, count(*) AS n,
+                min(customer_name) AS name FROM master GROUP BY 1)
+SELECT o.customer_name, count(*)::BIGINT AS orders, sum(o.quantity)::BIGINT AS units,
+       any_value(CASE WHEN n.n = 1 THEN n.name END) AS candidate
+FROM orders o LEFT JOIN norm n ON n.key = lower(regexp_replace(o.customer_name, '^\\s+|\\s+$', '', 'g'))
+WHERE o.customer_name NOT IN (SELECT customer_name FROM master)
+GROUP BY o.customer_name"""
