@@ -3,6 +3,7 @@
     python -m allotment show allocation_report --data /path/to/tables
     python -m allotment ingest --data /path/to/tables --out /path/to/output
     python -m allotment allocate --data /path/to/tables --out /path/to/output
+    python -m allotment summaries --data /path/to/tables --out /path/to/output
     python -m allotment registry --data /path/to/tables --out /path/to/registry
 """
 
@@ -30,7 +31,7 @@ def job_table() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="allotment")
-    parser.add_argument("command", choices=["show", "ingest", "allocate", "registry", "list"])
+    parser.add_argument("command", choices=["show", "ingest", "allocate", "summaries", "registry", "list"])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--data", help="folder holding the input tables")
     parser.add_argument("--out", help="output folder")
@@ -48,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{table}: {folder}")
     elif args.command == "allocate":
         print(jobs.run_allocation(spark, args.data, args.out))
+    elif args.command == "summaries":
+        for table, folder in jobs.run_summaries(spark, args.data, args.out).items():
+            print(f"{table}: {folder}")
     elif args.command == "registry":
         jobs.merge_orders_into(spark, args.data, args.out).show(args.rows, truncate=False)
 

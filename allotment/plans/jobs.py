@@ -118,3 +118,17 @@ def merge_orders_into(spark: SparkSession, data_dir: str, registry_root: str) ->
 
 def registry_versions(spark: SparkSession, registry_root: str) -> list[str]:
     return sorted(n for n in list_names(spark, registry_root) if n.startswith("v="))
+
+
+def run_summaries(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:
+    """Write the weekly summary tables (planning feed and ERP extracts) as new table versions."""
+    from allotment.plans import planning, weekly
+
+    root = out_root.rstrip("/")
+    tables = {
+        "commit_summary": planning.commit_summary(spark, data_dir),
+        "component_summary": planning.component_summary(spark, data_dir),
+        "erp_commit_summary": weekly.erp_commit_summary(spark, data_dir),
+        "erp_component_summary": weekly.erp_component_summary(spark, data_dir),
+    }
+    return {name: write_version(df.orderBy("week"), f"{root}/{name}") for name, df in tables.items()}

@@ -79,3 +79,25 @@ def test_stored_registry_resumes_without_double_counting(spark, sf0001, tmp_path
     second = rows_of_spark(jobs.merge_orders_into(spark, sf0001, root))
     assert first == second == rows_of_spark(ingest.merge_orders(spark, sf0001))
     assert jobs.registry_versions(spark, root) == versions
+
+
+def test_writing_jobs_replace_by_version(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    first = jobs.run_ingest(spark, sf0001, out)
+    second = jobs.run_ingest(spark, sf0001, out)
+    assert first["orders"] != second["orders"]
+    assert read_current(spark, f"{out}/orders").count() == ingest.ingest_demand_extract(spark, sf0001).count()
+    assert read_current(spark, f"{out}/quarantine").count() == sum(
+        r.rows for r in ingest.quarantine_report(spark, sf0001).collect()
+    )
+    summaries = jobs.run_summaries(spark, sf0001, out)
+    assert set(summaries) == {"commit_summary", "component_summary", "erp_commit_summary", "erp_component_summary"}
+
+
+def test_report_is_written_in_report_order(spark, sf0001, tmp_path):
+    folder = jobs.run_allocation(spark, sf0001, str(tmp_path / "out"), fmt="parquet")
+    parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+    rows = [r for part in parts for r in spark.read.parquet(os.path.join(folder, part)).collect()]
+    keys = [(r.week, r.priority, r.customer_name) for r in rows]
+    assert keys == sorted(keys)
+    assert len(rows) == ingest.ingest_demand_extract(spark, sf0001).count()
