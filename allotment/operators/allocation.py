@@ -112,6 +112,13 @@ class Allocation:
         self.components = tuple(components)
         self.product = product
         self.chunks = chunks or default_chunks(orders.sparkSession)
+        self._persisted: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop the persisted order queues of this run once its outputs are written."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def balance(self) -> DataFrame:
@@ -146,6 +153,7 @@ class Allocation:
         totals of this run are read from it instead of scanning the orders again.
         """
         ranged, offsets = customer_queues(self.orders, self.chunks)
+        self._persisted.append(ranged)
         queued = ranged.drop(CHUNK)
         cap = allocation_cap(weekly_balance(self.supply, queued, self.components, self.product))
         customers = customer_totals(queued, self.master)

@@ -51,6 +51,18 @@ class Replay:
         self.enriched = enriched
         self.balance = balance
         self.chunks = chunks or default_chunks(enriched.sparkSession)
+        self._persisted: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop the persisted queues of this replay once its outputs are written."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
+    def _split(self, rows: DataFrame, order: list[Column]) -> DataFrame:
+        ranged = split_queues(rows, ["customer_name"], order, self.chunks)
+        self._persisted.append(ranged)
+        return ranged
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -124,7 +136,7 @@ class Replay:
     @cached_property
     def inclusive_prefix(self) -> DataFrame:
         """Every order row with ``incl`` = its units plus the units ahead of it in its customer's queue."""
-        ranged = split_queues(self.enriched, ["customer_name"], fifo_order(), self.chunks)
+        ranged = self._split(self.enriched, fifo_order())
         offsets = chunk_offsets(ranged, ["customer_name"], "quantity")
         rows = number_queue(ranged, offsets, ["customer_name"], fifo_order(), "quantity")
         return rows.withColumn("incl", (F.col("units_before") + F.col("quantity")).cast("bigint"))
@@ -140,7 +152,7 @@ class Replay:
         )
         merged = orders.unionByName(probes)
         order = [F.col("key").asc(), F.col("kind").asc()]
-        ranged = split_queues(merged, ["customer_name"], order, self.chunks)
+        ranged = self._split(merged, order)
         offsets = chunk_offsets(ranged, ["customer_name"], "hit")
         counted = number_queue(ranged, offsets, ["customer_name"], order, "hit")
         return counted.where(F.col("kind") == 1).select(
@@ -181,7 +193,7 @@ class Replay:
         )
         merged = probes.unionByName(steps)
         order = [F.col("key").desc(), F.col("kind").asc()]
-        ranged = split_queues(merged, ["customer_name"], order, self.chunks)
+        ranged = self._split(merged, order)
         offsets = chunk_offsets(ranged, ["customer_name"], "hit")
         counted = number_queue(ranged, offsets, ["customer_name"], order, "hit").where(F.col("kind") == 1)
         week_k = self.runs.select("week", F.col("k").alias("week_k"))

@@ -74,9 +74,14 @@ def sorted_report(allocation: Allocation) -> DataFrame:
 
 def run_allocation(spark: SparkSession, data_dir: str, out_root: str, fmt: str = "csv") -> str:
     """Write the ordered allocation report of the newest extracts as a new version (CSV with header by default)."""
-    report = sorted_report(ErpRun(spark, data_dir).base)
+    allocation = ErpRun(spark, data_dir).base
     folder = f"{out_root.rstrip('/')}/allocation_report"
-    return write_version(report, folder, fmt=fmt, options={"header": "true"} if fmt == "csv" else None)
+    try:
+        return write_version(
+            sorted_report(allocation), folder, fmt=fmt, options={"header": "true"} if fmt == "csv" else None
+        )
+    finally:
+        allocation.release()
 
 
 def allocate_from_snapshots(spark: SparkSession, snapshot_dir: str, master_csv: str) -> DataFrame:
