@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import order_status, poured, pro_rata_pool
-from allotment.operators.queue import CHUNK, chunk_offsets, default_chunks, number_queue, queue_totals, split_queues
+from allotment.operators.queue import CHUNK, chunk_offsets, default_chunks, number_queue, split_queues
 from allotment.operators.waterfall import allocation_cap, tier_allocation
 from allotment.operators.weekly import CHIP, COMPONENTS, weekly_balance
 from allotment.sources.master import with_tiers
@@ -150,17 +150,22 @@ class Allocation:
         """Every order row with priority, market_segment, position, units_before, pool, allocated_qty, status.
 
         The chunked queue is persisted, so the weekly balance of this run is read
-        from it instead of scanning the orders again, and the customer totals are
-        summed from the per-chunk table (at most chunks + customers rows).
+        from it instead of scanning the orders again. The per-chunk table (at most
+        chunks + customers rows) carries each customer's whole-queue totals, so
+        tier rates come from its first-chunk rows and join back by priority.
         """
         ranged, offsets = customer_queues(self.orders, self.chunks)
         self._persisted.append(ranged)
         queued = ranged.drop(CHUNK)
         cap = allocation_cap(weekly_balance(self.supply, queued, self.components, self.product))
-        customers = with_tiers(queue_totals(offsets, ["customer_name"]), self.master)
-        pools = customer_pools(customers, tier_totals(customers, cap))
-        per_customer = pools.select("customer_name", "priority", "market_segment", "fill_rate", "pool")
-        info = offsets.join(per_customer, "customer_name")
+        tiered = with_tiers(offsets, self.master)
+        first_chunks = tiered.where(F.col("rows_ahead") == 0).select(
+            "customer_name", F.col("group_rows").alias("rows"), F.col("group_units").alias("units"), "priority"
+        )
+        rates = tier_totals(first_chunks, cap).select("priority", "fill_rate")
+        info = tiered.join(rates, "priority").withColumn(
+            "pool", pro_rata_pool(F.col("group_units"), F.col("fill_rate"))
+        )
         rows = number_queue(ranged, info, ["customer_name"], fifo_order(), "quantity")
         allocated = poured(F.col("quantity"), F.col("pool"), F.col("units_before"))
         return rows.withColumn("allocated_qty", allocated.cast("bigint")).withColumn(

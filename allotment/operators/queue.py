@@ -54,16 +54,20 @@ def split_queues(rows: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def chunk_offsets(ranged: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per (chunk, group): ``chunk_rows``, ``chunk_units`` and the ``rows_ahead``/``units_ahead`` in earlier chunks."""
+    """Per (chunk, group): ``chunk_rows``, ``chunk_units``, the ``rows_ahead``/``units_ahead`` in earlier
+    chunks, and the whole group's ``group_rows``/``group_units`` (same window partitioning)."""
     per_chunk = ranged.groupBy(CHUNK, *group).agg(
         F.count(F.lit(1)).alias("chunk_rows"),
         F.sum(value).cast("bigint").alias("chunk_units"),
     )
     earlier = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
     return per_chunk.select(
         "*",
         F.coalesce(F.sum("chunk_rows").over(earlier), F.lit(0)).cast("bigint").alias("rows_ahead"),
         F.coalesce(F.sum("chunk_units").over(earlier), F.lit(0)).cast("bigint").alias("units_ahead"),
+        F.sum("chunk_rows").over(whole).cast("bigint").alias("group_rows"),
+        F.sum("chunk_units").over(whole).cast("bigint").alias("group_units"),
     )
 
 
@@ -98,7 +102,7 @@ def number_queue(
         F.row_number().over(w).alias("_in_chunk"),
         F.coalesce(F.sum(value).over(ahead_in_chunk), F.lit(0)).alias("_units_in_chunk"),
     )
-    joined = local.join(offsets.drop("chunk_rows", "chunk_units"), keys)
+    joined = local.join(offsets.drop("chunk_rows", "chunk_units", "group_rows", "group_units"), keys)
     return joined.select(
         "*",
         (F.col("rows_ahead") + F.col("_in_chunk")).cast("bigint").alias("position"),
