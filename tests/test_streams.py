@@ -92,9 +92,12 @@ def test_late_rows_against_earlier_batches(spark, tmp_path):
     ]
     columns = [c.split()[0] for c in schema.split(", ")]
     arrow_schema = pa.schema([(c, pa.float64() if c == "quantity" else pa.string()) for c in columns])
+    # The file source takes files oldest first; distinct modification times fix the arrival order.
     for i, rows in enumerate(batches):
         table = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema=arrow_schema)
-        pq.write_table(table, os.path.join(feed, f"order_book_{i}.parquet"))
+        path = os.path.join(feed, f"order_book_{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
     root = order_streams.run_late_rows(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
     log = sorted(order_streams.read_batch_versions(spark, root).collect(), key=lambda r: r.batch_id)
     assert [(r.rows, r.late_rows, r.high_water) for r in log] == [(1, 0, "2026-W03"), (1, 0, "2026-W05"), (2, 1, "2026-W06")]
