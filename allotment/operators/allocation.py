@@ -176,6 +176,20 @@ class Allocation:
         """The allocation report: one row per order row, eight columns."""
         return self.order_rows().select(*REPORT_COLUMNS)
 
+    def customer_outcomes(self) -> DataFrame:
+        """priority, customer_name, market_segment, orders, ordered, allocated: one row per customer.
+
+        Read from the customer table (see :meth:`allocated_by_customer`), not the order rows.
+        """
+        return self.pools.select(
+            "priority",
+            "customer_name",
+            "market_segment",
+            F.col("rows").alias("orders"),
+            F.col("units").alias("ordered"),
+            F.col("pool").alias("allocated"),
+        )
+
     def allocated_by_customer(self) -> DataFrame:
         """priority, customer_name, allocated per customer.
 

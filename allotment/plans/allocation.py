@@ -71,10 +71,8 @@ def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill rate of each market segment over all its customers and tiers."""
-    per_customer = _report(spark, data_dir).groupBy("market_segment", "customer_name").agg(
-        F.sum("quantity").alias("ordered"), F.sum("allocated_qty").alias("allocated")
-    )
+    """Fill rate of each market segment over all its customers and tiers (from customer-level totals)."""
+    per_customer = ErpRun(spark, data_dir).base.customer_outcomes()
     seg = per_customer.groupBy("market_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("ordered").cast("bigint").alias("ordered"),
@@ -84,10 +82,9 @@ def segment_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_shortfall_customers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The customers left with the most unallocated units (a top-k report)."""
-    per_customer = _report(spark, data_dir).groupBy("priority", "customer_name").agg(
-        F.sum("quantity").cast("bigint").alias("ordered"),
-        F.sum(F.col("quantity") - F.col("allocated_qty")).cast("bigint").alias("shortfall"),
+    """The customers left with the most unallocated units (a top-k report over customer-level totals)."""
+    per_customer = ErpRun(spark, data_dir).base.customer_outcomes().select(
+        "priority", "customer_name", "ordered", (F.col("ordered") - F.col("allocated")).cast("bigint").alias("shortfall")
     )
     ranked = per_customer.where(F.col("shortfall") > 0).orderBy(
         F.col("shortfall").desc(), F.col("priority").asc(), F.col("customer_name").asc()

@@ -75,9 +75,7 @@ def customer_allocation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose total allocation differs between the previous and the newest run."""
 
     def per_customer(run: ErpRun) -> DataFrame:
-        return run.base.report().groupBy("customer_name").agg(
-            F.sum("quantity").alias("ordered"), F.sum("allocated_qty").alias("allocated")
-        )
+        return run.base.customer_outcomes().select("customer_name", "ordered", "allocated")
 
     old = per_customer(previous_run(spark, data_dir)).select(
         "customer_name", F.col("ordered").alias("old_ordered"), F.col("allocated").alias("old_allocated")

@@ -103,7 +103,11 @@ def constraint_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: component totals, chip demand, both caps, the allocation's totals and stranded units."""
+    """One row: component totals, chip demand, both caps, the allocation's totals and stranded units.
+
+    The allocation's totals come from customer-level pools, which equal the
+    summed order allocations, so no order-level work is needed.
+    """
     run = ErpRun(spark, data_dir)
     balance = run.base.balance
     curves = commit_curves(balance)
@@ -117,10 +121,10 @@ def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("supply_2"), F.lit(0)).cast("bigint").alias("supply_2"),
         F.coalesce(F.sum("demand"), F.lit(0)).cast("bigint").alias("demand"),
     )
-    report = run.base.report().agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("ordered"),
-        F.coalesce(F.sum("allocated_qty"), F.lit(0)).cast("bigint").alias("allocated"),
+    report = run.base.customer_outcomes().agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("ordered"), F.lit(0)).cast("bigint").alias("ordered"),
+        F.coalesce(F.sum("allocated"), F.lit(0)).cast("bigint").alias("allocated"),
     )
     cap_overlap = F.coalesce(caps.select("cap_overlap").scalar(), F.lit(0)).cast("bigint")
     cap_shifted = F.coalesce(caps.select("cap_shifted").scalar(), F.lit(0)).cast("bigint")
