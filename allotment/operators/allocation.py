@@ -55,7 +55,7 @@ def fifo_order() -> list[Column]:
     ]
 
 
-def customer_queues(orders: DataFrame, chunks: int) -> tuple[DataFrame, DataFrame]:
+def customer_queues(orders: DataFrame, chunks: int | None) -> tuple[DataFrame, DataFrame]:
     """Range-chunked order queues per customer and their per-chunk offsets."""
     ranged = split_queues(orders, ["customer_name"], fifo_order(), chunks)
     return ranged, chunk_offsets(ranged, ["customer_name"], "quantity")

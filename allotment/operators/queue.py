@@ -33,13 +33,19 @@ from pyspark.storagelevel import StorageLevel
 CHUNK = "_chunk"
 
 
-def default_chunks(spark: SparkSession) -> int:
-    """Number of queue chunks: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def default_chunks(spark: SparkSession) -> int | None:
+    """No fixed chunk count: the range shuffle takes the session's partition count and adaptive
+    execution merges adjacent small ranges, so chunks follow the data volume."""
+    return None
 
 
-def split_queues(rows: DataFrame, group: Sequence[str], order: Sequence[Column], chunks: int) -> DataFrame:
-    """Range-partition rows on (group, queue order) into ``chunks`` contiguous ranges, tagged ``_chunk``.
+def split_queues(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], chunks: int | None = None
+) -> DataFrame:
+    """Range-partition rows on (group, queue order) into contiguous ranges, tagged ``_chunk``.
+
+    With ``chunks`` the number of ranges is fixed; without it, adaptive
+    execution may merge neighbouring ranges, which keeps them contiguous.
 
     The per-chunk offsets and the rows must see the same range boundaries.
     Two separately planned range exchanges would each sample the data and
@@ -49,7 +55,8 @@ def split_queues(rows: DataFrame, group: Sequence[str], order: Sequence[Column],
     chunk ids stay consistent when executors are lost.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
-    ranged = rows.repartitionByRange(chunks, *keys).withColumn(CHUNK, F.spark_partition_id())
+    parted = rows.repartitionByRange(chunks, *keys) if chunks else rows.repartitionByRange(*keys)
+    ranged = parted.withColumn(CHUNK, F.spark_partition_id())
     return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
