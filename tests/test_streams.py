@@ -101,3 +101,17 @@ def test_late_rows_against_earlier_batches(spark, tmp_path):
     root = order_streams.run_late_rows(spark, feed, str(tmp_path / "out"), max_files_per_trigger=1)
     log = sorted(order_streams.read_batch_versions(spark, root).collect(), key=lambda r: r.batch_id)
     assert [(r.rows, r.late_rows, r.high_water) for r in log] == [(1, 0, "2026-W03"), (1, 0, "2026-W05"), (2, 1, "2026-W06")]
+
+
+def test_registered_streams_match_batch_on_dirty_tables(spark):
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    assert rows_of_spark(planning_streams.stream_planning_balance(spark, odd)) == rows_of_spark(
+        planning.planning_weekly_balance(spark, odd)
+    )
+    assert rows_of_spark(order_streams.stream_tier_demand(spark, odd)) == rows_of_spark(
+        allocation.tier_weekly_demand(spark, odd)
+    )
