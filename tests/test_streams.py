@@ -115,3 +115,6 @@ def test_registered_streams_match_batch_on_dirty_tables(spark):
     assert rows_of_spark(order_streams.stream_tier_demand(spark, odd)) == rows_of_spark(
         allocation.tier_weekly_demand(spark, odd)
     )
+    raw = spark.read.parquet(os.path.join(odd, "order_book.parquet"))
+    expected = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    assert rows_of_spark(order_streams.stream_order_intake(spark, odd)) == rows_of_spark(expected)
