@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join choice, partition
 # coalescing, skew splitting), UTC session time, and no web UI.
@@ -50,3 +50,15 @@ def shared_work_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job inside the shared work folder."""
     return f"{shared_work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so it outlives lost executors.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the files once nothing refers to them.
+    """
+    context = df.sparkSession.sparkContext
+    folder = shared_work_dir(df.sparkSession)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
