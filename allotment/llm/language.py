@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from allotment.llm.text import blocks, text_column
+from allotment.llm.text import blocks, strings, text_column
 from allotment.llm.toxicity import held_out
 from allotment.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def predict_language(documents: DataFrame, model: Model | None) -> DataFrame:
                         known = np.zeros(len(part), bool)
                         margin = np.zeros((len(part), 1))
                     else:
-                        margin = (presence(part.to_pylist()) @ model.landmarks.T) @ model.weights
+                        margin = (presence(strings(part)) @ model.landmarks.T) @ model.weights
                     names = np.array(model.languages if model else [UNDETERMINED], object)[margin.argmax(1)]
                     score = np.clip((margin.max(1).astype(np.float64) + 1) / 2, 0, 1)
                     names, score = np.where(known, names, UNDETERMINED), np.where(known, score, 0.0)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.llm.components import connected_components
-from allotment.llm.text import text_column
+from allotment.llm.text import strings, text_column
 from allotment.session import checkpointed
 from allotment.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            bits = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.int64, len(texts))
+            bits = np.fromiter((fingerprint(t, shingle) for t in strings(texts)), np.int64, len(texts))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits)], ["doc_id", "bits"])
 
     return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, bits long")

@@ -27,6 +27,11 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings, by way of numpy, which is faster than Arrow's own conversion."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def blocks(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``max_bytes`` of text (a longer text gets a range of its own)."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -62,7 +67,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word's UTF-8 bytes, the same in every task."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
+    return np.fromiter(map(xxhash.xxh64_intdigest, strings(vocabulary)), np.uint64, len(vocabulary))
 
 
 def word_pieces(vocabulary: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,7 +77,7 @@ def word_pieces(vocabulary: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[
     """
     if not len(vocabulary):
         return
-    marked = pc.replace_substring(vocabulary, "\x01", "\x02").to_pylist()
+    marked = strings(pc.replace_substring(vocabulary, "\x01", "\x02"))
     raw = np.frombuffer(("\x01" + "\x01".join(marked) + "\x01").encode(), np.uint8)
     ends = raw == 1
     word = np.cumsum(ends) - 1

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from allotment.llm.text import blocks
+from allotment.llm.text import blocks, strings
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -30,6 +32,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+# Byte-level models write each byte as one letter: printable Latin-1 as itself, the rest from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+LETTERS = dict(zip([b for b in range(256) if b not in PRINTABLE], range(256, 512), strict=False))
+SPACE_LETTER = chr(LETTERS[32])
+
+
+def _byte_letters(piece: str) -> str:
+    if piece.isascii():
+        return piece.replace(" ", SPACE_LETTER)
+    return piece.encode().decode("latin-1").translate(LETTERS)
+
+
 class Encoder:
     """Token ids (or the end offsets of tokens, in characters) of whole texts; made once in each Python process."""
 
@@ -41,27 +55,42 @@ class Encoder:
         self.ends = ends
         self.known: dict[str, bytes] = {}
 
+    def _encode_batch(self, pieces: list[str]) -> list:
+        encode = self.tokenizer.encode_batch if self.ends else self.tokenizer.encode_batch_fast
+        return encode(pieces, add_special_tokens=False)
+
     def _encode_pieces(self, pieces: list[str]) -> None:
-        """Remember the tokens of pieces; full stops and commas at the end of a word are tokens of their own."""
-        stems = {p: stem for p in pieces if (stem := p.rstrip(".,")) != p and stem[-1:].isalnum()}
-        wanted = dict.fromkeys(p for p in pieces if p not in stems)
-        wanted |= dict.fromkeys(s for p, stem in stems.items() for s in (stem, p[len(stem) :]))
-        missing = [p for p in wanted if p not in self.known]
-        if self.ends:
-            found = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-            values = [[end for _, end in e.offsets] for e in found]
-        else:
-            values = [e.ids for e in self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)]
-        self.known.update((p, np.array(v, np.uint32).tobytes()) for p, v in zip(missing, values, strict=True))
-        for piece, stem in stems.items():
-            tail = self.known[piece[len(stem) :]]
+        """Remember the tokens of pieces.
+
+        Full stops and commas at the end of a word are tokens of their own. A piece of letters alone goes
+        straight to the tokenizer's merge model, which it would reach undivided.
+        """
+        ended = [p for p in pieces if p[-1:] in ".," and p.rstrip(".,")[-1:].isalnum()]
+        stems = [p.rstrip(".,") for p in ended]
+        tails = [p[len(stem) :] for p, stem in zip(ended, stems, strict=True)]
+        known = self.known
+        missing = list((set(pieces).difference(ended) | set(stems) | set(tails)).difference(known))
+        model = self.tokenizer.model
+        other = []
+        for piece in missing:
+            if not piece.lstrip(" ").isalpha() or self.ends and not piece.isascii():
+                other.append(piece)
+            elif self.ends:
+                known[piece] = array("I", accumulate(len(t.value) for t in model.tokenize(_byte_letters(piece)))).tobytes()
+            else:
+                known[piece] = array("I", [t.id for t in model.tokenize(_byte_letters(piece))]).tobytes()
+        for k in range(0, len(other), 1000):
+            for piece, e in zip(other[k : k + 1000], self._encode_batch(other[k : k + 1000]), strict=True):
+                known[piece] = array("I", [end for _, end in e.offsets] if self.ends else e.ids).tobytes()
+        for piece, stem, tail in zip(ended, stems, tails, strict=True):
+            rest = known[tail]
             if self.ends:
-                tail = (np.frombuffer(tail, np.uint32) + np.uint32(len(stem))).tobytes()
-            self.known[piece] = self.known[stem] + tail
+                rest = array("I", [end + len(stem) for end in array("I", rest)]).tobytes()
+            known[piece] = known[stem] + rest
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts one after another, and where each text's tokens start (one bound more than texts)."""
-        odd = {i: CUT.split(t) for i, t in enumerate(texts.to_pylist()) if ODD_SPACE.search(t)}
+        odd = {i: CUT.split(t) for i, t in enumerate(strings(texts)) if ODD_SPACE.search(t)}
         if odd:
             mask = np.zeros(len(texts), bool)
             mask[list(odd)] = True
@@ -69,7 +98,7 @@ class Encoder:
         lists = pc.split_pattern(texts, " ")
         bounds = lists.offsets.to_numpy().astype(np.int64)
         encoded = lists.flatten().dictionary_encode()
-        words = encoded.dictionary.to_pylist()
+        words = strings(encoded.dictionary)
         codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         first, place = np.unique(codes[bounds[:-1]], return_inverse=True)
         codes[bounds[:-1]] = len(words) + place
@@ -84,10 +113,10 @@ class Encoder:
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        missing = [p for p in pieces if p not in self.known]
-        if missing:
+        values = list(map(self.known.get, pieces))
+        if missing := [p for p, v in zip(pieces, values, strict=True) if v is None]:
             self._encode_pieces(missing)
-        values = [self.known[p] for p in pieces]
+            values = list(map(self.known.__getitem__, pieces))
         sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
         starts = np.cumsum(sizes) - sizes
         counts = sizes[codes]
@@ -103,7 +132,7 @@ class Encoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str, ends: bool = False) -> Encoder:
+def encoder(path: str, ends: bool) -> Encoder:
     return Encoder(path, ends)
 
 

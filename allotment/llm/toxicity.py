@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allotment.llm.text import blocks, hash_words, split_words, text_column, word_pieces
+from allotment.llm.text import blocks, hash_words, split_words, strings, text_column, word_pieces
 from allotment.sources.tables import read_table
 
 # Frequent function words that tell the calibrated languages apart.
@@ -76,7 +76,7 @@ def read_block(texts: pa.Array) -> Block:
         if len(owners)
     ]
     numbers = {w: k for k, language in enumerate(FUNCTION_WORDS) for w in FUNCTION_WORDS[language]}
-    spoken = np.array([numbers.get(w, len(numbers)) for w in words.vocabulary.to_pylist()], np.int64)
+    spoken = np.array([numbers.get(w, len(numbers)) for w in strings(words.vocabulary)], np.int64)
     counts = np.zeros((n, len(FUNCTION_WORDS)), np.int64)
     if len(spoken):
         said = spoken[words.codes]
