@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A recorded week label must look exactly like this: four digits, "-W", two digits.
-WEEK_LABEL_PATTERN = r"^\d{4}-W\d{2}$"
+WEEK_LABEL_PATTERN = r"^\d{4}-W\d{2}\z"
 
 # Delivery dates arrive as text in one of these two layouts, tried in this order,
 # each with the separator its text must contain. "yy" resolves to the years 2000-2099.

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import order_status, poured, pro_rata_pool
-from allotment.operators.queue import CHUNK, chunk_offsets, default_chunks, number_queue, split_queues
+from allotment.operators.queue import CHUNK, chunk_offsets, number_queue, split_queues
 from allotment.operators.waterfall import allocation_cap, tier_allocation
 from allotment.operators.weekly import CHIP, COMPONENTS, weekly_balance
 from allotment.sources.master import with_tiers
@@ -111,14 +111,7 @@ class Allocation:
         self.master = master
         self.components = tuple(components)
         self.product = product
-        self.chunks = chunks or default_chunks(orders.sparkSession)
-        self._persisted: list[DataFrame] = []
-
-    def release(self) -> None:
-        """Drop the persisted order queues of this run once its outputs are written."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        self.chunks = chunks
 
     @cached_property
     def balance(self) -> DataFrame:
@@ -149,13 +142,12 @@ class Allocation:
     def order_rows(self) -> DataFrame:
         """Every order row with priority, market_segment, position, units_before, pool, allocated_qty, status.
 
-        The chunked queue is persisted, so the weekly balance of this run is read
+        The chunked queue is checkpointed, so the weekly balance of this run is read
         from it instead of scanning the orders again. The per-chunk table (at most
         chunks + customers rows) carries each customer's whole-queue totals, so
         tier rates come from its first-chunk rows and join back by priority.
         """
         ranged, offsets = customer_queues(self.orders, self.chunks)
-        self._persisted.append(ranged)
         queued = ranged.drop(CHUNK)
         cap = allocation_cap(weekly_balance(self.supply, queued, self.components, self.product))
         tiered = with_tiers(offsets, self.master)

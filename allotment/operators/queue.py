@@ -26,17 +26,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
-
-CHUNK = "_chunk"
 
+from allotment.session import checkpointed
 
-def default_chunks(spark: SparkSession) -> int | None:
-    """No fixed chunk count: the range shuffle takes the session's partition count and adaptive
-    execution merges adjacent small ranges, so chunks follow the data volume."""
-    return None
+CHUNK = "_chunk"
 
 
 def split_queues(
@@ -44,20 +39,21 @@ def split_queues(
 ) -> DataFrame:
     """Range-partition rows on (group, queue order) into contiguous ranges, tagged ``_chunk``.
 
-    With ``chunks`` the number of ranges is fixed; without it, adaptive
-    execution may merge neighbouring ranges, which keeps them contiguous.
+    With ``chunks`` the number of ranges is fixed. Without it there are at most
+    as many as the session's shuffle partitions (``spark.sql.shuffle.partitions``),
+    and adaptive execution may merge neighbouring small ones; raise that setting
+    for larger order books.
 
     The per-chunk offsets and the rows must see the same range boundaries.
     Two separately planned range exchanges would each sample the data and
-    could draw different boundaries, so the chunked rows are persisted: both
-    branches read one cached plan over one shuffle. A lost cached block is
-    recomputed through that same shuffle, whose boundaries are fixed, so the
-    chunk ids stay consistent when executors are lost.
+    could draw different boundaries, so the chunked rows are written to the
+    shared checkpoint folder and both branches read them there. Every run has
+    its own rows, and lost executors take none of them along.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     parted = rows.repartitionByRange(chunks, *keys) if chunks else rows.repartitionByRange(*keys)
     ranged = parted.withColumn(CHUNK, F.spark_partition_id())
-    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(ranged)
 
 
 def chunk_offsets(ranged: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -78,14 +74,6 @@ def chunk_offsets(ranged: DataFrame, group: Sequence[str], value: str) -> DataFr
     )
 
 
-def queue_totals(offsets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: ``rows`` and ``units`` over its whole queue."""
-    return offsets.groupBy(*group).agg(
-        F.sum("chunk_rows").cast("bigint").alias("rows"),
-        F.sum("chunk_units").cast("bigint").alias("units"),
-    )
-
-
 def number_queue(
     ranged: DataFrame,
     offsets: DataFrame,

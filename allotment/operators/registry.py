@@ -39,19 +39,19 @@ def registry_from_extracts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 def upsert(registry: DataFrame, summary: DataFrame, stamp: str) -> DataFrame:
     """Merge one extract's :func:`extract_summary` (all rows of run ``stamp``) into the registry.
 
-    An id already seen in that run keeps its entry unchanged, so reapplying an
-    extract is a no-op.
+    Extracts may be merged in any order, each of them once. An id whose first or last run is ``stamp`` has
+    already been merged and keeps its entry; the caller keeps account of the runs in between.
     """
     new = summary.select("order_id", F.col("rows").alias("new_rows"))
     merged = registry.join(new, "order_id", "full_outer")
-    seen_before = F.col("first_seen").isNotNull()
-    in_new = F.col("new_rows").isNotNull()
-    already = seen_before & (F.col("first_seen") <= F.lit(stamp)) & (F.col("last_seen") >= F.lit(stamp))
-    later = F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(stamp))
+    added = F.col("new_rows").isNotNull() & ~F.coalesce(
+        (F.col("first_seen") == F.lit(stamp)) | (F.col("last_seen") == F.lit(stamp)), F.lit(False)
+    )
+    latest = F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(stamp))
     return merged.select(
         "order_id",
-        F.when(~seen_before, F.lit(stamp)).when(in_new & ~already, F.least("first_seen", F.lit(stamp))).otherwise(F.col("first_seen")).alias("first_seen"),
-        F.when(in_new & ~already, F.greatest("last_seen", F.lit(stamp))).otherwise(F.col("last_seen")).alias("last_seen"),
-        F.when(in_new & ~already, F.coalesce("extracts", F.lit(0)) + 1).otherwise(F.col("extracts")).cast("int").alias("extracts"),
-        F.when(in_new & ~already & later, F.col("new_rows")).otherwise(F.col("rows_in_last")).cast("int").alias("rows_in_last"),
+        F.when(added, F.least("first_seen", F.lit(stamp))).otherwise(F.col("first_seen")).alias("first_seen"),
+        F.when(added, F.greatest("last_seen", F.lit(stamp))).otherwise(F.col("last_seen")).alias("last_seen"),
+        (F.coalesce("extracts", F.lit(0)) + F.when(added, 1).otherwise(0)).cast("int").alias("extracts"),
+        F.when(added & latest, F.col("new_rows")).otherwise(F.col("rows_in_last")).cast("int").alias("rows_in_last"),
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.quantities import fill_rate, pro_rata_pool
 from allotment.operators.allocation import fifo_order
-from allotment.operators.queue import chunk_offsets, default_chunks, number_queue, split_queues
+from allotment.operators.queue import chunk_offsets, number_queue, split_queues
 
 _ORDER_KEY = ["order_id", "customer_name", "week", "delivery_date", "quantity"]
 
@@ -50,19 +50,10 @@ class Replay:
     def __init__(self, enriched: DataFrame, balance: DataFrame, chunks: int | None = None) -> None:
         self.enriched = enriched
         self.balance = balance
-        self.chunks = chunks or default_chunks(enriched.sparkSession)
-        self._persisted: list[DataFrame] = []
-
-    def release(self) -> None:
-        """Drop the persisted queues of this replay once its outputs are written."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        self.chunks = chunks
 
     def _split(self, rows: DataFrame, order: list[Column]) -> DataFrame:
-        ranged = split_queues(rows, ["customer_name"], order, self.chunks)
-        self._persisted.append(ranged)
-        return ranged
+        return split_queues(rows, ["customer_name"], order, self.chunks)
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import FULL, PARTIAL, fill_rate
+from allotment.operators.allocation import customer_queues
+from allotment.operators.allocation import fifo_order as queue_order
 from allotment.operators.commit import OVERLAP, commit_curve
 from allotment.operators.grid import dense_grid
+from allotment.operators.queue import number_queue
 from allotment.operators.waterfall import weekly_waterfall
 from allotment.operators.weekly import COMPONENTS
 from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun
+from allotment.session import checkpointed
+from allotment.sources.master import with_tiers
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +30,7 @@ def allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered units per (priority, week), all products counted."""
-    enriched = ErpRun(spark, data_dir).enriched
-    return enriched.groupBy("priority", "week").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+    return ErpRun(spark, data_dir).tier_weeks
 
 
 def tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,9 @@ def customer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue position and units ahead of every order row within its customer."""
-    rows = ErpRun(spark, data_dir).base.order_rows()
+    run = ErpRun(spark, data_dir)
+    ranged, offsets = customer_queues(run.orders, None)
+    rows = number_queue(ranged, with_tiers(offsets, run.master), ["customer_name"], queue_order(), "quantity")
     return rows.select(
         "priority", "customer_name", "week", "order_id", "delivery_date", "quantity", "position", "units_before"
     )
@@ -150,7 +156,7 @@ def tier_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how the cumulative overlap commit flows through the tiers in priority order."""
     run = ErpRun(spark, data_dir)
     commit = commit_curve(run.base.balance, OVERLAP).select("week", "commit_cum")
-    tier_weeks = run.enriched.groupBy("priority", "week").agg(F.sum("quantity").alias("quantity"))
+    tier_weeks = checkpointed(run.tier_weeks)
     tiers = tier_weeks.select("priority").distinct()
     grid = dense_grid(tiers, commit.select("week"), "priority", "week")
     demand = grid.join(tier_weeks, ["priority", "week"], "left").join(commit, "week")

@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.plans.inputs import ErpRun, erp_inputs_sql
-from allotment.sources.extracts import DEMAND, SUPPLY, previous_extract
 
 
 def previous_run(spark: SparkSession, data_dir: str) -> ErpRun:
     """Inputs of the run before the newest one: the second newest finished extract of each table."""
-    return ErpRun(
-        spark,
-        data_dir,
-        demand_file=previous_extract(spark, data_dir, DEMAND),
-        supply_file=previous_extract(spark, data_dir, SUPPLY),
-    )
+    return ErpRun(spark, data_dir, recency=2)
 
 
 def _side_by_side(old: DataFrame, new: DataFrame, keys: list[str], value: str) -> DataFrame:

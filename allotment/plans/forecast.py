@@ -16,6 +16,7 @@ from allotment.functions.calendar import iso_week_label
 from allotment.operators.grid import dense_grid
 from allotment.operators.weekly import CHIP
 from allotment.plans.inputs import ErpRun
+from allotment.sources.master import with_tiers
 
 
 def week_monday(week: F.Column) -> F.Column:
@@ -41,13 +42,13 @@ def forecast_tiers(series: DataFrame, horizon: int = 4, window: int = 4) -> Data
     )
     slope = F.when(F.col("n") > 1, (F.col("last") - F.col("first")) / (F.col("n") - 1)).otherwise(F.lit(0.0))
     steps = fit.select(
-        "priority", "last_week", F.col("level"), slope.alias("trend"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+        "priority", "last_week", "n", F.col("level"), slope.alias("trend"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     )
     return steps.select(
         "priority",
         "step",
         iso_week_label(F.date_add(week_monday(F.col("last_week")), F.col("step") * 7)).alias("week"),
-        F.greatest(F.col("level") + F.col("trend") * (F.col("step") + (F.lit(window) - 1) / 2.0), F.lit(0.0)).alias(
+        F.greatest(F.col("level") + F.col("trend") * (F.col("step") + (F.col("n") - 1) / 2.0), F.lit(0.0)).alias(
             "forecast"
         ),
     )
@@ -56,8 +57,9 @@ def forecast_tiers(series: DataFrame, horizon: int = 4, window: int = 4) -> Data
 def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 4, window: int = 4) -> DataFrame:
     """Chip demand forecast per tier for the weeks after the newest observed week."""
     run = ErpRun(spark, data_dir)
-    chip = run.enriched.where(F.col("product_type") == CHIP)
-    weekly = chip.groupBy("priority", "week").agg(F.sum("quantity").alias("demand"))
+    chip = run.orders.where(F.col("product_type") == CHIP)
+    per_customer = chip.groupBy("customer_name", "week").agg(F.sum("quantity").alias("quantity"))
+    weekly = with_tiers(per_customer, run.master).groupBy("priority", "week").agg(F.sum("quantity").alias("demand"))
     grid = dense_grid(weekly.select("priority").distinct(), run.base.balance.select("week"), "priority")
     series = grid.join(weekly, ["priority", "week"], "left").select(
         "priority", "week", F.coalesce("demand", F.lit(0)).cast("double").alias("demand")

@@ -95,10 +95,11 @@ def snapshot_pairing_check(spark: SparkSession, data_dir: str) -> DataFrame:
         stamp_timestamp(stamp_of(F.col("supply_file"))).alias("supply_stamp"),
         stamp_timestamp(stamp_of(F.col("demand_file"))).alias("demand_stamp"),
     )
-    seconds = F.abs(F.unix_timestamp(F.col("supply_stamp").cast("timestamp")) - F.unix_timestamp(F.col("demand_stamp").cast("timestamp")))
+    # Stamps have no time zone; their difference must not depend on the session's.
+    gap = F.expr("CAST(CAST(supply_stamp - demand_stamp AS INTERVAL MINUTE) AS BIGINT)")
     return stamped.select(
         "*",
-        F.floor(seconds / 60).cast("bigint").alias("gap_minutes"),
+        F.abs(gap).alias("gap_minutes"),
         (F.to_date("supply_stamp") == F.to_date("demand_stamp")).alias("same_day"),
     )
 

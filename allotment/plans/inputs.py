@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allotment.operators.allocation import Allocation
-from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, finished_by_table
+from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, finished_extracts
 from allotment.sources.ingest import classify_demand, classify_supply, typed_orders, typed_supply
 from allotment.sources.master import clean_customer_tiers, with_tiers
 from allotment.sources.tables import CUSTOMER_TIERS, read_table
@@ -16,7 +17,8 @@ from allotment.sources.tables import CUSTOMER_TIERS, read_table
 class ErpRun:
     """Validated inputs of a run over one demand extract and one supply extract.
 
-    By default the newest finished extract of each table is used.
+    By default the newest finished extract of each table is used, or with ``recency`` the second newest and so
+    on. Files are looked up when first used, so a job needs only the tables that it reads.
     """
 
     def __init__(
@@ -25,18 +27,28 @@ class ErpRun:
         data_dir: str,
         demand_file: str | None = None,
         supply_file: str | None = None,
+        recency: int = 1,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        if demand_file is None or supply_file is None:
-            finished = finished_by_table(spark, data_dir)
-            for table in (DEMAND, SUPPLY):
-                if not finished.get(table):
-                    raise FileNotFoundError(f"no finished extract for {table}")
-            demand_file = demand_file or finished[DEMAND][0]
-            supply_file = supply_file or finished[SUPPLY][0]
-        self.demand_file = demand_file
-        self.supply_file = supply_file
+        self._recency = recency
+        self._files = {DEMAND: demand_file, SUPPLY: supply_file}
+
+    def _file(self, table: str) -> str:
+        if self._files[table] is None:
+            finished = finished_extracts(self.spark, self.data_dir, table)
+            if len(finished) < self._recency:
+                raise FileNotFoundError(f"{len(finished)} finished extracts for {table}, {self._recency} needed")
+            self._files[table] = finished[self._recency - 1]
+        return self._files[table]
+
+    @property
+    def demand_file(self) -> str:
+        return self._file(DEMAND)
+
+    @property
+    def supply_file(self) -> str:
+        return self._file(SUPPLY)
 
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -74,6 +86,13 @@ class ErpRun:
     def enriched(self) -> DataFrame:
         return with_tiers(self.orders, self.master)
 
+    @cached_property
+    def tier_weeks(self) -> DataFrame:
+        """Ordered units per (priority, week); customers are summed up before they are looked up in the master."""
+        per_customer = self.orders.groupBy("customer_name", "week").agg(F.sum("quantity").alias("quantity"))
+        tiered = with_tiers(per_customer, self.master)
+        return tiered.groupBy("priority", "week").agg(F.sum("quantity").cast("bigint").alias("quantity"))
+
     def allocation(
         self,
         orders: DataFrame | None = None,

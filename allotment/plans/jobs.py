@@ -19,13 +19,14 @@ from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
 from allotment.sources.ingest import typed_orders, typed_supply
 from allotment.sources.master import clean_customer_tiers
-from allotment.sources.sinks import current_version, list_names, read_current, run_stamp, write_version
+from allotment.sources.sinks import is_complete, list_names, read_current, run_stamp, write_version
 from allotment.sources.snapshots import (
+    CSV_OPTIONS,
     latest_snapshot_path,
     read_customer_tiers_csv,
     read_demand_csv,
     read_supply_csv,
-    write_snapshot,
+    write_snapshots,
 )
 
 
@@ -33,16 +34,15 @@ def publish_snapshot_to(spark: SparkSession, data_dir: str, out_dir: str, fmt: s
     """Write the validated newest demand and supply rows as ``demand_data_<stamp>`` and ``supply_data_<stamp>``.
 
     Both folders share one run stamp, use the extract column layout (so they
-    can be read back as extracts) and appear only when complete. Returns
+    can be read back as extracts), and readers see both or neither. Returns
     table_name, folder, rows (rows counted from what was written).
     """
     run = ErpRun(spark, data_dir)
     stamp = run_stamp()
     written = []
     demand = run.orders.withColumnRenamed("customer_name", "Customer")
-    for table, rows in ((DEMAND, demand), (SUPPLY, run.supply)):
-        path = write_snapshot(rows, out_dir, table, stamp, fmt)
-        count = spark.read.format(fmt).option("header", "true").load(path).count()
+    for table, path in write_snapshots({DEMAND: demand, SUPPLY: run.supply}, out_dir, stamp, fmt).items():
+        count = spark.read.format(fmt).options(**CSV_OPTIONS if fmt == "csv" else {}).load(path).count()
         written.append((table, path.rsplit("/", 1)[-1], count))
     return spark.createDataFrame(written, "table_name string, folder string, rows bigint")
 
@@ -73,15 +73,15 @@ def sorted_report(allocation: Allocation) -> DataFrame:
 
 
 def run_allocation(spark: SparkSession, data_dir: str, out_root: str, fmt: str = "csv") -> str:
-    """Write the ordered allocation report of the newest extracts as a new version (CSV with header by default)."""
-    allocation = ErpRun(spark, data_dir).base
-    folder = f"{out_root.rstrip('/')}/allocation_report"
-    try:
-        return write_version(
-            sorted_report(allocation), folder, fmt=fmt, options={"header": "true"} if fmt == "csv" else None
-        )
-    finally:
-        allocation.release()
+    """Write the ordered allocation report of the newest extracts as a new version (CSV with header by default).
+
+    Raw rows that validation rejects are written as a new version of ``quarantine`` beside it.
+    """
+    run = ErpRun(spark, data_dir)
+    root = out_root.rstrip("/")
+    write_version(quarantined_rows(run), f"{root}/quarantine")
+    options = CSV_OPTIONS if fmt == "csv" else None
+    return write_version(sorted_report(run.base), f"{root}/allocation_report", fmt=fmt, options=options)
 
 
 def allocate_from_snapshots(spark: SparkSession, snapshot_dir: str, master_csv: str) -> DataFrame:
@@ -93,32 +93,29 @@ def allocate_from_snapshots(spark: SparkSession, snapshot_dir: str, master_csv:
 
 
 def merge_orders_into(spark: SparkSession, data_dir: str, registry_root: str) -> DataFrame:
-    """Upsert every finished demand extract not yet applied into the stored order registry, in stamp order.
+    """Upsert every finished demand extract not yet applied into the stored order registry.
 
-    Each applied extract becomes a new registry version named after its stamp,
-    so a restart resumes after the last complete version without counting an
-    extract twice. Returns the registry with ``is_current``.
+    Each applied extract becomes a new registry version, named by its number and the extract's stamp. The
+    stamps in those names tell which extracts are merged, so a restart counts none twice, and an extract that
+    finishes after a newer one is still merged. Returns the registry with ``is_current``.
     """
-    files = list(reversed(extracts.finished_extracts(spark, data_dir, DEMAND)))
     root = registry_root.rstrip("/")
-    try:
-        applied_to = current_version(spark, root).rsplit("v=", 1)[-1]
-    except FileNotFoundError:
-        applied_to = ""
-    registry = read_current(spark, root) if applied_to else spark.createDataFrame(
+    complete = [v for v in registry_versions(spark, root) if is_complete(spark, f"{root}/{v}")]
+    applied = {extracts.stamp_text(v) for v in complete}
+    number = len(complete)
+    registry = read_current(spark, root) if complete else spark.createDataFrame(
         [], "order_id string, first_seen string, last_seen string, extracts int, rows_in_last int"
     )
-    for file_name in files:
-        stamp = extracts.stamp_text(file_name)
-        if stamp is None or stamp <= applied_to:
-            continue
-        raw = extracts.extract_rows(spark, data_dir, DEMAND, file_name).withColumn("stamp", F.lit(stamp))
+    stamped = {extracts.stamp_text(f): f for f in extracts.finished_extracts(spark, data_dir, DEMAND)}
+    stamped.pop(None, None)
+    for stamp in sorted(stamped.keys() - applied):
+        raw = extracts.extract_rows(spark, data_dir, DEMAND, stamped[stamp]).withColumn("stamp", F.lit(stamp))
         registry = upsert(registry, extract_summary(raw, ORDER_BOOK_COLUMNS), stamp).select(*REGISTRY_COLUMNS)
-        write_version(registry, root, version=stamp)
+        number += 1
+        write_version(registry, root, version=f"{number:06d}-{stamp}")
         registry = read_current(spark, root)
-        applied_to = stamp
-    latest = extracts.stamp_text(files[-1]) if files else None
-    return read_current(spark, root).withColumn("is_current", F.col("last_seen") == F.lit(latest))
+    latest = max(stamped, default=None)
+    return registry.withColumn("is_current", F.col("last_seen") == F.lit(latest))
 
 
 def registry_versions(spark: SparkSession, registry_root: str) -> list[str]:

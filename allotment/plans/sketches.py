@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.plans.inputs import ErpRun
+from allotment.sources.master import with_tiers
 
 # Relative standard deviation of the distinct-count sketch (about 1% error).
 DISTINCT_RSD = 0.01
@@ -23,8 +24,9 @@ HEAVY_SHARE = 0.01
 
 def approx_customers_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct ordering customers per (week, priority)."""
-    enriched = ErpRun(spark, data_dir).enriched
-    return enriched.groupBy("week", "priority").agg(
+    run = ErpRun(spark, data_dir)
+    customers = with_tiers(run.orders.select("customer_name", "week").distinct(), run.master)
+    return customers.groupBy("week", "priority").agg(
         F.approx_count_distinct("customer_name", DISTINCT_RSD).cast("double").alias("customers")
     )
 
@@ -52,5 +54,5 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     total = orders.agg(F.sum("quantity").cast("double")).scalar()
     per_customer = orders.groupBy("customer_name").agg(F.sum("quantity").cast("double").alias("units"))
     return per_customer.where(F.col("units") >= F.lit(HEAVY_SHARE) * total).select(
-        "customer_name", "units", (F.col("units") / total).alias("share")
+        "customer_name", "units", F.try_divide("units", total).alias("share")
     )

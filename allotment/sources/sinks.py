@@ -45,14 +45,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; ``FileExistsError`` when there is one."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)
+
+
+def remove_marker(spark: SparkSession, path: str) -> None:
+    """Remove a file made by :func:`create_marker` in the same run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, False)
+
+
 def run_stamp() -> str:
-    """The current time as a yyyyMMdd_HHmmss run stamp."""
-    return time.strftime("%Y%m%d_%H%M%S")
+    """The current time (UTC, which never goes back) as a yyyyMMdd_HHmmss run stamp."""
+    return time.strftime("%Y%m%d_%H%M%S", time.gmtime())
 
 
 def new_version() -> str:
     """A version name that sorts after earlier ones: the run stamp plus a random suffix."""
-    return f"{time.strftime('%Y%m%d_%H%M%S')}_{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:6]}"
+    return f"{run_stamp()}_{time.time_ns() % 10**9:09d}_{uuid.uuid4().hex[:6]}"
 
 
 def write_version(

@@ -18,20 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.functions.stamps import STAMP_REGEX
-from allotment.sources.sinks import exists, is_complete, list_names, write_folder_atomically
+from allotment.sources.sinks import (
+    create_marker,
+    exists,
+    is_complete,
+    list_names,
+    remove_marker,
+    write_folder_atomically,
+)
 
 DEMAND_COLUMNS = ["week", "delivery_date", "order_id", "Customer", "product_type", "quantity"]
 SUPPLY_COLUMNS = ["week", "delivery_date", "product_type", "quantity"]
 TIER_COLUMNS = ["Customer", "Priority", "Segment"]
 
+# Marks a run stamp whose snapshots are being put in place; readers skip it while the mark is there.
+PENDING = "_pending_"
+
+# CSV files keep text exactly: quotes inside a quoted field are doubled, and white space is never trimmed.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def snapshot_names(spark: SparkSession, directory: str, table_name: str) -> list[str]:
     """Complete snapshots of a table in a folder, newest stamp first."""
     pattern = re.compile(rf"^{re.escape(table_name)}_{STAMP_REGEX}(\.csv)?$")
     found = []
-    for name in list_names(spark, directory):
+    names = list_names(spark, directory)
+    for name in names:
         m = pattern.match(name)
-        if not m:
+        if not m or f"{PENDING}{m.group(1)}" in names:
             continue
         path = f"{directory.rstrip('/')}/{name}"
         if name.endswith(".csv") or is_complete(spark, path):
@@ -48,13 +68,7 @@ def latest_snapshot_path(spark: SparkSession, directory: str, table_name: str) -
 
 
 def _read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
@@ -66,7 +80,7 @@ def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     rows = _read_csv(spark, path, DEMAND_COLUMNS)
     return rows.select(
-        F.lit(name).alias("source_file"), *DEMAND_COLUMNS[:-1], F.col("quantity").cast("double").alias("quantity")
+        F.lit(name).alias("source_file"), *DEMAND_COLUMNS[:-1], F.col("quantity").try_cast("double").alias("quantity")
     )
 
 
@@ -75,23 +89,32 @@ def read_supply_csv(spark: SparkSession, path: str) -> DataFrame:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     rows = _read_csv(spark, path, SUPPLY_COLUMNS)
     return rows.select(
-        F.lit(name).alias("source_file"), *SUPPLY_COLUMNS[:-1], F.col("quantity").cast("double").alias("quantity")
+        F.lit(name).alias("source_file"), *SUPPLY_COLUMNS[:-1], F.col("quantity").try_cast("double").alias("quantity")
     )
 
 
 def read_customer_tiers_csv(spark: SparkSession, path: str) -> DataFrame:
     """The customer master CSV shaped like ``customer_tiers`` rows."""
     rows = _read_csv(spark, path, TIER_COLUMNS)
-    return rows.select("Customer", F.col("Priority").cast("int").alias("Priority"), "Segment")
-
-
-# CSV writing keeps text exactly: no trimming of surrounding white space.
-CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return rows.select("Customer", F.col("Priority").try_cast("int").alias("Priority"), "Segment")
 
 
 def write_snapshot(df: DataFrame, directory: str, table_name: str, stamp: str, fmt: str = "csv") -> str:
     """Write rows as snapshot ``<table>_<stamp>`` (a folder), complete before it becomes visible."""
-    options = CSV_WRITE_OPTIONS if fmt == "csv" else {}
+    options = CSV_OPTIONS if fmt == "csv" else {}
     if exists(df.sparkSession, f"{directory.rstrip('/')}/{table_name}_{stamp}"):
         raise FileExistsError(f"snapshot {table_name}_{stamp} already exists in {directory}")
     return write_folder_atomically(df, directory, f"{table_name}_{stamp}", fmt, options)
+
+
+def write_snapshots(tables: dict[str, DataFrame], directory: str, stamp: str, fmt: str = "csv") -> dict[str, str]:
+    """Write several tables as snapshots of one run; returns their paths. Readers see all of them or none.
+
+    A mark made before the first snapshot is removed after the last, so what a stopped run leaves is never read.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    mark = f"{directory.rstrip('/')}/{PENDING}{stamp}"
+    create_marker(spark, mark)
+    paths = {name: write_snapshot(df, directory, name, stamp, fmt) for name, df in tables.items()}
+    remove_marker(spark, mark)
+    return paths

@@ -1,7 +1,6 @@
 """Streaming reads of the input tables and batch-versioned outputs.
 
-A table folder is read with the file source restricted to one table's files,
-so every new file that lands there is picked up once. Progress lives in the
+A table is read with the file source, so every new file of it is picked up once. Progress lives in the
 query's checkpoint: after a stop, the query restarts from the last committed
 batch and a batch that was being written is run again with the same id.
 
@@ -20,17 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 from allotment.sources.tables import TABLE_SCHEMAS
 
 
-
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files ``<name>*.parquet`` of a folder (schema taken from the files there now)."""
-    pattern = f"{name}*.parquet"
-    schema = TABLE_SCHEMAS.get(name) or spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream a table of a folder, whether it is one file, a folder of part files or several of either.
+
+    Everything named ``<name>*.parquet`` belongs to the table, so later deliveries can be put beside the first.
+    """
+    paths = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS.get(name) or spark.read.parquet(paths).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(paths)
 
 
 def batch_version(batch_id: int) -> str:

@@ -1,11 +1,9 @@
 """Streaming jobs over order extract rows.
 
 ``order intake`` keeps one copy of each distinct raw row with its copy count.
-The count lives in Spark's state store (update mode), and each micro-batch
-writes only the rows whose count changed, as a new batch version; the current
-table is, per distinct row, its entry in the latest version holding it. This
-keeps every batch's write proportional to the batch, not to the table. For
-very large state, run the session with the RocksDB state store provider.
+Each micro-batch writes the counts of its own rows as a version named by the
+batch, and readers add them up. No state is kept between batches, and a
+replayed batch replaces its version, so it is never counted twice.
 
 ``tier demand`` counts only valid rows of the newest finished demand extract
 (resolved from the catalog when the stream starts) and looks the customer up
@@ -37,11 +35,8 @@ def read_batch_versions(spark: SparkSession, root: str) -> DataFrame | None:
     if not names:
         return None
     paths = [f"{root.rstrip('/')}/{n}" for n in names]
-    frames = [spark.read.parquet(p).withColumn("_version", F.lit(n[2:])) for p, n in zip(paths, names)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = spark.read.option("basePath", root).parquet(*paths)
+    return rows.withColumn("_version", F.lpad(F.col("v").cast("string"), len(batch_version(0)), "0")).drop("v")
 
 
 def run_order_intake(
@@ -50,21 +45,21 @@ def run_order_intake(
     """Stream order rows into the distinct-row table; returns its root."""
     root = f"{out_dir.rstrip('/')}/intake"
     rows = table_stream(spark, data_dir, ORDER_BOOK, max_files_per_trigger)
-    counted = rows.groupBy(*ORDER_BOOK_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, root, batch_version(batch_id))
+        counted = batch.groupBy(*ORDER_BOOK_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+        write_version(counted, root, batch_version(batch_id))
 
-    run_available(counted, write, f"{out_dir.rstrip('/')}/_checkpoints/intake", output_mode="update")
+    run_available(rows, write, f"{out_dir.rstrip('/')}/_checkpoints/intake", output_mode="append")
     return root
 
 
 def current_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct raw row, the copy count of the latest batch that changed it."""
+    """Per distinct raw row, its copies in all batches."""
     versions = read_batch_versions(spark, root)
     if versions is None:
         return spark.createDataFrame([], read_table_schema_with_copies())
-    return versions.groupBy(*ORDER_BOOK_COLUMNS).agg(F.max_by("copies", "_version").alias("copies"))
+    return versions.groupBy(*ORDER_BOOK_COLUMNS).agg(F.sum("copies").alias("copies"))
 
 
 def read_table_schema_with_copies() -> str:
@@ -75,7 +70,7 @@ def read_table_schema_with_copies() -> str:
 
 
 def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw order rows with their copy counts, kept by a streaming aggregation."""
+    """Distinct raw order rows with their copy counts, taken in as a stream."""
     out = job_folder(spark, "order_intake")
     return current_intake(spark, run_order_intake(spark, data_dir, out))
 
@@ -120,11 +115,9 @@ def run_late_rows(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = read_batch_versions(session, root)
-        high_water = None
-        if earlier is not None:
-            before = earlier.where(F.col("_version") < batch_version(batch_id)).agg(F.max("high_water")).first()
-            high_water = before[0] if before else None
+        names = sorted(n for n in list_names(session, root) if n.startswith("v=") and n[2:] < batch_version(batch_id))
+        last = next((n for n in reversed(names) if is_complete(session, f"{root}/{n}")), None)
+        high_water = session.read.parquet(f"{root}/{last}").first()["high_water"] if last else None
         hw = F.lit(high_water).cast("string")
         stats = batch.agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),

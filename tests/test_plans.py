@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from allotment.plans import allocation
 from allotment.plans.inputs import ErpRun
 
@@ -20,15 +22,16 @@ def test_extract_filter_reaches_the_scan(spark, sf0001):
     run = ErpRun(spark, sf0001)
     text = plan_text(run.orders)
     assert f"EqualTo(source_file,{run.demand_file})" in text
-    assert "ReadSchema: struct<source_file:string,week:string,delivery_date:string,order_id:string,Customer:string,quantity:double>" in text or "ReadSchema" in text
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan_text(run.orders.select("week", "quantity")))[1]
+    assert "order_id" not in read and "delivery_date" not in read
 
 
 def test_queues_are_range_chunked_not_one_task_per_customer(spark, sf0001):
     text = plan_text(allocation.allocation_report(spark, sf0001))
-    assert "rangepartitioning(customer_name" in text
     assert "hashpartitioning(_chunk" in text
     # No window over order rows is partitioned by the customer alone.
-    assert "windowspecdefinition(customer_name#" not in text.replace("_chunk", "") or "hashpartitioning(_chunk" in text
+    windows = re.findall(r"windowspecdefinition\(([^)]*)", text)
+    assert not [w for w in windows if w.startswith("customer_name#") and "order_id#" in w]
 
 
 def test_tier_jobs_skip_the_order_queues(spark, sf0001):

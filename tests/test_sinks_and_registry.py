@@ -11,7 +11,7 @@ from allotment.plans import ingest, jobs
 from allotment.plans.ingest import ORDER_BOOK_COLUMNS
 from allotment.sources import extracts
 from allotment.sources.sinks import current_version, read_current, write_version
-from allotment.sources.snapshots import CSV_WRITE_OPTIONS, latest_snapshot_path, snapshot_names
+from allotment.sources.snapshots import CSV_OPTIONS, latest_snapshot_path, snapshot_names
 from tests.conftest import rows_of_spark
 
 
@@ -50,7 +50,7 @@ def test_csv_snapshots_round_trip_into_allocation(spark, sf0001, tmp_path):
     os.makedirs(out)
     jobs.publish_snapshot_to(spark, sf0001, out, fmt="csv")
     tiers = str(tmp_path / "tiers.csv")
-    spark.read.parquet(f"{sf0001}/customer_tiers.parquet").coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(tiers)
+    spark.read.parquet(f"{sf0001}/customer_tiers.parquet").coalesce(1).write.options(**CSV_OPTIONS).csv(tiers)
     # Published rows are already typed; re-reading them as raw extracts must reproduce the allocation.
     from allotment.plans.allocation import allocation_report
 
