@@ -4,9 +4,9 @@ Every document is tokenized once and ends with an end token. Documents longer th
 a sequence are cut into full sequences, behind a first piece that takes the rest.
 Pieces shorter than a sequence are packed in groups of bounded size: best fit
 first, longest piece first; then a local search over the sequences that are not
-full. It takes the emptiest one and moves its pieces out, or exchanges one or two
-of them for a shorter piece elsewhere. Each step makes a fuller sequence fuller, so
-the sum of squared fills rises until a sequence is empty or no step is left.
+full. It takes an emptier one and moves its pieces out, or exchanges one or two of
+them for a shorter piece elsewhere. Each step raises the sum of squared fills, until
+a sequence is empty or no step is left.
 
 Only ids and token counts are shuffled, never texts or tokens. Null and empty
 texts are documents of one token, the end token. Rows are packed one by one, so
@@ -69,39 +69,34 @@ def _exchange(source: list[int], gap: int, other: list[int], lengths: list[int])
     return best
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search over the bins that are not full; returns all bins that still hold items."""
-    fills = [sum(lengths[i] for i in b) for b in bins]
-    done = [b for b, fill in zip(bins, fills, strict=True) if fill == capacity]
-    loose = sorted((fill, n) for n, fill in enumerate(fills) if fill < capacity)
-    room = sum(capacity - fill for fill, _ in loose)
-    while loose:
-        fill, victim = loose.pop(0)
-        room -= capacity - fill
-        source = list(bins[victim])
-        if fill > room:
-            return done + [source] + [bins[n] for _, n in loose]
+def empty_bins(
+    bins: list[list[int]], lengths: list[int], capacity: int, width: int = 200, patience: int = 50
+) -> list[list[int]]:
+    """Local search over the bins that are not full; returns all bins that still hold items.
+
+    The emptiest bins are tried first, each against up to ``width`` others. The search ends when no fewer bins
+    could hold the items, or after ``patience`` bins in a row could not be emptied.
+    """
+    filled = sorted(([sum(lengths[i] for i in b), b] for b in bins), key=lambda x: x[0])
+    done = [b for fill, b in filled if fill == capacity]
+    loose = [x for x in filled if x[0] < capacity]
+    stuck = 0
+    while stuck < min(patience, len(loose)) and len(loose) > -(-sum(fill for fill, _ in loose) // capacity):
+        source = loose.pop(stuck)
+        others = loose if len(loose) <= width else loose[: width // 2] + loose[-(width // 2) :]
         moved = True
-        while source and moved:
+        while source[1] and moved:
             moved = False
-            for k in range(len(loose) - 1, -1, -1):
-                other_fill, n = loose[k]
-                gain, into, out = _exchange(source, capacity - other_fill, bins[n], lengths)
-                if not gain:
-                    continue
-                source = [i for i in source if i not in into] + out
-                bins[n] = [i for i in bins[n] if i not in out] + into
-                loose[k] = (other_fill + gain, n)
-                room -= gain
-                moved = True
-                if not source:
-                    break
-            done += [bins[n] for other_fill, n in loose if other_fill == capacity]
-            loose = [x for x in loose if x[0] < capacity]
-        if source:
-            done.append(source)
-        loose.sort()
-    return done
+            for other in others:
+                gain, into, out = _exchange(source[1], capacity - other[0], other[1], lengths)
+                if gain and other[0] + gain > source[0]:
+                    source[:] = source[0] - gain, [i for i in source[1] if i not in into] + out
+                    other[:] = other[0] + gain, [i for i in other[1] if i not in out] + into
+                    moved = True
+        stuck = stuck + 1 if source[1] else 0
+        done += [b for fill, b in loose if fill == capacity]
+        loose = sorted((x for x in [*loose, source] if x[1] and x[0] < capacity), key=lambda x: x[0])
+    return done + [b for _, b in loose]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:

@@ -134,8 +134,9 @@ def write_archive(
     The dictionary is built from up to ``samples`` pages of at most ``sample_bytes``, chosen by a hash of their id.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    chosen = pages.where(F.octet_length("html") <= sample_bytes).select("page_id", "url", "html")
-    sample = chosen.orderBy(F.xxhash64("page_id"), "page_id").limit(samples).collect()
+    small = pages.where(F.octet_length("html") <= sample_bytes)
+    chosen = small.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(samples).distinct()
+    sample = small.join(F.broadcast(chosen), "page_id").select("page_id", "url", "html").limit(samples).collect()
     dictionary = train_dictionary([make_record(r.page_id, r.url, r.html.encode(), None, date) for r in sample])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
