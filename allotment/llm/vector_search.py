@@ -99,11 +99,12 @@ def build_index(vectors: DataFrame, centroids: tuple[np.ndarray, np.ndarray]) ->
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 10, wanted: int = 4000, sample: int = 20_000
+    vectors: DataFrame, is_query: Column, k: int = 10, wanted: int = 4000, share: float = 0.65, sample: int = 20_000
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``, the distance.
 
-    A query sees at least ``wanted`` vectors. Centroids are fitted on up to ``sample`` vectors, chosen by a hash of
+    A query sees at least ``wanted`` vectors and at least the given share of all: vectors without clusters need a
+    large share for a recall of 0.9, clustered ones do with far less. Centroids are fitted on up to ``sample`` vectors, chosen by a hash of
     their id; their number follows the number of vectors, and every vector is indexed.
     """
     usable = checkpointed(usable_vectors(vectors))
@@ -111,7 +112,8 @@ def nearest_neighbours(
     if not total:
         return usable.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "CAST(0 AS double) AS score")
     fitted = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
-    parts = int(np.clip(np.sqrt(total / 100), 2, 1000))
+    parts = int(np.clip(np.sqrt(total / 400), 2, 1000))
+    wanted = max(wanted, int(np.ceil(share * total)))
     first, second = (k_means(x, parts) for x in halves(matrix(fitted["embedding"].combine_chunks())))
     index = checkpointed(build_index(usable, (first, second)))
     counts = {r["cell"]: r["count"] for r in index.groupBy("cell").count().collect()}
