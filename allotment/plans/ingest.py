@@ -12,7 +12,7 @@ from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun, latest_file_sql
 from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
 from allotment.sources.ingest import rejected
-from allotment.sources.master import conflicting_rows
+from allotment.sources.master import conflicting_rows, normalized_name, unique_spellings
 from allotment.sources.tables import COMPONENT_RECEIPTS, CUSTOMER_TIERS, ORDER_BOOK, read_table
 
 ORDER_BOOK_COLUMNS = ["source_file", "week", "delivery_date", "order_id", "Customer", "product_type", "quantity"]
@@ -165,29 +165,15 @@ def week_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("source_table", "week", "derived_week").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-# Leading and trailing white space of any kind (Unicode-aware).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-
-def normalized_name(name: F.Column) -> F.Column:
-    """A customer name without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(name, _EDGE_SPACE, ""))
-
-
 def unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order customers missing from the clean master, their volume and the master name they likely mean."""
     run = ErpRun(spark, data_dir)
-    missing = run.orders.join(run.master, "customer_name", "left_anti")
-    volume = missing.groupBy("customer_name").agg(
+    volume = run.orders.groupBy("customer_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
-    )
-    names = run.master.groupBy(normalized_name(F.col("customer_name")).alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("customer_name").alias("name")
-    )
-    unique_names = names.where(F.col("n") == 1).select("key", F.col("name").alias("candidate"))
+    ).join(run.master, "customer_name", "left_anti")
     keyed = volume.withColumn("key", normalized_name(F.col("customer_name")))
-    return keyed.join(unique_names, "key", "left").select("customer_name", "orders", "units", "candidate")
+    return keyed.join(unique_spellings(run.master), "key", "left").select("customer_name", "orders", "units", "candidate")
 
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:

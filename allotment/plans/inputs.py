@@ -11,6 +11,12 @@ from allotment.operators.allocation import Allocation
 from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, finished_extracts
 from allotment.sources.ingest import classify_demand, classify_supply, typed_orders, typed_supply
 from allotment.sources.master import clean_customer_tiers, with_tiers
+from allotment.sources.snapshots import (
+    latest_snapshot_path,
+    read_customer_tiers_csv,
+    read_demand_csv,
+    read_supply_csv,
+)
 from allotment.sources.tables import CUSTOMER_TIERS, read_table
 
 
@@ -113,6 +119,29 @@ class ErpRun:
         return self.allocation()
 
 
+class CsvRun(ErpRun):
+    """Validated inputs of a run over the newest CSV extracts of a folder and a customer master CSV."""
+
+    def __init__(self, spark: SparkSession, snapshot_dir: str, master_csv: str) -> None:
+        super().__init__(spark, snapshot_dir)
+        self._master_csv = master_csv
+
+    def _file(self, table: str) -> str:
+        return latest_snapshot_path(self.spark, self.data_dir, table)
+
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        return read_demand_csv(self.spark, self.demand_file)
+
+    @cached_property
+    def raw_supply(self) -> DataFrame:
+        return read_supply_csv(self.spark, self.supply_file)
+
+    @cached_property
+    def tiers_raw(self) -> DataFrame:
+        return read_customer_tiers_csv(self.spark, self._master_csv)
+
+
 def latest_file_sql(table_name: str, recency: int = 1) -> str:
     """DuckDB SQL naming the ``recency``-th newest finished extract of a table."""
     return f"""SELECT file_name FROM extract_runs

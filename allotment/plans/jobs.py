@@ -7,27 +7,29 @@ replaces rather than appends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.operators.allocation import Allocation
+from allotment.operators.history import merge_versions, order_versions, validity_periods
 from allotment.operators.registry import REGISTRY_COLUMNS, extract_summary, upsert
+from allotment.plans import planning, weekly
 from allotment.plans.ingest import ORDER_BOOK_COLUMNS, quarantined_rows
-from allotment.plans.inputs import ErpRun
-from allotment.session import job_folder
+from allotment.plans.inputs import CsvRun, ErpRun
+from allotment.plans.orders import typed_with_stamp
+from allotment.session import checkpointed, job_folder
 from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
-from allotment.sources.ingest import typed_orders, typed_supply
-from allotment.sources.master import clean_customer_tiers
+from allotment.sources.ingest import ORDER_COLUMNS, rejected
+from allotment.sources.repair import merged_orders, repaired_rows
 from allotment.sources.sinks import is_complete, list_names, read_current, run_stamp, write_version
 from allotment.sources.snapshots import (
     CSV_OPTIONS,
-    latest_snapshot_path,
-    read_customer_tiers_csv,
-    read_demand_csv,
-    read_supply_csv,
     write_snapshots,
 )
+from allotment.sources.tables import PLANNING_EVENTS, read_table
 
 
 def publish_snapshot_to(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -77,7 +79,18 @@ def run_allocation(spark: SparkSession, data_dir: str, out_root: str, fmt: str =
 
     Raw rows that validation rejects are written as a new version of ``quarantine`` beside it.
     """
-    run = ErpRun(spark, data_dir)
+    return write_allocation(ErpRun(spark, data_dir), out_root, fmt)
+
+
+def run_allocation_from_snapshots(
+    spark: SparkSession, snapshot_dir: str, master_csv: str, out_root: str, fmt: str = "csv"
+) -> str:
+    """Like :func:`run_allocation`, for the newest CSV extracts of a folder and a customer master CSV."""
+    return write_allocation(CsvRun(spark, snapshot_dir, master_csv), out_root, fmt)
+
+
+def write_allocation(run: ErpRun, out_root: str, fmt: str) -> str:
+    """Write the rejected rows and the ordered report of a run as new versions; returns the report's folder."""
     root = out_root.rstrip("/")
     write_version(quarantined_rows(run), f"{root}/quarantine")
     options = CSV_OPTIONS if fmt == "csv" else None
@@ -86,46 +99,91 @@ def run_allocation(spark: SparkSession, data_dir: str, out_root: str, fmt: str =
 
 def allocate_from_snapshots(spark: SparkSession, snapshot_dir: str, master_csv: str) -> DataFrame:
     """The allocation report from the newest CSV extracts of a folder and a customer master CSV."""
-    demand_raw = read_demand_csv(spark, latest_snapshot_path(spark, snapshot_dir, DEMAND))
-    supply_raw = read_supply_csv(spark, latest_snapshot_path(spark, snapshot_dir, SUPPLY))
-    master = clean_customer_tiers(read_customer_tiers_csv(spark, master_csv))
-    return Allocation(typed_orders(demand_raw), typed_supply(supply_raw), master).report()
+    return CsvRun(spark, snapshot_dir, master_csv).base.report()
+
+
+def repair_orders(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:
+    """Write the repaired orders of the newest extract, and the rows beyond repair, as new table versions."""
+    run = ErpRun(spark, data_dir)
+    rows = checkpointed(repaired_rows(run.raw_orders, run.master))
+    root = out_root.rstrip("/")
+    return {
+        "quarantine": write_version(rejected(rows), f"{root}/repair_quarantine"),
+        "orders": write_version(merged_orders(rows), f"{root}/repaired_orders"),
+    }
+
+
+def run_planning_ingest(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:
+    """Write the typed planning events, ordered by week and product, and the rejected ones as new table versions."""
+    events = read_table(spark, data_dir, PLANNING_EVENTS).withColumn("reason", planning.event_reason())
+    valid = planning.ingest_planning_events(spark, data_dir).orderBy("week", "product_type")
+    root = out_root.rstrip("/")
+    return {
+        "quarantine": write_version(rejected(events), f"{root}/planning_quarantine"),
+        "events": write_version(valid, f"{root}/planning_events"),
+    }
+
+
+def apply_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    table_root: str,
+    schema: str,
+    merge: Callable[[DataFrame, DataFrame, str], DataFrame],
+) -> tuple[DataFrame, set[str]]:
+    """Merge every finished demand extract not yet applied into a stored table; returns it and all applied stamps.
+
+    ``merge`` takes the table, the extract's raw rows with their ``stamp``, and the stamp. Each applied extract
+    becomes a new version of the table, named by its number and the extract's stamp. The stamps in those names
+    tell which extracts are merged, so a restart counts none twice, and an extract that finishes after a newer
+    one is still merged.
+    """
+    root = table_root.rstrip("/")
+    complete = [v for v in table_versions(spark, root) if is_complete(spark, f"{root}/{v}")]
+    applied = {extracts.stamp_text(v) for v in complete}
+    table = read_current(spark, root) if complete else spark.createDataFrame([], schema)
+    files = extracts.finished_stamps(spark, data_dir, DEMAND)
+    for number, stamp in enumerate(sorted(files.keys() - applied), len(complete) + 1):
+        raw = extracts.extract_rows(spark, data_dir, DEMAND, files[stamp]).withColumn("stamp", F.lit(stamp))
+        write_version(merge(table, raw, stamp), root, version=f"{number:06d}-{stamp}")
+        table = read_current(spark, root)
+    return table, applied | files.keys()
 
 
 def merge_orders_into(spark: SparkSession, data_dir: str, registry_root: str) -> DataFrame:
     """Upsert every finished demand extract not yet applied into the stored order registry.
 
-    Each applied extract becomes a new registry version, named by its number and the extract's stamp. The
-    stamps in those names tell which extracts are merged, so a restart counts none twice, and an extract that
-    finishes after a newer one is still merged. Returns the registry with ``is_current``.
+    Returns the registry with ``is_current``.
     """
-    root = registry_root.rstrip("/")
-    complete = [v for v in registry_versions(spark, root) if is_complete(spark, f"{root}/{v}")]
-    applied = {extracts.stamp_text(v) for v in complete}
-    number = len(complete)
-    registry = read_current(spark, root) if complete else spark.createDataFrame(
-        [], "order_id string, first_seen string, last_seen string, extracts int, rows_in_last int"
+
+    def merge(registry: DataFrame, raw: DataFrame, stamp: str) -> DataFrame:
+        return upsert(registry, extract_summary(raw, ORDER_BOOK_COLUMNS), stamp).select(*REGISTRY_COLUMNS)
+
+    schema = "order_id string, first_seen string, last_seen string, extracts int, rows_in_last int"
+    registry, stamps = apply_extracts(spark, data_dir, registry_root, schema, merge)
+    return registry.withColumn("is_current", F.col("last_seen") == F.lit(max(stamps, default=None)))
+
+
+def update_order_history(spark: SparkSession, data_dir: str, history_root: str) -> DataFrame:
+    """Add every finished demand extract not yet applied to the stored order versions; returns their periods."""
+
+    def merge(versions: DataFrame, raw: DataFrame, stamp: str) -> DataFrame:
+        return merge_versions(versions, order_versions(typed_with_stamp(raw), ORDER_COLUMNS), ORDER_COLUMNS)
+
+    schema = (
+        "week string, delivery_date date, order_id string, customer_name string, product_type string, "
+        "quantity bigint, seen array<string>"
     )
-    stamped = {extracts.stamp_text(f): f for f in extracts.finished_extracts(spark, data_dir, DEMAND)}
-    stamped.pop(None, None)
-    for stamp in sorted(stamped.keys() - applied):
-        raw = extracts.extract_rows(spark, data_dir, DEMAND, stamped[stamp]).withColumn("stamp", F.lit(stamp))
-        registry = upsert(registry, extract_summary(raw, ORDER_BOOK_COLUMNS), stamp).select(*REGISTRY_COLUMNS)
-        number += 1
-        write_version(registry, root, version=f"{number:06d}-{stamp}")
-        registry = read_current(spark, root)
-    latest = max(stamped, default=None)
-    return registry.withColumn("is_current", F.col("last_seen") == F.lit(latest))
+    versions, stamps = apply_extracts(spark, data_dir, history_root, schema, merge)
+    return validity_periods(versions, list(stamps), ORDER_COLUMNS)
 
 
-def registry_versions(spark: SparkSession, registry_root: str) -> list[str]:
-    return sorted(n for n in list_names(spark, registry_root) if n.startswith("v="))
+def table_versions(spark: SparkSession, table_root: str) -> list[str]:
+    return sorted(n for n in list_names(spark, table_root) if n.startswith("v="))
 
 
 def run_summaries(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:
     """Write the weekly summary tables (planning feed and ERP extracts) as new table versions."""
-    from allotment.plans import planning, weekly
-
     root = out_root.rstrip("/")
     tables = {
         "commit_summary": planning.commit_summary(spark, data_dir),

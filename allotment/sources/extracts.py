@@ -77,6 +77,13 @@ def finished_extracts(spark: SparkSession, data_dir: str, table_name: str) -> li
     return finished_by_table(spark, data_dir).get(table_name, [])
 
 
+def finished_stamps(spark: SparkSession, data_dir: str, table_name: str) -> dict[str, str]:
+    """The finished extract file of each run stamp of a table; files without a stamp are left out."""
+    stamped = {stamp_text(f): f for f in finished_extracts(spark, data_dir, table_name)}
+    stamped.pop(None, None)
+    return stamped
+
+
 def latest_extract(spark: SparkSession, data_dir: str, table_name: str) -> str:
     """The newest finished extract of a table; ``FileNotFoundError`` when there is none."""
     files = finished_extracts(spark, data_dir, table_name)

@@ -60,19 +60,21 @@ def classify_supply(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", supply_reason())
 
 
+def typed_order_columns() -> list[Column]:
+    """week, delivery_date, order_id, customer_name, product_type and quantity of raw order rows."""
+    return [
+        F.col("week"),
+        parse_delivery_date(F.col("delivery_date")).alias("delivery_date"),
+        F.col("order_id"),
+        F.col("Customer").alias("customer_name"),
+        F.col("product_type"),
+        truncate_quantity(F.col("quantity")).alias("quantity"),
+    ]
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
-    """Valid order rows as week, delivery_date, order_id, customer_name, product_type, quantity."""
-    return (
-        raw.where(demand_reason().isNull())
-        .select(
-            "week",
-            parse_delivery_date(F.col("delivery_date")).alias("delivery_date"),
-            "order_id",
-            F.col("Customer").alias("customer_name"),
-            "product_type",
-            truncate_quantity(F.col("quantity")).alias("quantity"),
-        )
-    )
+    """Valid order rows with typed columns."""
+    return raw.where(demand_reason().isNull()).select(*typed_order_columns())
 
 
 def typed_supply(raw: DataFrame) -> DataFrame:

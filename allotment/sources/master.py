@@ -9,13 +9,34 @@ Customer names are compared as exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.quantities import UNKNOWN_PRIORITY, UNKNOWN_SEGMENT
 
 CONFLICTING_CUSTOMER = "conflicting_customer"
 
+# Leading and trailing white space of any kind (Unicode-aware).
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+
+def strip_edges(text: Column) -> Column:
+    """Text without white space at either end."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
+def normalized_name(name: Column) -> Column:
+    """A customer name without surrounding white space, lower-cased."""
+    return F.lower(strip_edges(name))
+
+
+def unique_spellings(master: DataFrame) -> DataFrame:
+    """``key`` and ``candidate``: the master name of each normalized name that only one customer has."""
+    names = master.groupBy(normalized_name(F.col("customer_name")).alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("customer_name").alias("candidate")
+    )
+    return names.where(F.col("n") == 1).drop("n")
+
 
 def _versions(tiers_raw: DataFrame) -> DataFrame:
     """Per customer: 1 when all its rows agree on (priority, segment), else 2; and that row.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from allotment.operators.commit import commit_summary
 from allotment.operators.weekly import planning_balance
-from allotment.plans.planning import typed_events, valid_event
+from allotment.plans.planning import event_reason, typed_events
 from allotment.session import job_folder
 from allotment.sources.sinks import read_current, write_version
 from allotment.sources.tables import PLANNING_EVENTS
@@ -56,7 +56,7 @@ def run_planning_stream(
         write_version(rows, roots["quarantine"], batch_version(batch_id))
 
     run_available(weekly, publish, f"{out}/_checkpoints/weekly", output_mode="complete")
-    invalid = events.where(~F.coalesce(valid_event(events), F.lit(False)))
+    invalid = events.where(event_reason().isNotNull())
     run_available(invalid, quarantine, f"{out}/_checkpoints/quarantine", output_mode="append")
     return roots
 

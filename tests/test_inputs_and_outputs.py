@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from allotment.functions.calendar import is_week_label
+from allotment.operators.pegging import peg_orders
 from allotment.plans import allocation, changes, ingest, jobs
+from allotment.plans import orders as order_jobs
+from allotment.plans.inputs import ErpRun
 from allotment.sources.snapshots import CSV_OPTIONS, snapshot_names, write_snapshots
 from allotment.streaming import orders as order_streams
 from allotment.streaming import planning as planning_streams
@@ -118,3 +121,49 @@ def test_gap_between_extracts_ignores_clock_changes(spark, tmp_path):
         assert ingest.snapshot_pairing_check(spark, folder).first()["gap_minutes"] == 180
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_order_history_is_the_same_in_any_order_of_extracts(spark, tmp_path):
+    stamps = ["20260101_060000", "20260102_060000", "20260103_060000", "20260104_060000"]
+    held = {"O-1": "1101", "O-2": "0110", "O-3": "1111"}
+    orders = [
+        (f"demand_data_{stamp}.csv", "2026-W01", None, order, "Alpha", None, 1)
+        for k, stamp in enumerate(stamps)
+        for order, days in held.items()
+        if days[k] == "1"
+    ]
+    at = dt.datetime(2026, 1, 5)
+
+    def tables(finished):
+        runs = [(f"demand_data_{s}.csv", "demand_data", at, k in finished) for k, s in enumerate(stamps)]
+        return write_tables(spark, str(tmp_path / f"t-{len(finished)}"), orders, runs=runs)
+
+    root = str(tmp_path / "history")
+    for finished in ({0, 3}, {0, 2, 3}, {0, 1, 2, 3}, {0, 1, 2, 3}):
+        folder = tables(finished)
+        stored = rows_of_spark(jobs.update_order_history(spark, folder, root))
+        assert stored == rows_of_spark(order_jobs.order_history(spark, folder))
+    assert len(jobs.table_versions(spark, root)) == 4
+    assert {(r[2], r[6], r[7]) for r in stored} == {
+        ("O-1", stamps[0], stamps[2]), ("O-1", stamps[3], None), ("O-2", stamps[1], stamps[3]), ("O-3", stamps[0], None)
+    }
+
+
+def test_repair_accounts_for_every_raw_row(spark, sf0001, tmp_path):
+    written = jobs.repair_orders(spark, sf0001, str(tmp_path))
+    copies = spark.read.parquet(written["orders"]).agg(F.sum("copies")).first()[0]
+    assert copies + spark.read.parquet(written["quarantine"]).count() == ErpRun(spark, sf0001).raw_orders.count()
+
+
+def test_planning_events_are_kept_or_set_aside(spark, sf001, tmp_path):
+    written = jobs.run_planning_ingest(spark, sf001, str(tmp_path))
+    counts = [spark.read.parquet(path).count() for path in written.values()]
+    assert min(counts) > 0
+    assert sum(counts) == spark.read.parquet(f"{sf001}/planning_events.parquet").count()
+
+
+def test_pegging_is_the_same_with_any_number_of_chunks(spark, sf0001):
+    run = ErpRun(spark, sf0001)
+    report = run.base.report().checkpoint()
+    one, many = (rows_of_spark(peg_orders(report, run.supply, run.base.components, n)) for n in (1, 7))
+    assert one and one == many

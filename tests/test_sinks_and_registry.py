@@ -75,10 +75,10 @@ def test_registry_upserts_equal_one_pass_and_are_idempotent(spark, sf0001, tmp_p
 def test_stored_registry_resumes_without_double_counting(spark, sf0001, tmp_path):
     root = str(tmp_path / "registry")
     first = rows_of_spark(jobs.merge_orders_into(spark, sf0001, root))
-    versions = jobs.registry_versions(spark, root)
+    versions = jobs.table_versions(spark, root)
     second = rows_of_spark(jobs.merge_orders_into(spark, sf0001, root))
     assert first == second == rows_of_spark(ingest.merge_orders(spark, sf0001))
-    assert jobs.registry_versions(spark, root) == versions
+    assert jobs.table_versions(spark, root) == versions
 
 
 def test_writing_jobs_replace_by_version(spark, sf0001, tmp_path):
