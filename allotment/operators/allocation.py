@@ -31,6 +31,7 @@ from allotment.functions.quantities import order_status, poured, pro_rata_pool
 from allotment.operators.queue import CHUNK, chunk_offsets, number_queue, split_queues
 from allotment.operators.waterfall import allocation_cap, tier_allocation
 from allotment.operators.weekly import CHIP, COMPONENTS, weekly_balance
+from allotment.session import checkpointed
 from allotment.sources.master import with_tiers
 
 REPORT_COLUMNS = [
@@ -61,13 +62,20 @@ def customer_queues(orders: DataFrame, chunks: int | None) -> tuple[DataFrame, D
     return ranged, chunk_offsets(ranged, ["customer_name"], "quantity")
 
 
-def customer_totals(orders: DataFrame, master: DataFrame) -> DataFrame:
-    """customer_name, rows, units with the customer's priority and market_segment."""
-    totals = orders.groupBy("customer_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+def order_totals(orders: DataFrame) -> DataFrame:
+    """``rows`` and summed ``quantity`` of the orders per customer, week and product."""
+    return orders.groupBy("customer_name", "week", "product_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity").cast("bigint").alias("quantity")
+    )
+
+
+def customer_totals(totals: DataFrame, master: DataFrame) -> DataFrame:
+    """customer_name, rows, units with the customer's priority and market_segment, from :func:`order_totals`."""
+    per_customer = totals.groupBy("customer_name").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
         F.sum("quantity").cast("bigint").alias("units"),
     )
-    return with_tiers(totals, master)
+    return with_tiers(per_customer, master)
 
 
 def tier_totals(customers: DataFrame, cap: Column) -> DataFrame:
@@ -92,9 +100,9 @@ class Allocation:
     ``orders`` are typed order rows (week, delivery_date, order_id,
     customer_name, product_type, quantity), ``supply`` typed delivery rows
     (week, delivery_date, product_type, quantity) and ``master`` the clean
-    customer master (customer_name, priority, market_segment). Everything is
-    lazy; tier- and customer-level results never touch the order queues, and
-    only :meth:`order_rows` range-partitions the order rows.
+    customer master (customer_name, priority, market_segment). Tier- and
+    customer-level results read the orders once, as totals that are kept in the
+    shared checkpoint folder; only :meth:`order_rows` range-partitions the order rows.
     """
 
     def __init__(
@@ -113,23 +121,37 @@ class Allocation:
         self.product = product
         self.chunks = chunks
 
+    def changed(self, supply: DataFrame | None = None, master: DataFrame | None = None) -> Allocation:
+        """The allocation of the same orders, whose totals are shared, with another supply or master."""
+        other = Allocation(
+            self.orders,
+            self.supply if supply is None else supply,
+            self.master if master is None else master,
+            self.components,
+            self.product,
+            self.chunks,
+        )
+        other.totals = self.totals
+        return other
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """:func:`order_totals`, computed once for everything derived from it."""
+        return checkpointed(order_totals(self.orders))
+
     @cached_property
     def balance(self) -> DataFrame:
-        """The week-level balance the cap is computed from."""
+        """The week-level balance, for jobs that need nothing else of the orders."""
         return weekly_balance(self.supply, self.orders, self.components, self.product)
 
     @cached_property
     def cap(self) -> Column:
-        return allocation_cap(self.balance)
+        return allocation_cap(weekly_balance(self.supply, self.totals, self.components, self.product))
 
     @cached_property
     def customers(self) -> DataFrame:
-        """customer_name, rows, units, priority, market_segment: one row per ordering customer.
-
-        A two-column partial aggregation, so a hot customer is combined on the
-        map side before the shuffle.
-        """
-        return customer_totals(self.orders, self.master)
+        """customer_name, rows, units, priority, market_segment: one row per ordering customer."""
+        return customer_totals(self.totals, self.master)
 
     @cached_property
     def tiers(self) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from allotment.functions.quantities import fill_rate, pro_rata_pool
 from allotment.operators.allocation import fifo_order
 from allotment.operators.queue import chunk_offsets, number_queue, split_queues
+from allotment.session import checkpointed
 
 _ORDER_KEY = ["order_id", "customer_name", "week", "delivery_date", "quantity"]
 
@@ -59,8 +60,9 @@ class Replay:
     def runs(self) -> DataFrame:
         """k, week and cap of every run."""
         by_week = Window.orderBy("week")
-        first_demand = self.balance.agg(F.min_by("demand", "week")).scalar()
-        numbered = self.balance.select(
+        balance = checkpointed(self.balance)
+        first_demand = balance.agg(F.min_by("demand", "week")).scalar()
+        numbered = balance.select(
             "week",
             F.row_number().over(by_week).alias("k"),
             F.sum("supply_1").over(by_week.rowsBetween(Window.unboundedPreceding, 0)).alias("s1"),
@@ -73,12 +75,17 @@ class Replay:
 
     @cached_property
     def n_runs(self) -> Column:
-        return self.balance.agg(F.count(F.lit(1))).scalar().cast("int")
+        return self.runs.agg(F.count(F.lit(1))).scalar().cast("int")
+
+    @cached_property
+    def queue(self) -> DataFrame:
+        """The order rows cut into chunks of their customers' queues; all order-level work reads them here."""
+        return self._split(self.enriched, fifo_order())
 
     @cached_property
     def customer_runs(self) -> DataFrame:
-        """Per (priority, customer_name, k): units, rows and zero-unit rows known by run k."""
-        weekly = self.enriched.groupBy("priority", "customer_name", "week").agg(
+        """Per (priority, customer_name, k): units, rows and zero-unit rows known by run k, computed once."""
+        weekly = self.queue.groupBy("priority", "customer_name", "week").agg(
             F.sum("quantity").alias("units"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("quantity") == 0, F.lit(1))).alias("zero_rows"),
@@ -90,7 +97,7 @@ class Replay:
         )
         filled = grid.join(indexed.drop("week"), ["priority", "customer_name", "k"], "left")
         part = ["priority", "customer_name"]
-        return filled.select(
+        known = filled.select(
             "priority",
             "customer_name",
             "k",
@@ -98,6 +105,7 @@ class Replay:
             _running(F.coalesce("rows", F.lit(0)), part, "k").cast("bigint").alias("rows"),
             _running(F.coalesce("zero_rows", F.lit(0)), part, "k").cast("bigint").alias("zero_rows"),
         )
+        return checkpointed(known)
 
     @cached_property
     def tier_runs(self) -> DataFrame:
@@ -127,9 +135,8 @@ class Replay:
     @cached_property
     def inclusive_prefix(self) -> DataFrame:
         """Every order row with ``incl`` = its units plus the units ahead of it in its customer's queue."""
-        ranged = self._split(self.enriched, fifo_order())
-        offsets = chunk_offsets(ranged, ["customer_name"], "quantity")
-        rows = number_queue(ranged, offsets, ["customer_name"], fifo_order(), "quantity")
+        offsets = chunk_offsets(self.queue, ["customer_name"], "quantity")
+        rows = number_queue(self.queue, offsets, ["customer_name"], fifo_order(), "quantity")
         return rows.withColumn("incl", (F.col("units_before") + F.col("quantity")).cast("bigint"))
 
     def full_positive_orders(self) -> DataFrame:

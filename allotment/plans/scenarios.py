@@ -9,6 +9,7 @@ from allotment.functions.quantities import UNKNOWN_SEGMENT
 from allotment.operators.allocation import Allocation
 from allotment.operators.weekly import COMPONENTS
 from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun, erp_inputs_sql
+from allotment.session import checkpointed
 
 
 def scaled_supply(supply: DataFrame, factors: dict[str, float]) -> DataFrame:
@@ -33,7 +34,7 @@ def what_if_supply(
     """Tier allocation with each component's supply scaled, beside the base run."""
     run = ErpRun(spark, data_dir)
     first, second = COMPONENTS
-    stand_in = run.allocation(supply=scaled_supply(run.supply, {first: factor_1, second: factor_2}))
+    stand_in = run.base.changed(supply=scaled_supply(run.supply, {first: factor_1, second: factor_2}))
     demand = run.base.tiers.select("priority", "demand")
     joined = demand.join(_tier_allocated(run.base, "base_allocated"), "priority", "left").join(
         _tier_allocated(stand_in, "what_if_allocated"), "priority", "left"
@@ -81,7 +82,7 @@ def tier_move_scenario(
     """
     run = ErpRun(spark, data_dir)
     who = customer if customer is not None else most_short_customer(run)
-    scenario = run.allocation(master=moved_master(run.master, who, new_priority))
+    scenario = run.base.changed(master=moved_master(run.master, who, new_priority))
     base = run.base.allocated_by_customer().withColumnRenamed("allocated", "base_allocated")
     after = scenario.allocated_by_customer().select("customer_name", F.col("allocated").alias("scenario_allocated"))
     both = base.join(after, "customer_name", "left")
@@ -98,7 +99,7 @@ def tier_move_scenario(
 def shortfall_to_fill_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra units of each component needed to fill every order of a tier and all better tiers."""
     run = ErpRun(spark, data_dir)
-    totals = run.base.balance.agg(
+    totals = checkpointed(run.base.balance).agg(
         F.coalesce(F.sum("supply_1"), F.lit(0)).alias("t1"),
         F.coalesce(F.sum("supply_2"), F.lit(0)).alias("t2"),
         F.coalesce(2 * F.sum("demand") - F.min_by("demand", "week"), F.lit(0)).alias("lookahead"),

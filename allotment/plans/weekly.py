@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from allotment.operators.commit import OVERLAP, SHIFTED, commit_curves, commit_summary, component_summary
 from allotment.operators.weekly import weekly_totals
 from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun
+from allotment.session import checkpointed
 
 # Labels of the bottleneck in the component-gap view.
 FIRST_LEADS = "Subcomponent_1"
@@ -109,7 +110,7 @@ def horizon_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     summed order allocations, so no order-level work is needed.
     """
     run = ErpRun(spark, data_dir)
-    balance = run.base.balance
+    balance = checkpointed(run.base.balance)
     curves = commit_curves(balance)
     last_week = balance.agg(F.max("week")).scalar()
     caps = curves.where(F.col("week") == last_week).groupBy().agg(
