@@ -133,18 +133,22 @@ def matching_stretches(documents: DataFrame, table: np.ndarray) -> DataFrame:
     return rows.mapInArrow(search, "doc_id long, start long, words array<long>")
 
 
-def best_overlap(left: np.ndarray, right: np.ndarray, shift: int, identity: float) -> tuple[int, int, int]:
-    """Start in ``left``, length and equal words of the best overlap when ``right`` begins at ``left[shift]``.
+def longest_overlap(left: np.ndarray, right: np.ndarray, shift: int, identity: float) -> tuple[int, int, int]:
+    """Start in ``left``, length and equal words of the longest overlap when ``right`` begins at ``left[shift]``.
 
-    Mismatches cost so much that an overlap with less than the given share of equal words never pays.
+    At least the given share of its words are equal. No other such overlap has more equal words. Unequal words at
+    its ends are left out.
     """
     low, high = max(0, shift), min(len(left), shift + len(right))
     equal = left[low:high] == right[low - shift : high - shift]
-    gains = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - identity, -identity))])
-    floor = np.minimum.accumulate(gains)
-    stop = int((gains - floor).argmax())
-    start = int(gains[: stop + 1].argmin())
-    return low + start, stop - start, int(equal[start:stop].sum())
+    surplus = np.concatenate([[0], np.cumsum(equal)]) - identity * np.arange(len(equal) + 1)
+    ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    stops = np.searchsorted(-ahead, 1e-9 - surplus, side="right") - 1
+    start = int((stops - np.arange(len(stops))).argmax())
+    places = start + np.flatnonzero(equal[start : stops[start]])
+    if not len(places):
+        return low, 0, 0
+    return low + int(places[0]), int(places[-1] - places[0]) + 1, len(places)
 
 
 def benchmark_overlaps(
@@ -172,7 +176,7 @@ def benchmark_overlaps(
             columns = [batch.column(n) for n in ("words", "item_words", "shift")]
             overlaps = np.array(
                 [
-                    best_overlap(a.values.to_numpy(), b.values.to_numpy(), shift.as_py(), identity)
+                    longest_overlap(a.values.to_numpy(), b.values.to_numpy(), shift.as_py(), identity)
                     for a, b, shift in zip(*columns, strict=True)
                 ],
                 np.int64,

@@ -172,6 +172,20 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, odd):
     assert decontamination.benchmark_overlaps(odd, benchmark.where("false")).count() == 0
 
 
+def copied_with_replacements(spark, n, replaced):
+    """What is found of an item of n words in a document that copies it with some words replaced."""
+    words = [f"w{k}" for k in range(n)]
+    copy = ["other" if k in replaced else w for k, w in enumerate(words)]
+    text = " ".join([*(f"a{k}" for k in range(20)), *copy, *(f"b{k}" for k in range(20))])
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, [(5, text, None)]), benchmark).collect()
+    return [(r.start, r.length, r.equal_words) for r in found]
+
+
+def test_neighbouring_replaced_words_do_not_split_a_passage(spark):
+    assert copied_with_replacements(spark, 21, {9, 10, 11}) == [(20, 21, 18)]
+
+
 def test_language_of_unseen_documents(spark, odd):
     rng = random.Random(4)
     rows = [(k, sentence(rng, WORDS[lang]), lang) for k in range(200) for lang in [("aa", "bb")[k % 2]]]
