@@ -3,15 +3,15 @@
 A seed hashes a few words of a short window and ignores the others, as fixed by a
 mask; with several masks, a copied passage still shares seeds after some of its
 words were replaced. Documents are read once. Their seeds are looked up in a bit
-table of the benchmark's seeds, whose size is fixed, and the stretches of words
-around hits are kept. Equal stretches are treated once: their seeds are joined
-with the benchmark's, and each join hit is verified by aligning the stretch with
-the benchmark text word by word.
+table of the benchmark's seeds, whose size is fixed. Around each hit, as many words
+are kept as a benchmark text can reach; stretches that meet become one. Equal
+stretches are treated once: their seeds are joined with the benchmark's, and each
+join hit is verified by aligning the stretch with the benchmark text word by word.
 
 Words are compared in lower case without punctuation at their ends. A benchmark
-text with fewer words than the shortest mask cannot be found. Null and empty
-texts match nothing. Rows repeating an id count as one document, and rows without
-an id are not reported.
+text with fewer words than the shortest mask cannot be found, nor can a copy whose
+replaced words leave no seed whole. Null and empty texts match nothing. Rows
+repeating an id count as one document, and rows without an id are not reported.
 """
 
 from __future__ import annotations
@@ -65,16 +65,23 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
     return rows.mapInArrow(split, "item_id long, item_words array<long>")
 
 
-def seed_rows(lists: DataFrame, key: str, words: str) -> DataFrame:
-    """``key``, ``seed`` and its position ``at`` for every seed of lists of hashed words."""
+def in_table(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Positions of the seeds whose bit is set."""
+    slot = hashes >> np.uint64(64 - TABLE_BITS)
+    return np.flatnonzero(table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+
+
+def seed_rows(lists: DataFrame, key: str, words: str, table: np.ndarray | None = None) -> DataFrame:
+    """``key``, ``seed`` and its position ``at`` for every seed of lists of hashed words, or those in the table."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, part in zip(batch.column(key).to_pylist(), batch.column(words), strict=True):
                 values = part.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 found = [seeds(values, mask) for mask in MASKS]
-                at = np.concatenate([np.arange(len(x)) for x in found])
-                hashes = np.concatenate(found).view(np.int64)
+                places = [np.arange(len(x)) if table is None else in_table(x, table) for x in found]
+                at = np.concatenate(places)
+                hashes = np.concatenate([x[k] for x, k in zip(found, places, strict=True)]).view(np.int64)
                 columns = [pa.array(np.full(len(at), owner)), pa.array(hashes), pa.array(at)]
                 yield pa.RecordBatch.from_arrays(columns, [key, "seed", "at"])
 
@@ -92,32 +99,32 @@ def seed_table(benchmark_seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def matching_stretches(documents: DataFrame, table: np.ndarray) -> DataFrame:
-    """``doc_id``, first word ``start`` and hashed ``words`` of every stretch covered by possible benchmark seeds."""
-    longest = max(map(len, MASKS))
+def matching_stretches(documents: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """``doc_id``, first word ``start`` and hashed ``words`` of every stretch around possible benchmark seeds.
+
+    A stretch holds all words of its document that a text of ``longest`` words can cover together with a seed.
+    """
+    before = longest - min(map(len, MASKS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
             for first, last in blocks(texts):
                 offsets, words = _word_hashes(texts.slice(first, last - first))
-                begins, ends = [], []
+                hits = []
                 for mask in MASKS:
-                    slot = seeds(words, mask) >> np.uint64(64 - TABLE_BITS)
-                    hit = np.flatnonzero(table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-                    begins.append(hit)
-                    ends.append(hit + len(mask))
-                begin, end = np.concatenate(begins), np.concatenate(ends)
-                document = np.searchsorted(offsets, begin, side="right") - 1
-                inside = end <= offsets[document + 1]
-                order = np.argsort(begin[inside], kind="stable")
-                begin, end, document = (x[inside][order] for x in (begin, end, document))
-                if not len(begin):
+                    hit = in_table(seeds(words, mask), table)
+                    inside = hit + len(mask) <= offsets[np.searchsorted(offsets, hit, side="right")]
+                    hits.append(hit[inside])
+                hit = np.unique(np.concatenate(hits))
+                if not len(hit):
                     continue
-                reach = np.maximum.accumulate(end)
-                apart = (begin[1:] > reach[:-1] + longest) | (document[1:] != document[:-1])
+                document = np.searchsorted(offsets, hit, side="right") - 1
+                begin = np.maximum(hit - before, offsets[document])
+                end = np.minimum(hit + longest, offsets[document + 1])
+                apart = (begin[1:] > end[:-1]) | (document[1:] != document[:-1])
                 head = np.concatenate([[0], np.flatnonzero(apart) + 1])
-                start, stop = begin[head], reach[np.concatenate([head[1:] - 1, [len(begin) - 1]])]
+                start, stop = begin[head], end[np.concatenate([head[1:] - 1, [len(hit) - 1]])]
                 sizes = stop - start
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 taken = np.repeat(start - bounds[:-1], sizes) + np.arange(bounds[-1])
@@ -161,11 +168,13 @@ def benchmark_overlaps(
     """
     items = checkpointed(benchmark_words(benchmark))
     item_seeds = seed_rows(items, "item_id", "item_words")
-    found = matching_stretches(documents, seed_table(item_seeds))
+    table = seed_table(item_seeds)
+    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    found = matching_stretches(documents, table, longest)
     found = checkpointed(found.withColumn("content", F.xxhash64("words")))
     contents = found.select("content", "words").dropDuplicates(["content"])
     hits = (
-        seed_rows(contents, "content", "words")
+        seed_rows(contents, "content", "words", table)
         .join(item_seeds.withColumnRenamed("at", "item_at"), "seed")
         .select("content", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()

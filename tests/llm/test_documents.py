@@ -186,6 +186,12 @@ def test_neighbouring_replaced_words_do_not_split_a_passage(spark):
     assert copied_with_replacements(spark, 21, {9, 10, 11}) == [(20, 21, 18)]
 
 
+def test_equal_words_outside_the_seeds_count(spark):
+    assert copied_with_replacements(spark, 15, {0, 10}) == [(21, 14, 13)]
+    assert copied_with_replacements(spark, 15, {7, 8}) == [(20, 15, 13)]
+    assert copied_with_replacements(spark, 40, {*range(9, 19)}) == [(20, 40, 30)]
+
+
 def test_language_of_unseen_documents(spark, odd):
     rng = random.Random(4)
     rows = [(k, sentence(rng, WORDS[lang]), lang) for k in range(200) for lang in [("aa", "bb")[k % 2]]]
