@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +165,7 @@ def benchmark_overlaps(
     """The longest overlap of each document with each benchmark text that it copies from.
 
     Returns ``doc_id``, ``item_id``, the first shared word ``start`` (from 0), ``length`` in words and the number
-    of ``equal_words``, which is at least ``min_words``.
+of ``equal_words``, which is at least ``min_words``, or all words of a shorter benchmark text.
     """
     items = checkpointed(benchmark_words(benchmark))
     item_seeds = seed_rows(items, "item_id", "item_words")
@@ -192,13 +193,13 @@ def benchmark_overlaps(
             ).reshape(-1, 3)
             names = ["content", "item_id", "within", "length", "equal_words"]
             kept = [batch.column("content"), batch.column("item_id"), *map(pa.array, overlaps.T)]
-            yield pa.RecordBatch.from_arrays(kept, names)
+            needed = np.minimum(pc.list_value_length(batch.column("item_words")).to_numpy(), min_words)
+            yield pa.RecordBatch.from_arrays(kept, names).filter(pa.array(overlaps[:, 2] >= needed))
 
     verified = (
         hits.join(contents, "content")
         .join(items, "item_id")
         .mapInArrow(verify, "content long, item_id long, within long, length long, equal_words long")
-        .where(F.col("equal_words") >= min_words)
     )
     place = F.struct("equal_words", -F.col("length"), -(F.col("start") + F.col("within")))
     best = found.select("doc_id", "start", "content").join(verified, "content").groupBy("doc_id", "item_id")

@@ -192,6 +192,12 @@ def test_equal_words_outside_the_seeds_count(spark):
     assert copied_with_replacements(spark, 40, {*range(9, 19)}) == [(20, 40, 30)]
 
 
+def test_short_benchmark_texts_are_found_when_copied_whole(spark):
+    assert copied_with_replacements(spark, 8, {}) == [(20, 8, 8)]
+    assert copied_with_replacements(spark, 9, {}) == [(20, 9, 9)]
+    assert copied_with_replacements(spark, 9, {8}) == []
+
+
 def test_language_of_unseen_documents(spark, odd):
     rng = random.Random(4)
     rows = [(k, sentence(rng, WORDS[lang]), lang) for k in range(200) for lang in [("aa", "bb")[k % 2]]]
