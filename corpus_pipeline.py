@@ -4,11 +4,14 @@ Toxic documents, documents whose language cannot be told, near copies and
 documents with benchmark passages go; what is left is packed. Each stage is
 written as Parquet and read again by the next, so a lost executor costs no more
 than the stage it worked on.
+
+Every row is judged on its own, whether its id is missing or repeated: the first
+stage numbers the rows that it writes, and later stages go by that number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.llm.decontamination import benchmark_overlaps
@@ -16,34 +19,55 @@ from allotment.llm.language import UNDETERMINED, language_model, predict_languag
 from allotment.llm.packing import pack_documents
 from allotment.llm.simhash import near_duplicate_groups
 from allotment.llm.toxicity import score_toxicity, toxicity_model
-from allotment.session import job_folder
+from allotment.session import checkpointed, job_folder
 from allotment.sources.tables import read_table
 
 
+ROW = "corpus_row"
+
+
+def row_key(docs: DataFrame) -> Column:
+    """The row's number, or a hash of its id and text where rows have none yet."""
+    return F.col(ROW) if ROW in docs.columns else F.xxhash64("doc_id", "text")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's key as ``doc_id``."""
+    return docs.withColumn("doc_id", row_key(docs))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among the rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose key is not a rejected ``doc_id``."""
+    keys = rejected.select(F.col("doc_id").alias("rejected_row")).distinct()
+    return docs.join(keys, row_key(docs) == F.col("rejected_row"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject, with their rows numbered."""
     model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return without(docs, score_toxicity(docs, model).where("score >= 0.5"))
+    kept = without(docs, score_toxicity(by_row(docs), model).where("score >= 0.5"))
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told."""
-    return without(docs, predict_language(docs, language_model(docs)).where(F.col("lang_pred") == UNDETERMINED))
+    found = predict_language(by_row(docs), language_model(docs))
+    return without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
-    return without(docs, near_duplicate_groups(docs).where("component_id < doc_id"))
+    ids = docs.select(row_key(docs).alias("row"), F.col("doc_id").alias("id")).dropDuplicates(["row"])
+    groups = near_duplicate_groups(by_row(docs)).withColumnRenamed("doc_id", "row")
+    members = checkpointed(groups.join(ids, "row").select("component_id", "row", "id"))
+    least = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least")
+    copied = members.groupBy("component_id").agg(least, F.count("*").alias("n")).where("n > 1")
+    return without(docs, members.join(copied, "component_id").where("row != least.row").selectExpr("row AS doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    return without(docs, benchmark_overlaps(by_row(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

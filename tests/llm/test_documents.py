@@ -251,3 +251,22 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
         assert kept.columns == clean.columns and 0.7 * clean.count() <= kept.count() <= clean.count()
     lost = documents(spark, [(None, "tola mira", None)])
     assert corpus_pipeline.without(lost, docs).count() == 1
+
+
+def test_pipeline_judges_rows_with_missing_or_repeated_ids(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    leaked = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
+    rng = random.Random(9)
+    clean, copied, other = (sentence(rng, WORDS["aa"] + WORDS["bb"], 60) for _ in range(3))
+    rows = [(1, INSULTS[0]), (1, clean), (None, INSULTS[0]), (2, leaked), (2, other), (None, leaked)]
+    rows += [(4, copied), (3, copied), (3, copied), (None, copied)]
+
+    def score(docs, model):
+        return docs.select("doc_id", F.col("text").contains(INSULTS[0]).cast("double").alias("score"))
+
+    monkeypatch.setattr(corpus_pipeline, "toxicity_model", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", score)
+    docs = documents(spark, [(*r, "aa") for r in rows])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, folder).localCheckpoint()
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, clean), (2, other), (3, copied)])
