@@ -11,7 +11,8 @@ queries is cut into parts, so no task holds more than two bounded blocks.
 
 Vectors that are null, zero, of another length than most, or hold a null or
 non-finite number take no part, nor do rows without an id. An id never matches itself.
-Equal distances are ranked by id; rows repeating an id and vector count once.
+Equal distances are ranked by id; rows repeating an id and vector count once. Where
+vectors share an id, the nearest pair of vectors gives the distance of two ids.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
     )
     sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (sizes["n"] if sizes else 0)).dropDuplicates(["vec_id"])
+    return rows.where(F.size("embedding") == (sizes["n"] if sizes else 0)).distinct()
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -111,7 +112,7 @@ def nearest_neighbours(
     total = usable.count()
     if not total:
         return usable.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "CAST(0 AS double) AS score")
-    fitted = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
+    fitted = usable.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(sample).select("embedding").toArrow()
     parts = int(np.clip(np.sqrt(total / 400), 2, 1000))
     wanted = max(wanted, int(np.ceil(share * total)))
     first, second = (k_means(x, parts) for x in halves(matrix(fitted["embedding"].combine_chunks())))
@@ -131,19 +132,23 @@ def nearest_neighbours(
 
     def rank(asking: pa.Table, found: pa.Table) -> pa.Table:
         ids, rows = found["vec_id"].to_numpy(), matrix(found["embedding"].combine_chunks())
+        shared = len(np.unique(ids)) < len(ids)
         answers = []
         for query_id, query in zip(
             asking["query_id"].to_numpy(), matrix(asking["query"].combine_chunks()), strict=True
         ) if len(found) and len(asking) else ():
             distance = np.sqrt(((rows - query) ** 2).sum(1))
-            order = np.lexsort((ids, distance))[: k + 1]
+            order = np.lexsort((ids, distance))
+            if shared:
+                order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+            order = order[: k + 1]
             order = order[ids[order] != query_id][:k]
             answers.append((np.full(len(order), query_id), ids[order], distance[order]))
         merged = [np.concatenate(x) for x in zip(*answers, strict=True)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(["query_id", "vec_id", "score"], merged, strict=True)))
 
     queries = usable.where(is_query)
-    visits = checkpointed(queries.mapInArrow(visit, "query_id long, cell long"))
+    visits = checkpointed(queries.mapInArrow(visit, "query_id long, cell long").distinct())
     sizes = index.groupBy("cell").agg(F.ceil(F.count("*") / PART).alias("vector_parts"))
     sizes = checkpointed(visits.groupBy("cell").agg(F.ceil(F.count("*") / PART).alias("query_parts")).join(sizes, "cell"))
     spread = F.explode(F.sequence(F.lit(0).cast("long"), F.col("vector_parts") - 1))
@@ -162,6 +167,7 @@ def nearest_neighbours(
         .applyInArrow(rank, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    ranked = ranked.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     best = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
 

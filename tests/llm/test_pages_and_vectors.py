@@ -44,3 +44,10 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
         mine = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         assert mine == [(n + 1, k, distance[k]) for n, k in enumerate(order)]
     assert vector_search.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_all_vectors_of_an_id_are_searched(spark):
+    rows = [(0, [0.0, 1.0]), (0, [9.0, 1.0]), (1, [0.0, 2.0]), (1, [9.0, 4.0]), (2, [5.0, 1.0]), (2, [9.0, 1.5]), (2, [9.0, 1.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") == 0, k=2).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(1, 2, 0.5), (2, 1, 1.0)]
