@@ -12,19 +12,26 @@ import numpy as np
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``text`` in the order of their first ``depth`` words."""
+    """Starts of all suffixes of ``text`` in the order of their first ``depth`` words.
+
+    Ranks by a number of words, taken at two or more places, give ranks by more words.
+    """
     rank, width = text.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while width < depth:
-        shift = min(width, depth - width)
-        key = rank * (int(rank.max()) + 2)
-        key[: len(key) - shift] += rank[shift:] + 1
+    while True:
+        base = int(rank.max()) + 2
+        key, reached = rank + 1, width
+        while reached < depth and base * (int(key.max()) + 1) < 1 << 63:
+            shift = min(reached, depth - width)
+            key = key * base
+            key[: len(key) - shift] += rank[shift:] + 1
+            reached = shift + width
         order = np.argsort(key)
+        if reached == depth:
+            return order
         key = key[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.diff(key, prepend=key[:1]) != 0)
-        width += shift
-    return order
+        width = reached
 
 
 class WaveletMatrix:

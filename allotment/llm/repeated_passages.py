@@ -18,6 +18,7 @@ empty texts have none. Repeated rows repeat each other's windows. All texts are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from allotment.llm.decontamination import in_table, seed_table
 from allotment.llm.fm_index import FmIndex
-from allotment.llm.text import SEED, blocks, hash_words, mix, text_column
+from allotment.llm.text import SEED, blocks, mix, text_column
 from allotment.session import checkpointed
 from allotment.sources.tables import read_table
 
@@ -38,6 +39,8 @@ ANCHOR = 8
 PLACE_BITS = np.uint64(24)
 SHARD_WORDS = 1_000_000
 LARGEST_GROUP = 10_000
+BLOCK_BYTES = 1_000_000
+FILLED = bytes(b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256))
 
 
 class Stretches(NamedTuple):
@@ -50,15 +53,32 @@ class Stretches(NamedTuple):
     content: np.ndarray
 
 
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the seed and of its inverse, ``2 ** bits`` of each."""
+    inverse = np.uint64(pow(int(SEED), -1, 1 << 64))
+    return tuple(np.multiply.accumulate(np.full(1 << bits, x)) for x in (SEED, inverse))
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of each text's words and the words' hashes."""
-    lists = pc.ascii_split_whitespace(texts)
-    encoded = lists.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
-    kept = pc.greater(pc.binary_length(encoded.dictionary), 0).to_numpy(zero_copy_only=False)[codes]
-    starts = lists.offsets.to_numpy().astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum(kept)])[starts - starts[0]]
-    return bounds, hash_words(encoded.dictionary)[codes[kept]] if len(codes) else np.zeros(0, np.uint64)
+    """Bounds of each text's words and the words' hashes, from one running sum over the bytes of all texts."""
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if edges[-1] > edges[0] else np.zeros(0, np.uint8)
+    edges = edges - edges[0]
+    filled = np.frombuffer(raw.tobytes().translate(FILLED) + b"\0", bool)
+    begins = filled.copy()
+    begins[1:] &= ~filled[:-1]
+    begins[edges[:-1]] = filled[edges[:-1]]
+    starts = np.flatnonzero(begins)
+    closes = filled.copy()
+    closes[:-1] &= ~filled[1:] | begins[1:]
+    stops = np.flatnonzero(closes) + 1
+    powers, inverses = _powers(max(20, len(raw).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(raw * powers[: len(raw)], out=sums[1:])
+    sizes = (stops - starts).astype(np.uint64)
+    return np.searchsorted(starts, edges), mix((sums[stops] - sums[starts]) * inverses[starts] + sizes * SEED)
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -99,95 +119,106 @@ def stretches(bounds: np.ndarray, words: np.ndarray) -> Stretches:
 
 
 def repeated_anchors(documents: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that marks the anchors of more than one stretch."""
+    """A bit table of fixed size that marks the anchors of more than one stretch, and few others."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_column(batch, "text")
-            for first, last in blocks(texts):
-                anchor = stretches(*hashed_words(texts.slice(first, last - first))).anchor
-                found, counts = np.unique(anchor, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["seed", "n"])
+        for _, _, found in _read_stretches(batches):
+            short, counts = np.unique((found.anchor >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int32)), pa.array(counts)], ["short", "n"])
+
+    counted = documents.select("text").mapInArrow(read, "short int, n long").groupBy("short").agg(F.sum("n").alias("n"))
+    return seed_table(counted.where("n > 1").select(F.shiftleft(F.col("short").cast("long"), 32).alias("seed")))
+
+
+def _read_stretches(
+    batches: Iterator[pa.RecordBatch], table: np.ndarray | None = None
+) -> Iterator[tuple[pa.RecordBatch, tuple[int, np.ndarray, np.ndarray], Stretches]]:
+    """Each block's batch; its first row, bounds and words; and its stretches, or those with an anchor in the table."""
+    for batch in batches:
+        texts = text_column(batch, "text")
+        for first, last in blocks(texts, BLOCK_BYTES):
+            bounds, words = hashed_words(texts.slice(first, last - first))
+            found = stretches(bounds, words)
+            if table is not None:
+                found = Stretches(*(x[in_table(found.anchor, table)] for x in found))
+            if len(found.start):
+                yield batch, (first, bounds, words), found
 
-    counted = documents.select("text").mapInArrow(read, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return seed_table(counted.where("n > 1"))
 
+def stretch_words(documents: DataFrame, table: np.ndarray) -> DataFrame:
+    """``anchor``, ``content``, ``copies`` and ``words`` (as 32-bit hashes) of each different stretch in the table."""
 
-def candidate_stretches(documents: DataFrame, table: np.ndarray) -> DataFrame:
-    """Stretches whose anchor may occur again.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (_, _, words), found in _read_stretches(batches, table):
+            content, one, copies = np.unique(found.content, return_index=True, return_counts=True)
+            sizes = found.count[one] + WINDOW - 1
+            reached = np.concatenate([[0], np.cumsum(sizes)])
+            taken = np.repeat(found.start[one] - reached[:-1], sizes) + np.arange(reached[-1])
+            held = pa.array((words[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(reached.astype(np.int32)), held)
+            columns = [pa.array(found.anchor[one].view(np.int64)), pa.array(content.view(np.int64)), pa.array(copies), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "copies", "words"])
 
-    Rows with a ``text_key`` list the ``places`` of a text's stretches. The others hold the ``words`` of each
-    different stretch, as 32-bit hashes, and its number of ``copies``.
-    """
-    place = pa.struct([("start", pa.int32()), ("anchor", pa.int64()), ("content", pa.int64())])
-    types = pa.schema(
-        [("text_key", pa.string()), ("places", pa.list_(place)), ("anchor", pa.int64()), ("content", pa.int64())]
-        + [("copies", pa.int64()), ("words", pa.list_(pa.int32()))]
-    )
+    rows = documents.select("text").mapInArrow(read, "anchor long, content long, copies long, words array<int>")
+    return rows.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.any_value("words").alias("words"))
+
+
+def stretch_places(documents: DataFrame, table: np.ndarray) -> DataFrame:
+    """``text_key``, ``start``, ``anchor`` and ``content`` of each text's stretches in the table."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_column(batch, "text")
-            for first, last in blocks(texts):
-                bounds, words = hashed_words(texts.slice(first, last - first))
-                found = stretches(bounds, words)
-                found = Stretches(*(x[in_table(found.anchor, table)] for x in found))
-                if not len(found.start):
-                    continue
-                anchor, content = found.anchor.view(np.int64), found.content.view(np.int64)
-                head = np.flatnonzero(np.diff(found.owner, prepend=-1))
-                fields = [(found.start - bounds[found.owner]).astype(np.int32), anchor, content]
-                cuts = pa.array(np.append(head, len(anchor)).astype(np.int32))
-                places = pa.StructArray.from_arrays([pa.array(x) for x in fields], fields=list(place))
-                keys = batch.column("text_key").take(pa.array(first + found.owner[head]))
-                rows = {"text_key": keys, "places": pa.ListArray.from_arrays(cuts, places)}
-                yield _filled(rows, types)
-                _, one, copies = np.unique(found.content, return_index=True, return_counts=True)
-                sizes = found.count[one] + WINDOW - 1
-                reached = np.concatenate([[0], np.cumsum(sizes)])
-                taken = np.repeat(found.start[one] - reached[:-1], sizes) + np.arange(reached[-1])
-                held = pa.array((words[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(reached.astype(np.int32)), held)
-                rows = {"anchor": anchor[one], "content": content[one], "copies": copies, "words": lists}
-                yield _filled(rows, types)
-
-    schema = (
-        "text_key string, places array<struct<start:int,anchor:long,content:long>>, "
-        "anchor long, content long, copies long, words array<int>"
-    )
-    return documents.select(F.md5("text").alias("text_key"), "text").mapInArrow(read, schema)
+        for batch, (first, bounds, _), found in _read_stretches(batches, table):
+            columns = [
+                batch.column("text_key").take(pa.array(first + found.owner)),
+                pa.array((found.start - bounds[found.owner]).astype(np.int32)),
+                pa.array(found.anchor.view(np.int64)),
+                pa.array(found.content.view(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "start", "anchor", "content"])
+
+    rows = documents.select(text_key().alias("text_key"), "text")
+    return rows.mapInArrow(read, "text_key binary, start int, anchor long, content long").distinct()
 
 
-def _filled(columns: dict, types: pa.Schema) -> pa.RecordBatch:
-    """A batch with nulls in the columns that are not given."""
-    size = len(next(iter(columns.values())))
-    arrays = [
-        pa.nulls(size, t.type) if t.name not in columns else v if isinstance(v := columns[t.name], pa.Array) else pa.array(v)
-        for t in types
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=types)
+def text_key() -> F.Column:
+    """The MD5 checksum of the text: rows with equal texts lose the same words."""
+    return F.unhex(F.md5("text"))
 
 
 def shard_repeats(words: np.ndarray, sizes: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For stretches of the given sizes, which lie one after another: number and first word of each repeated window."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    ends = np.cumsum(sizes)
+    """The repeated parts of stretches, which lie one after another: the first word and the number of windows of each.
+
+    ``sizes`` are the stretches' words. Windows ``low`` to ``high`` of a stretch are open at first. One search decides
+    many: read backwards from a range's end, all windows before the first new run of words repeat, and no window that
+    holds the new run does.
+    """
     text = np.zeros(len(words) + len(sizes), np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     text[np.arange(len(words)) + owner] = np.unique(words, return_inverse=True)[1] + 1
-    ends += np.arange(len(sizes))
     index = FmIndex(text, np.repeat(copies, sizes + 1), WINDOW)
-    # Whole stretches first: most of those that repeat at all repeat from end to end.
-    tail = index.longest_repeats(text, ends, sizes)
-    windows = sizes - WINDOW + 1
-    settled = np.maximum(tail - WINDOW + 1, 0)
-    open_ = windows - settled
-    stretch = np.repeat(np.arange(len(sizes)), open_)
-    first = np.arange(len(stretch)) - np.repeat(np.cumsum(open_) - open_, open_)
-    stops = (ends - sizes)[stretch] + first + WINDOW
-    repeated = index.longest_repeats(text, stops, np.full(len(stops), WINDOW)) == WINDOW
-    late = np.repeat(np.arange(len(sizes)), settled)
-    last = windows[late] - 1 - (np.arange(len(late)) - np.repeat(np.cumsum(settled) - settled, settled))
-    return np.concatenate([stretch[repeated], late]), np.concatenate([first[repeated], last])
+    low = np.cumsum(sizes + 1) - sizes - 1
+    high, from_end = low + sizes - WINDOW, np.ones(len(sizes), bool)
+    found = []
+    while len(low):
+        end = np.where(from_end, high, low) + WINDOW
+        new = end - index.longest_repeats(text, end, end - low) - 1
+        # Reading from the end of the range, or from the end of its first window, stopped at the word ``new``.
+        last = end - WINDOW
+        repeated = new < last
+        found.append((np.maximum(new + 1, low)[repeated], (last - np.maximum(new, low - 1))[repeated]))
+        stopped = new >= low
+        ahead, across = from_end & stopped, np.maximum(low, new - WINDOW + 1)
+        rest = ~from_end
+        ranges = [
+            (low[ahead], new[ahead] - WINDOW, np.ones(int(ahead.sum()), bool)),
+            (across[ahead], np.minimum(new, high - 1)[ahead], np.zeros(int(ahead.sum()), bool)),
+            (np.maximum(new, low)[rest] + 1, high[rest], ~stopped[rest]),
+        ]
+        low, high, from_end = (np.concatenate(x) for x in zip(*ranges, strict=True))
+        open_ = low <= high
+        low, high, from_end = low[open_], high[open_], from_end[open_]
+    first, count = (np.concatenate(x) for x in zip(*found, strict=True))
+    return first, count
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,12 +245,10 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         anchor, content, copies = (rows[n].to_numpy() for n in names)
         lists = rows["words"].combine_chunks()
         sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        stretch, first = shard_repeats(lists.flatten().to_numpy(), sizes, copies)
-        order = np.lexsort((first, stretch))
-        stretch, first = stretch[order], first[order]
-        head = np.flatnonzero((np.diff(stretch, prepend=-1) != 0) | (np.diff(first, prepend=-2) != 1))
-        count = np.diff(np.append(head, len(first)))
-        columns = [anchor[stretch[head]], content[stretch[head]], first[head], count]
+        first, count = shard_repeats(lists.flatten().to_numpy(), sizes, copies)
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        stretch = np.searchsorted(begins, first, side="right") - 1
+        columns = [anchor[stretch], content[stretch], first - begins[stretch], count]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "first", "count"])
 
 
@@ -233,9 +262,8 @@ def _repeats(different: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``text_key`` (MD5 of the text) and ``spans`` of each text with repeated windows: ``first`` window and ``count``."""
-    found = checkpointed(candidate_stretches(documents, repeated_anchors(documents)))
-    different = found.where("words IS NOT NULL").groupBy("anchor", "content")
-    different = checkpointed(different.agg(F.sum("copies").alias("copies"), F.any_value("words").alias("words")))
+    table = repeated_anchors(documents)
+    different = checkpointed(stretch_words(documents, table))
     large = different.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor")
     large = checkpointed(large)
 
@@ -251,9 +279,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     split = single.select("anchor", "content", F.col("first").cast("long").alias("first"), "window").join(met, "window")
     spans = _repeats(different.join(large, "anchor", "left_anti")).unionByName(split.drop("window"))
 
-    places = found.where("places IS NOT NULL").select("text_key", "places").distinct()
-    places = places.select("text_key", F.explode("places").alias("p")).select("text_key", "p.*")
-    own = places.join(spans, ["anchor", "content"])
+    own = stretch_places(documents, table).join(spans, ["anchor", "content"])
     span = F.struct((F.col("start") + F.col("first")).alias("first"), "count")
     return own.groupBy("text_key").agg(F.collect_list(span).alias("spans"))
 
@@ -281,7 +307,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals), pa.array(removed)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
 
-    rows = documents.select("doc_id", "text", F.md5("text").alias("text_key"))
+    rows = documents.select("doc_id", "text", text_key().alias("text_key"))
     marked = rows.join(repeated_spans(documents), "text_key", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
 

@@ -25,7 +25,7 @@ def plain_removal(texts):
 
 def corpus():
     rng = random.Random(11)
-    vocabulary = [f"w{k}" for k in range(60)] + ["É", "é", "a\xa0b", "W1", "w1,"]
+    vocabulary = [f"w{k}" for k in range(60)] + ["É", "é", "a\xa0b", "W1", "w1,", "w1\0", "w1\0\0"]
 
     def prose(n):
         return " ".join(rng.choices(vocabulary, k=n))
