@@ -78,7 +78,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(raw * powers[: len(raw)], out=sums[1:])
     sizes = (stops - starts).astype(np.uint64)
-    return np.searchsorted(starts, edges), mix((sums[stops] - sums[starts]) * inverses[starts] + sizes * SEED)
+    return np.searchsorted(starts, edges), mix((sums[stops] - sums[starts]) * inverses[starts] + mix(sizes))
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -260,25 +260,31 @@ def _repeats(different: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``text_key`` (MD5 of the text) and ``spans`` of each text with repeated windows: ``first`` window and ``count``."""
-    table = repeated_anchors(documents)
-    different = checkpointed(stretch_words(documents, table))
-    large = different.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor")
-    large = checkpointed(large)
-
-    # Windows of a large group are dealt by their own words; equal ones meet again.
+def _repeats_by_window(different: DataFrame) -> DataFrame:
+    """The same for stretches of large groups, whose windows are dealt by all their words; equal ones meet again."""
     numbers = F.sequence(F.lit(0), F.size("words") - WINDOW)
     windows = F.transform(numbers, lambda i: F.struct(i.alias("first"), F.slice("words", i + 1, WINDOW).alias("words")))
-    single = different.join(large, "anchor", "left_semi").select("anchor", "content", "copies", F.explode(windows).alias("w"))
+    single = different.select("anchor", "content", "copies", F.explode(windows).alias("w"))
     single = single.select("anchor", "content", "copies", "w.*").withColumn("window", F.xxhash64("words"))
     alone = single.groupBy(F.col("window").alias("anchor"), F.lit(0).cast("long").alias("content")).agg(
         F.sum("copies").alias("copies"), F.any_value("words").alias("words")
     )
     met = _repeats(alone).select(F.col("anchor").alias("window"), "count")
-    split = single.select("anchor", "content", F.col("first").cast("long").alias("first"), "window").join(met, "window")
-    spans = _repeats(different.join(large, "anchor", "left_anti")).unionByName(split.drop("window"))
+    first = F.col("first").cast("long").alias("first")
+    return single.select("anchor", "content", first, "window").join(met, "window").drop("window")
 
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """``text_key`` (MD5 of the text) and ``spans`` of each text with repeated windows: ``first`` window and ``count``."""
+    table = repeated_anchors(documents)
+    different = checkpointed(stretch_words(documents, table))
+    large = different.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor")
+    large = checkpointed(large)
+    if large.isEmpty():
+        spans = _repeats(different)
+    else:
+        split = _repeats_by_window(different.join(large, "anchor", "left_semi"))
+        spans = _repeats(different.join(large, "anchor", "left_anti")).unionByName(split)
     own = stretch_places(documents, table).join(spans, ["anchor", "content"])
     span = F.struct((F.col("start") + F.col("first")).alias("first"), "count")
     return own.groupBy("text_key").agg(F.collect_list(span).alias("spans"))
