@@ -38,7 +38,8 @@ WINDOW = 35
 ANCHOR = 8
 PLACE_BITS = np.uint64(24)
 SHARD_WORDS = 1_000_000
-LARGEST_GROUP = 10_000
+LARGEST_GROUP = 40_000
+BROADCAST_ROWS = 100_000
 BLOCK_BYTES = 1_000_000
 FILLED = bytes(b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256))
 
@@ -280,9 +281,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     different = checkpointed(stretch_words(documents, table))
     large = different.groupBy("anchor").count().where(F.col("count") > LARGEST_GROUP).select("anchor")
     large = checkpointed(large)
-    if large.isEmpty():
+    if not (count := large.count()):
         spans = _repeats(different)
     else:
+        large = F.broadcast(large) if count <= BROADCAST_ROWS else large
         split = _repeats_by_window(different.join(large, "anchor", "left_semi"))
         spans = _repeats(different.join(large, "anchor", "left_anti")).unionByName(split)
     own = stretch_places(documents, table).join(spans, ["anchor", "content"])

@@ -39,7 +39,7 @@ def corpus():
     return [*texts, f"{shared[3]} {shared[3]}", f"{shared[0]}", "tail " + shared[1]]
 
 
-@pytest.mark.parametrize(("largest", "words"), [(10_000, 1_000_000), (3, 2_000)])
+@pytest.mark.parametrize(("largest", "words"), [(40_000, 1_000_000), (3, 2_000)])
 def test_removal_equals_counting_all_windows(spark, monkeypatch, largest, words):
     monkeypatch.setattr(repeated_passages, "LARGEST_GROUP", largest)
     monkeypatch.setattr(repeated_passages, "SHARD_WORDS", words)
