@@ -116,7 +116,8 @@ def stretches(bounds: np.ndarray, words: np.ndarray) -> Stretches:
     place = start + ((least[head] - start.astype(np.uint64)) & mask).astype(np.int64)
     whole = _runs(words, WINDOW)
     content = mix(whole[start] * SEED + whole[start + count - 1]) + count.astype(np.uint64)
-    return Stretches(owner[head], start, count, anchors[place], content)
+    # The least hashes are small numbers; mixed again, they spread over all of a table's slots.
+    return Stretches(owner[head], start, count, mix(anchors[place] + SEED), content)
 
 
 def repeated_anchors(documents: DataFrame) -> np.ndarray:
