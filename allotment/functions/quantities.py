@@ -14,6 +14,23 @@ UNKNOWN_PRIORITY = 99
 UNKNOWN_SEGMENT = "Unknown"
 
 
+# Above this, doubles no longer tell neighbouring whole numbers apart.
+LARGEST_QUANTITY = 2.0**53
+
+# A plain decimal number; casts would also read words like NaN and suffixes like 5f.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def parsed_quantity(text: Column) -> Column:
+    """The number a text states, null when it is none."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
+def is_unusable(q: Column) -> Column:
+    """True for quantities no order can have: infinite, not a number (greater than any in Spark) or beyond exact units."""
+    return q > LARGEST_QUANTITY
+
+
 def truncate_quantity(q: Column) -> Column:
     """Whole units, truncated toward zero (a cast from double truncates)."""
     return q.cast("bigint")

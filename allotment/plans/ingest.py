@@ -13,6 +13,7 @@ from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
 from allotment.sources.ingest import rejected
 from allotment.sources.master import conflicting_rows, normalized_name, unique_spellings
+from allotment.sources.snapshots import QUANTITY_TEXT
 from allotment.sources.tables import COMPONENT_RECEIPTS, CUSTOMER_TIERS, ORDER_BOOK, read_table
 
 ORDER_BOOK_COLUMNS = ["source_file", "week", "delivery_date", "order_id", "Customer", "product_type", "quantity"]
@@ -43,6 +44,8 @@ def quarantined_rows(run: ErpRun) -> DataFrame:
     """Every rejected raw row as (source_table, reason, row), the row kept as JSON text."""
 
     def tagged(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+        if QUANTITY_TEXT in df.columns:  # rows of CSV files keep what they said
+            df = df.withColumn("quantity", F.col(QUANTITY_TEXT))
         return df.select(
             F.lit(table).alias("source_table"),
             "reason",

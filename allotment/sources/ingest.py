@@ -4,7 +4,7 @@ Every raw row of the chosen extract is classified once: either it becomes a
 typed row, or it is set aside with the first rule it breaks. Nothing is dropped
 silently, so raw = valid + quarantined always holds.
 
-Order rows need a customer, a well-formed week label and a non-negative
+Order rows need a customer, a well-formed week label and a finite, non-negative
 quantity; delivery rows need the week and quantity rules. Quantities are
 truncated toward zero. Delivery-date text that is not a real date becomes null
 but does not make the row invalid. Exact repeats stay separate rows.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.calendar import is_week_label, parse_delivery_date
-from allotment.functions.quantities import truncate_quantity
+from allotment.functions.quantities import is_unusable, truncate_quantity
 
 # Rejection reasons, in the order the rules are checked.
 NULL_CUSTOMER = "null_customer"
@@ -24,6 +24,7 @@ NULL_WEEK = "null_week"
 BAD_WEEK = "bad_week"
 NULL_QUANTITY = "null_quantity"
 NEGATIVE_QUANTITY = "negative_quantity"
+BAD_QUANTITY = "bad_quantity"
 
 ORDER_COLUMNS = ["week", "delivery_date", "order_id", "customer_name", "product_type", "quantity"]
 SUPPLY_COLUMNS = ["week", "delivery_date", "product_type", "quantity"]
@@ -36,6 +37,7 @@ def _week_and_quantity_rules(c: Column | None = None) -> Column:
         .when(~is_week_label(F.col("week")), F.lit(BAD_WEEK))
         .when(F.col("quantity").isNull(), F.lit(NULL_QUANTITY))
         .when(F.col("quantity") < 0, F.lit(NEGATIVE_QUANTITY))
+        .when(is_unusable(F.col("quantity")), F.lit(BAD_QUANTITY))
     )
 
 

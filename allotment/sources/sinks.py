@@ -40,6 +40,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a folder written by a Spark job carries its ``_SUCCESS`` marker."""
     return exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")

@@ -7,21 +7,23 @@ never by file times, which copying changes. A folder counts only when its
 
 CSV extracts are read with a header, every column as text, and brought to the
 shape of the raw tables (``source_file`` plus the extract's columns, quantity
-as double), so the same validation as for the raw tables applies.
+as double, and its text), so the same validation as for the raw tables applies.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allotment.functions.quantities import parsed_quantity
 from allotment.functions.stamps import STAMP_REGEX
 from allotment.sources.sinks import (
     create_marker,
     exists,
     is_complete,
+    is_file,
     list_names,
     remove_marker,
     write_folder_atomically,
@@ -30,6 +32,7 @@ from allotment.sources.sinks import (
 DEMAND_COLUMNS = ["week", "delivery_date", "order_id", "Customer", "product_type", "quantity"]
 SUPPLY_COLUMNS = ["week", "delivery_date", "product_type", "quantity"]
 TIER_COLUMNS = ["Customer", "Priority", "Segment"]
+QUANTITY_TEXT = "quantity_text"
 
 # Marks a run stamp whose snapshots are being put in place; readers skip it while the mark is there.
 PENDING = "_pending_"
@@ -54,7 +57,7 @@ def snapshot_names(spark: SparkSession, directory: str, table_name: str) -> list
         if not m or f"{PENDING}{m.group(1)}" in names:
             continue
         path = f"{directory.rstrip('/')}/{name}"
-        if name.endswith(".csv") or is_complete(spark, path):
+        if is_complete(spark, path) or name.endswith(".csv") and is_file(spark, path):
             found.append((m.group(1), name))
     return [name for _, name in sorted(found, reverse=True)]
 
@@ -75,12 +78,17 @@ def _read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return raw.select(*columns)
 
 
+def _quantity() -> list[Column]:
+    """The quantity as a number, and its text for rows that are set aside."""
+    return [parsed_quantity(F.col("quantity")).alias("quantity"), F.col("quantity").alias(QUANTITY_TEXT)]
+
+
 def read_demand_csv(spark: SparkSession, path: str) -> DataFrame:
     """A demand CSV extract shaped like ``order_book`` rows."""
     name = path.rstrip("/").rsplit("/", 1)[-1]
     rows = _read_csv(spark, path, DEMAND_COLUMNS)
     return rows.select(
-        F.lit(name).alias("source_file"), *DEMAND_COLUMNS[:-1], F.col("quantity").try_cast("double").alias("quantity")
+        F.lit(name).alias("source_file"), *DEMAND_COLUMNS[:-1], *_quantity()
     )
 
 
@@ -89,7 +97,7 @@ def read_supply_csv(spark: SparkSession, path: str) -> DataFrame:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     rows = _read_csv(spark, path, SUPPLY_COLUMNS)
     return rows.select(
-        F.lit(name).alias("source_file"), *SUPPLY_COLUMNS[:-1], F.col("quantity").try_cast("double").alias("quantity")
+        F.lit(name).alias("source_file"), *SUPPLY_COLUMNS[:-1], *_quantity()
     )
 
 

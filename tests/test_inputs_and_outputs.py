@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from allotment.functions.calendar import is_week_label
 from allotment.operators.pegging import peg_orders
 from allotment.plans import allocation, changes, ingest, jobs
 from allotment.plans import orders as order_jobs
-from allotment.plans.inputs import ErpRun
+from allotment.plans.inputs import CsvRun, ErpRun
 from allotment.sources.snapshots import CSV_OPTIONS, snapshot_names, write_snapshots
 from allotment.streaming import orders as order_streams
 from allotment.streaming import planning as planning_streams
@@ -64,7 +65,8 @@ def test_names_survive_csv_and_bad_numbers_are_set_aside(spark, tmp_path):
     master = spark.createDataFrame([(n, "1", "Cloud, big") for n in names], "Customer string, Priority string, Segment string")
     master.write.options(**CSV_OPTIONS).csv(str(tmp_path / "tiers.csv"))
     orders = [("2026-W01", "2026-01-01", f"O-{k}", n, "Advanced_Chip", "2") for k, n in enumerate(names)]
-    orders.append(("2026-W01", "2026-01-01", "O-9", names[0], "Advanced_Chip", "n/a"))
+    wrong = ["n/a", "NaN", "Infinity", "5f", "1e300", "-1"]
+    orders += [("2026-W01", "2026-01-01", f"O-9{k}", names[0], "Advanced_Chip", q) for k, q in enumerate(wrong)]
     supply = [("2026-W01", "1/1/26", f"Subcomponent_{k}", "9") for k in (1, 2)]
     columns = "week string, delivery_date string, order_id string, Customer string, product_type string, quantity string"
     write_snapshots(
@@ -79,6 +81,8 @@ def test_names_survive_csv_and_bad_numbers_are_set_aside(spark, tmp_path):
     assert {(r.customer_name, r.market_segment, r.allocated_qty) for r in report.collect()} == {
         (n, "Cloud, big", 2) for n in names
     }
+    rejected = ingest.quarantined_rows(CsvRun(spark, str(tmp_path / "in"), str(tmp_path / "tiers.csv"))).collect()
+    assert sorted(json.loads(r.row)["quantity"] for r in rejected) == sorted(wrong)
     folder = write_tables(
         spark, str(tmp_path / "t"), [(*o[:5], 2) for o in orders[:3]], [(*s[:3], 9) for s in supply], [(n, 1, "x") for n in names]
     )
@@ -86,6 +90,28 @@ def test_names_survive_csv_and_bad_numbers_are_set_aside(spark, tmp_path):
     assert {r.customer_name for r in spark.read.options(**CSV_OPTIONS).csv(path).collect()} == set(names)
 
 
+def test_unusable_quantities_of_tables_are_set_aside(spark, tmp_path):
+    sizes = [5, float("nan"), float("inf"), 1e300]
+    orders = [("2026-W01", None, f"O-{k}", "Alpha", "Advanced_Chip", q) for k, q in enumerate(sizes)]
+    supply = [("2026-W01", None, f"Subcomponent_{k}", q) for k in (1, 2) for q in (9, float("nan"))]
+    folder = write_tables(spark, str(tmp_path), orders, supply, [("Alpha", 1, "x")])
+    assert [(r.order_id, r.allocated_qty) for r in allocation.allocation_report(spark, folder).collect()] == [("O-0", 5)]
+    counts = {(r.source_table, r.reason): r.rows for r in ingest.quarantine_report(spark, folder).collect()}
+    assert counts == {("order_book", "bad_quantity"): 3, ("component_receipts", "bad_quantity"): 2}
+
+
+def test_unfinished_csv_folders_are_skipped(spark, tmp_path):
+    for stamp, finished in (("20260101_000000", True), ("20260102_000000", False)):
+        folder = tmp_path / f"demand_data_{stamp}.csv"
+        folder.mkdir()
+        (folder / "part-0.csv").write_text("week\n")
+        if finished:
+            (folder / "_SUCCESS").write_text("")
+    (tmp_path / "demand_data_20251231_000000.csv").write_text("week\n")
+    names = snapshot_names(spark, str(tmp_path), "demand_data")
+    assert names == ["demand_data_20260101_000000.csv", "demand_data_20251231_000000.csv"]
+
+
 def test_half_published_snapshots_are_not_read(spark, tmp_path):
     rows, out = spark.range(2).selectExpr("CAST(id AS string) AS week"), str(tmp_path)
     write_snapshots({"demand_data": rows, "supply_data": rows}, out, "20260101_000000", "parquet")
