@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from allotment.llm.text import blocks, strings, text_column
+from allotment.llm.text import blocks, passages, strings, text_column, with_text_value
 from allotment.llm.toxicity import held_out
 from allotment.sources.tables import read_table
 
@@ -69,12 +70,17 @@ def train(texts: list[str], languages: list[str], landmarks: int = 192, ridge: f
 def labelled_sample(documents: DataFrame, per_language: int = 600, max_chars: int = 20_000) -> pa.Table:
     """``text`` and ``lang`` of up to ``per_language`` documents of each language, chosen by a hash of their id.
 
-    Longer documents than ``max_chars`` are left out of training, which bounds what the driver holds.
+    Of a text longer than ``max_chars``, passages of that length in all are used, which bounds what the driver holds.
+    Candidates are those with the least hashes; how many hashes are enough follows from each language's count.
     """
-    usable = documents.where("lang IS NOT NULL AND doc_id IS NOT NULL").where(F.length("text") <= max_chars)
+    usable = documents.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
-    texts = usable.select("doc_id", "text")
+    # A share of the hash range that holds about twice as many documents as needed goes to the ranking.
+    sizes = usable.groupBy("lang").count()
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    few = usable.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("count") <= 2 * per_language)
+    chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
+    texts = usable.select("doc_id", passages(F.col("text"), max_chars).alias("text"))
     joined = texts.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id")
     return joined.orderBy(F.xxhash64("doc_id"), "text", "lang").select("text", "lang").toArrow()
 
@@ -85,31 +91,44 @@ def language_model(documents: DataFrame) -> Model | None:
     return train(sample["text"].to_pylist(), sample["lang"].to_pylist()) if len(sample) else None
 
 
+def text_languages(texts: pa.Array, model: Model | None) -> tuple[pa.Array, pa.Array]:
+    """The language of each text and its score; without a model, all are undetermined."""
+    names, scores = [np.zeros(0, object)], [np.zeros(0)]
+    for first, last in blocks(texts) if model else ():
+        for start in range(first, last, ROWS):
+            part = texts.slice(start, min(ROWS, last - start))
+            known = pc.match_substring_regex(part, r"\pL").to_numpy(zero_copy_only=False)
+            margin = (presence(strings(part)) @ model.landmarks.T) @ model.weights
+            score = np.clip((margin.max(1).astype(np.float64) + 1) / 2, 0, 1)
+            names.append(np.where(known, np.array(model.languages, object)[margin.argmax(1)], UNDETERMINED))
+            scores.append(np.where(known, score, 0.0))
+    if model is None:
+        return pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
+    return pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores))
+
+
 def predict_language(documents: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_column(batch, "text")
-            for first, last in blocks(texts):
-                for start in range(first, last, ROWS):
-                    part = texts.slice(start, min(ROWS, last - start))
-                    ids = batch.column("doc_id").slice(start, len(part))
-                    known = pc.match_substring_regex(part, r"\pL").to_numpy(zero_copy_only=False)
-                    if model is None:
-                        known = np.zeros(len(part), bool)
-                        margin = np.zeros((len(part), 1))
-                    else:
-                        margin = (presence(strings(part)) @ model.landmarks.T) @ model.weights
-                    names = np.array(model.languages if model else [UNDETERMINED], object)[margin.argmax(1)]
-                    score = np.clip((margin.max(1).astype(np.float64) + 1) / 2, 0, 1)
-                    names, score = np.where(known, names, UNDETERMINED), np.where(known, score, 0.0)
-                    columns = [ids, pa.array(names, pa.string()), pa.array(score)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            columns = [batch.column("doc_id"), *text_languages(text_column(batch, "text"), model)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(documents: DataFrame, model: Model | None, wanted: list[str] | None = None) -> DataFrame:
+    """The rows in one of the ``wanted`` languages, or in any that the model knows; predicted and filtered in one pass.
+
+    Only texts without a letter are in no language. Without a model, all texts with a letter stay.
+    """
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\pL"))
+    told = with_text_value(documents, "predicted_language", lambda texts: text_languages(texts, model)[0], StringType())
+    return told.where(F.col("predicted_language").isin(wanted or model.languages)).select(*documents.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document: ``doc_id``, ``held_out``, ``lang_pred`` and ``score``."""
     documents = read_table(spark, data_dir, "documents")

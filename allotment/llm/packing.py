@@ -5,7 +5,7 @@ a sequence are cut into full sequences, behind a first piece that takes the rest
 Pieces shorter than a sequence are packed in groups of bounded size: best fit
 first, longest piece first; then a local search over the sequences that are not
 full. It takes an emptier one and moves its pieces out, or exchanges one or two of
-them for a shorter piece elsewhere. Each step raises the sum of squared fills, until
+them for a shorter piece of any other sequence, found by the room it would leave. Each step raises the sum of squared fills, until
 a sequence is empty or no step is left.
 
 Only ids and token counts are shuffled, never texts or tokens. Null and empty
@@ -16,11 +16,12 @@ repeated rows and rows without an id are packed as well.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,48 +56,91 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], gap: int, other: list[int], lengths: list[int]) -> tuple[int, list[int], list[int]]:
-    """The exchange that adds most to ``other`` without exceeding its gap: units gained, items in, items out."""
-    best: tuple[int, list[int], list[int]] = (0, [], [])
-    singles = [(lengths[i], [i]) for i in source]
-    pairs = [(lengths[a] + lengths[b], [a, b]) for n, a in enumerate(source) for b in source[:n]]
-    offers = sorted(singles + pairs)
-    sizes = [size for size, _ in offers]
-    for out_size, out in [(0, []), *((lengths[i], [i]) for i in other)]:
-        k = bisect_left(sizes, out_size + gap + 1) - 1
-        if k >= 0 and sizes[k] - out_size > best[0]:
-            best = (sizes[k] - out_size, offers[k][1], out)
-    return best
+class Openings:
+    """Where a piece, or two, of any size fit: into the gap of a bin, or in place of one of its items.
 
+    ``least[r]`` is the size of the smallest item whose place, with the gap of its bin, holds ``r`` units; 0 for a gap.
+    """
 
-def empty_bins(
-    bins: list[list[int]], lengths: list[int], capacity: int, width: int = 200, patience: int = 50
-) -> list[list[int]]:
+    def __init__(self, lengths: list[int], capacity: int):
+        self.lengths, self.capacity = lengths, capacity
+        self.places: list[list[tuple[int, int, int, int]]] = [[] for _ in range(capacity + 1)]
+        self.least = np.full(capacity + 1, capacity + 1)
+        self.bins: dict[int, tuple[int, list[int], int]] = {}
+        self.changes = 0
+
+    def _refresh(self, reaches: set[int]) -> None:
+        for reach in reaches:
+            places = self.places[reach]
+            while places and (places[0][1] not in self.bins or self.bins[places[0][1]][0] != places[0][2]):
+                heappop(places)
+            self.least[reach] = places[0][0] if places else self.capacity + 1
+
+    def _reaches(self, items: list[int], gap: int) -> set[int]:
+        return {gap, *(gap + self.lengths[i] for i in items)}
+
+    def put(self, number: int, items: list[int]) -> None:
+        self.changes += 1
+        gap = self.capacity - sum(self.lengths[i] for i in items)
+        self.bins[number] = self.changes, items, gap
+        for size, item in [(0, -1), *((self.lengths[i], i) for i in items)]:
+            heappush(self.places[gap + size], (size, number, self.changes, item))
+        self._refresh(self._reaches(items, gap))
+
+    def take(self, number: int) -> list[int]:
+        _, items, gap = self.bins.pop(number)
+        self._refresh(self._reaches(items, gap))
+        return items
+
+    def best(self, items: list[int]) -> tuple[list[int], int, int] | None:
+        """The exchange that lowers the fill of a bin with these items most: items given, bin they go to, item back or -1."""
+        offers = [[i] for i in items] + [[i, j] for n, i in enumerate(items) for j in items[:n]]
+        sizes = np.array([sum(self.lengths[i] for i in offer) for offer in offers])
+        # Squared fills grow only if the other bin ends up fuller than this one was: with less room than this one had.
+        room = self.capacity - sum(self.lengths[i] for i in items)
+        if not room:
+            return None
+        near = sliding_window_view(np.append(self.least, np.full(room, self.capacity + 1)), room)[sizes]
+        back = near.min(1)
+        k = int((sizes - back).argmax())
+        if sizes[k] <= back[k]:
+            return None
+        _, number, _, item = self.places[int(sizes[k]) + int(near[k].argmin())][0]
+        return offers[k], number, item
+
+
+def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Local search over the bins that are not full; returns all bins that still hold items.
 
-    The emptiest bins are tried first, each against up to ``width`` others. The search ends when no fewer bins
-    could hold the items, or after ``patience`` bins in a row could not be emptied.
+    Each bin in turn, emptiest first, gives its items to any other bins that can take them. The search ends when no
+    fewer bins could hold the items, or once no bin of a whole round could be emptied.
     """
-    filled = sorted(([sum(lengths[i] for i in b), b] for b in bins), key=lambda x: x[0])
-    done = [b for fill, b in filled if fill == capacity]
-    loose = [x for x in filled if x[0] < capacity]
-    stuck = 0
-    while stuck < min(patience, len(loose)) and len(loose) > -(-sum(fill for fill, _ in loose) // capacity):
-        source = loose.pop(stuck)
-        others = loose if len(loose) <= width else loose[: width // 2] + loose[-(width // 2) :]
-        moved = True
-        while source[1] and moved:
-            moved = False
-            for other in others:
-                gain, into, out = _exchange(source[1], capacity - other[0], other[1], lengths)
-                if gain and other[0] + gain > source[0]:
-                    source[:] = source[0] - gain, [i for i in source[1] if i not in into] + out
-                    other[:] = other[0] + gain, [i for i in other[1] if i not in out] + into
-                    moved = True
-        stuck = stuck + 1 if source[1] else 0
-        done += [b for fill, b in loose if fill == capacity]
-        loose = sorted((x for x in [*loose, source] if x[1] and x[0] < capacity), key=lambda x: x[0])
-    return done + [b for _, b in loose]
+    fills = [sum(lengths[i] for i in b) for b in bins]
+    openings = Openings(lengths, capacity)
+    loose = [k for k, fill in enumerate(fills) if fill < capacity]
+    done = [b for b, fill in zip(bins, fills, strict=True) if fill == capacity]
+    needed = -(-sum(fills[k] for k in loose) // capacity)
+    if len(loose) <= needed:
+        return bins
+    for k in loose:
+        openings.put(k, bins[k])
+    emptied = True
+    while emptied and len(openings.bins) > needed:
+        emptied = False
+        for source in sorted(openings.bins, key=lambda k: -openings.bins[k][2]):
+            items = openings.take(source)
+            while items and (found := openings.best(items)):
+                given, other, back = found
+                taken = openings.take(other)
+                openings.put(other, [i for i in taken if i != back] + given)
+                items = [i for i in items if i not in given] + [back] * (back >= 0)
+            if items:
+                openings.put(source, items)
+            else:
+                emptied = True
+                if len(openings.bins) <= needed:
+                    break
+    return done + [items for _, items, _ in openings.bins.values()]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> DataFrame:

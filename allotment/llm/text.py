@@ -7,13 +7,16 @@ are looked up by number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„’‘…–—¿¡"
 SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -93,6 +96,25 @@ def word_pieces(vocabulary: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[
         yield mix(h[inside]), word[:count][inside]
 
 
+def passages(text: Column, max_chars: int, parts: int = 10) -> Column:
+    """The text, or of a longer one as many characters in passages spread evenly from its start to its end."""
+    size = max_chars // parts
+    gap = (F.length(text) - size) / (parts - 1)
+    cut = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substring(text, (i * gap).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= max_chars, text).otherwise(F.array_join(cut, " "))
+
+
+def with_text_value(documents: DataFrame, name: str, values: Callable[[pa.Array], pa.Array], kind: DataType) -> DataFrame:
+    """``documents`` with a column computed from each block of texts; a column of that name is replaced."""
+    documents = documents.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, values(text_column(batch, "text")))
+
+    return documents.mapInArrow(add, StructType([*documents.schema.fields, StructField(name, kind)]))
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A text column of a batch with nulls read as empty text."""
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")

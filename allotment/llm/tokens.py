@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from allotment.llm.text import blocks, strings
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CUT = re.compile(r"(?<=\S)(?= \S)")
-ODD_SPACE = re.compile(r"\s |  ?\s")
+# A space beside other white space, in Arrow's syntax; such texts are cut with more care.
+ODD_SPACE = r"[\s\v\x1c-\x1f\x{85}\pZ] |  ?[\s\v\x1c-\x1f\x{85}\pZ]"
 REMEMBERED = 300_000
 
 
@@ -54,6 +55,18 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = ends
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _recall(self, pieces: Iterable[str]) -> list[str]:
+        """Bring pieces back from the older half of the memory; returns those that are new."""
+        known, older = self.known, self.older
+        new = []
+        for piece in pieces:
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece not in known:
+                new.append(piece)
+        return new
 
     def _encode_batch(self, pieces: list[str]) -> list:
         encode = self.tokenizer.encode_batch if self.ends else self.tokenizer.encode_batch_fast
@@ -65,20 +78,24 @@ class Encoder:
         Full stops and commas at the end of a word are tokens of their own. A piece of letters alone goes
         straight to the tokenizer's merge model, which it would reach undivided.
         """
-        ended = [p for p in pieces if p[-1:] in ".," and p.rstrip(".,")[-1:].isalnum()]
-        stems = [p.rstrip(".,") for p in ended]
-        tails = [p[len(stem) :] for p, stem in zip(ended, stems, strict=True)]
         known = self.known
-        missing = list((set(pieces).difference(ended) | set(stems) | set(tails)).difference(known))
-        model = self.tokenizer.model
+        whole, ended, stems, tails = [], [], [], []
+        for piece in pieces:
+            if piece[-1:] in ".," and (stem := piece.rstrip(".,"))[-1:].isalnum():
+                ended.append(piece)
+                stems.append(stem)
+                tails.append(piece[len(stem) :])
+            else:
+                whole.append(piece)
+        tokenize = self.tokenizer.model.tokenize
         other = []
-        for piece in missing:
+        for piece in chain(whole, self._recall({*stems, *tails})):
             if not piece.lstrip(" ").isalpha() or self.ends and not piece.isascii():
                 other.append(piece)
             elif self.ends:
-                known[piece] = array("I", accumulate(len(t.value) for t in model.tokenize(_byte_letters(piece)))).tobytes()
+                known[piece] = array("I", accumulate(len(t.value) for t in tokenize(_byte_letters(piece)))).tobytes()
             else:
-                known[piece] = array("I", [t.id for t in model.tokenize(_byte_letters(piece))]).tobytes()
+                known[piece] = array("I", [t.id for t in tokenize(_byte_letters(piece))]).tobytes()
         for k in range(0, len(other), 1000):
             for piece, e in zip(other[k : k + 1000], self._encode_batch(other[k : k + 1000]), strict=True):
                 known[piece] = array("I", [end for _, end in e.offsets] if self.ends else e.ids).tobytes()
@@ -90,11 +107,11 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts one after another, and where each text's tokens start (one bound more than texts)."""
-        odd = {i: CUT.split(t) for i, t in enumerate(strings(texts)) if ODD_SPACE.search(t)}
+        mask = pc.match_substring_regex(texts, ODD_SPACE)
+        places = np.flatnonzero(mask.to_numpy(zero_copy_only=False))
+        odd = {int(i): CUT.split(t) for i, t in zip(places, strings(texts.filter(mask)), strict=True)}
         if odd:
-            mask = np.zeros(len(texts), bool)
-            mask[list(odd)] = True
-            texts = pc.if_else(pa.array(mask), "", texts)
+            texts = pc.if_else(mask, "", texts)
         lists = pc.split_pattern(texts, " ")
         bounds = lists.offsets.to_numpy().astype(np.int64)
         encoded = lists.flatten().dictionary_encode()
@@ -112,10 +129,10 @@ class Encoder:
             codes = np.concatenate(rows)
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         values = list(map(self.known.get, pieces))
-        if missing := [p for p, v in zip(pieces, values, strict=True) if v is None]:
-            self._encode_pieces(missing)
+        if missing := {p for p, v in zip(pieces, values, strict=True) if v is None}:
+            self._encode_pieces(self._recall(missing))
             values = list(map(self.known.__getitem__, pieces))
         sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
         starts = np.cumsum(sizes) - sizes

@@ -11,8 +11,9 @@ The logit from which a text counts as toxic is set for each language on
 labelled documents kept out of training. The language is guessed from function
 words in the text itself, so a score depends on nothing but the text.
 
-Null and empty texts score like a text without any word. Repeated rows get equal
-scores. Extra columns of the input are ignored by :func:`score_toxicity`.
+Null and empty texts score like a text without any word. A score depends on the text
+alone, so repeated rows get equal scores. Without labelled documents of both kinds there
+is nothing to learn, and every text scores 0. Extra columns of the input are ignored by :func:`score_toxicity`.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from allotment.llm.text import blocks, hash_words, split_words, strings, text_column, word_pieces
+from allotment.llm.text import blocks, hash_words, passages, split_words, strings, text_column, with_text_value, word_pieces
 from allotment.sources.tables import read_table
 
 # Frequent function words that tell the calibrated languages apart.
@@ -39,7 +41,7 @@ LANGUAGES = [*FUNCTION_WORDS, "other"]
 WIDTHS = (1, 2, 3)
 PIECE_SIZES = (4, 6)
 BUCKETS = 1 << 16
-MARGIN = max(WIDTHS) - 1
+MARGIN = max(WIDTHS)
 
 
 class Block(NamedTuple):
@@ -95,10 +97,16 @@ def _word_vectors(block: Block, embeddings: np.ndarray) -> np.ndarray:
 
 
 def _responses(block: Block, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One filter bank's response at every word: ``weights`` is (width, embedding, filters)."""
+    """One filter bank's response at every word: ``weights`` is (width, embedding, filters).
+
+    Places from which a filter would reach the next text respond less than any other.
+    """
     total = (vectors @ weights[0])[block.codes]
     for step in range(1, len(weights)):
         total[:-step] += (vectors @ weights[step])[block.codes[step:]]
+    stops = np.append(block.starts[1:], len(total))
+    for step in range(1, len(weights)):
+        total[stops - step] = -np.inf
     return total
 
 
@@ -201,8 +209,8 @@ def labelled_sample(
 ) -> tuple[list[str], np.ndarray]:
     """Texts and labels of up to ``max_documents`` labelled documents, as many toxic as not where there are enough.
 
-    The documents are chosen by a hash of their id. Documents longer than ``max_chars`` are left out of
-    training, which bounds what the driver holds; they are scored like all others.
+    The documents are chosen by a hash of their id. Of a text longer than ``max_chars``, passages of that length
+    in all are used, which bounds what the driver holds; scores cover whole texts.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     half = max_documents // 2
@@ -210,36 +218,48 @@ def labelled_sample(
     for value in (0, 1):
         part = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(half)
         chosen = part if chosen is None else chosen.union(part)
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
+    texts = documents.select("doc_id", passages(F.col("text"), max_chars).alias("text")).where("text IS NOT NULL")
     rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "toxic", "text").toArrow()
     return rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.float32)
 
 
-def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
+def text_scores(texts: pa.Array, model: Model | None) -> pa.Array:
+    """The toxicity of each text, 0 to 1 and toxic from 0.5; without a model, all are 0."""
+    if model is None:
+        return pa.array(np.zeros(len(texts)))
+    margins = [np.zeros(0)]
+    for start, stop in blocks(texts):
+        block = read_block(texts.slice(start, stop - start))
+        margins.append(logits(block, model) - model.thresholds[block.language])
+    return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(margins).astype(np.float64), -30, 30))))
+
+
+def score_toxicity(documents: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, toxic from 0.5) of every row."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_column(batch, "text")
-            for start, stop in blocks(texts):
-                block = read_block(texts.slice(start, stop - start))
-                margin = logits(block, model) - model.thresholds[block.language]
-                value = 1 / (1 + np.exp(-np.clip(margin.astype(np.float64), -30, 30)))
-                ids = batch.column("doc_id").slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(value)], ["doc_id", "score"])
+            values = text_scores(text_column(batch, "text"), model)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(documents: DataFrame, model: Model | None) -> DataFrame:
+    """The rows that do not count as toxic, scored and filtered in one pass."""
+    scored = with_text_value(documents, "toxicity_score", lambda texts: text_scores(texts, model), DoubleType())
+    return scored.where("toxicity_score < 0.5").select(*documents.columns)
+
+
 def held_out(column: str = "doc_id") -> F.Column:
     """True for the fifth of the documents, by checksum of their id, that no classifier learns from."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 5000) -> Model:
-    """The classifier fitted on the labelled documents that are not held out."""
+def toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 5000) -> Model | None:
+    """The classifier fitted on the labelled documents that are not held out; None unless some are toxic and some not."""
     texts, toxic = labelled_sample(documents, labels.where(~held_out()), max_documents)
-    return train(texts, toxic)
+    return train(texts, toxic) if 0 < toxic.sum() < len(toxic) else None
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

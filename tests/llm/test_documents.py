@@ -17,6 +17,7 @@ import corpus_pipeline
 from allotment.llm import decontamination, importance, language, packing, simhash, token_counts, token_store, toxicity
 from allotment.llm.components import connected_components
 from allotment.llm.tokens import Encoder, default_tokenizer
+from allotment.session import checkpointed
 
 WORDS = {
     "aa": ["tola", "mira", "sepu", "loka", "vani", "deru", "pilo", "gamu", "resi", "noba"],
@@ -227,6 +228,50 @@ def test_toxic_documents_are_told_apart(spark, odd):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def slow_logit(text, model):
+    """The network's answer for one text, filter by filter and place by place."""
+    block = toxicity.read_block(pa.array([text], pa.large_string()))
+    vectors = toxicity._word_vectors(block, model.embeddings)[block.codes]
+    hidden = []
+    for weights in model.filters:
+        places = range(len(vectors) - len(weights) + 1)
+        hidden.append(np.max([sum(vectors[p + j] @ w for j, w in enumerate(weights)) for p in places], axis=0))
+    return np.maximum(np.concatenate(hidden) + model.bias, 0) @ model.output + model.constant
+
+
+def test_toxicity_depends_on_the_text_alone():
+    rng = random.Random(12)
+    texts = [sentence(rng, WORDS["aa"], rng.randrange(1, 30)) for _ in range(120)]
+    texts += [f"{rng.choice(INSULTS)} {t}" for t in texts] + ["", "tola"]
+    model = toxicity.train(texts, np.array([0] * 120 + [1] * 120 + [0, 0]))
+    shuffled = rng.sample(texts, len(texts))
+    for order in (texts, shuffled):
+        scored = toxicity.logits(toxicity.read_block(pa.array(order, pa.large_string())), model)
+        assert np.allclose(scored, [slow_logit(t, model) for t in order], atol=1e-3)
+
+
+def test_labelled_texts_may_all_be_long_or_missing(spark):
+    rng = random.Random(13)
+    rows = [(k, sentence(rng, WORDS["aa"], 5500), "aa") for k in range(20)]
+    docs = documents(spark, rows)
+    found = language.predict_language(docs, language.language_model(docs))
+    assert {r.lang_pred for r in found.collect()} == {"aa"}
+    for labels in ([(k, 0) for k in range(20)], []):
+        model = toxicity.toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
+        assert toxicity.without_toxic(docs, model).count() == 20
+    assert language.in_known_language(docs, None).count() == 20
+
+
+def test_packing_search_reaches_every_bin():
+    rng = random.Random(1)
+    lengths = [rng.randint(200, 500) for _ in range(1500)]
+    bins = packing.empty_bins(packing.best_fit(lengths, 1024), lengths, 1024)
+    assert sorted(i for b in bins for i in b) == list(range(1500))
+    assert max(sum(lengths[i] for i in b) for b in bins) <= 1024
+    assert len(bins) <= 538
+
+
 def test_resampling_prefers_the_target(spark, odd):
     rng = random.Random(8)
     rows = [(k, sentence(rng, WORDS[("aa", "bb")[k % 2]]), None) for k in range(300)]
@@ -261,12 +306,12 @@ def test_pipeline_judges_rows_with_missing_or_repeated_ids(spark, monkeypatch):
     rows = [(1, INSULTS[0]), (1, clean), (None, INSULTS[0]), (2, leaked), (2, other), (None, leaked)]
     rows += [(4, copied), (3, copied), (3, copied), (None, copied)]
 
-    def score(docs, model):
-        return docs.select("doc_id", F.col("text").contains(INSULTS[0]).cast("double").alias("score"))
+    def without_toxic(docs, model):
+        return docs.where(~F.col("text").contains(INSULTS[0]))
 
     monkeypatch.setattr(corpus_pipeline, "toxicity_model", lambda *_: None)
-    monkeypatch.setattr(corpus_pipeline, "score_toxicity", score)
+    monkeypatch.setattr(corpus_pipeline, "without_toxic", without_toxic)
     docs = documents(spark, [(*r, "aa") for r in rows])
     for _, stage in corpus_pipeline.STAGES[:4]:
-        docs = stage(spark, docs, folder).localCheckpoint()
+        docs = checkpointed(stage(spark, docs, folder))
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted([(1, clean), (2, other), (3, copied)])
