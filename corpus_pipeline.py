@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.llm.decontamination import benchmark_overlaps
-from allotment.llm.language import UNDETERMINED, language_model, predict_language
+from allotment.llm.language import in_known_language, language_model
 from allotment.llm.packing import pack_documents
 from allotment.llm.simhash import near_duplicate_groups
-from allotment.llm.toxicity import score_toxicity, toxicity_model
+from allotment.llm.toxicity import toxicity_model, without_toxic
 from allotment.session import checkpointed, job_folder
 from allotment.sources.tables import read_table
 
@@ -43,16 +43,17 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject, with their rows numbered."""
+    """Documents that the toxicity classifier does not reject, with their rows numbered.
+
+    Without labelled documents of both kinds, none is rejected.
+    """
     model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    kept = without(docs, score_toxicity(by_row(docs), model).where("score >= 0.5"))
-    return kept.withColumn(ROW, F.monotonically_increasing_id())
+    return without_toxic(docs, model).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told."""
-    found = predict_language(by_row(docs), language_model(docs))
-    return without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    """Documents in a language that the classifier knows; only texts without a letter are in none."""
+    return in_known_language(docs, language_model(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +72,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
-    return pack_documents(docs)
+    """Where each piece of each document goes in the training sequences, with the number of its row."""
+    if ROW not in docs.columns:
+        return pack_documents(docs)
+    ids = docs.select(ROW, "doc_id")
+    return pack_documents(by_row(docs)).withColumnRenamed("doc_id", ROW).join(ids, ROW)
 
 
 STAGES = [
