@@ -71,15 +71,13 @@ def labelled_sample(documents: DataFrame, per_language: int = 600, max_chars: in
     """``text`` and ``lang`` of up to ``per_language`` documents of each language, chosen by a hash of their id.
 
     Of a text longer than ``max_chars``, passages of that length in all are used, which bounds what the driver holds.
-    Candidates are those with the least hashes; how many hashes are enough follows from each language's count.
+    Each language is ranked in 16 parts first, so no task sees more than the best of these.
     """
     usable = documents.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # A share of the hash range that holds about twice as many documents as needed goes to the ranking.
-    sizes = usable.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    few = usable.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("count") <= 2 * per_language)
-    chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
+    chosen = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(16)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
     texts = usable.select("doc_id", passages(F.col("text"), max_chars).alias("text"))
     joined = texts.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id")
     return joined.orderBy(F.xxhash64("doc_id"), "text", "lang").select("text", "lang").toArrow()
