@@ -5,13 +5,14 @@ document's word shingles have it set. Two documents are linked when their
 fingerprints differ in few bits, and linked documents form groups.
 
 Equal fingerprints are first reduced to one representative. If at most r bits
-differ, then of r + 2 blocks of bits at least two are equal, so every pair within
-reach meets in a bucket keyed by two blocks. Each bucket is a shard with a
-BK-tree of its own: the children of a node are keyed by their Hamming distance to
-it, and a search follows only the edges within the radius of the query's own
-distance. Shards are dealt out by a shuffle, since together they hold the
-fingerprints of the whole corpus. A bucket too large for one tree is cut into
-parts that meet in pairs, so no link is lost and no task grows with the bucket.
+differ, then of r + 1 blocks of bits at least one is equal, so every pair within
+reach meets in a bucket keyed by bits of one block. Keys get longer with the number
+of fingerprints, so a bucket holds some thousands at any size of the corpus. Each
+bucket is a shard with a BK-tree of its own: the children of a node are keyed by
+their Hamming distance to it, and a search follows only the edges within the radius
+of the query's own distance. Shards are dealt out by a shuffle, since together they
+hold the fingerprints of the whole corpus. A bucket too large for one tree is cut
+into parts that meet in pairs, so no link is lost and no task grows with the bucket.
 
 Null and empty texts have fingerprint zero and are linked like any other. Rows
 without an id get a fingerprint but belong to no group.
@@ -19,6 +20,7 @@ without an id get a fingerprint but belong to no group.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import chain, combinations, repeat
@@ -91,44 +93,51 @@ def bk_tree(bits: np.ndarray, members: np.ndarray):
     return pivot, {int(d): bk_tree(bits, rest[distance == d]) for d in np.unique(distance)}
 
 
-def within(tree, bits: np.ndarray, queries: np.ndarray, radius: int) -> np.ndarray:
-    """Members of the tree at most ``radius`` bits from any of the queries."""
-    found = np.zeros(len(bits), bool)
+def least_near(tree, bits: np.ndarray, queries: np.ndarray, labels: np.ndarray, radius: int):
+    """Of the tree's members at most ``radius`` bits from each query, itself included: the least label, and how many."""
+    least, count = labels.copy(), np.zeros(len(bits), np.int64)
     open_nodes = [(tree, queries)]
     while open_nodes:
         node, asking = open_nodes.pop()
         if isinstance(node, np.ndarray):
             near = np.bitwise_count(bits[asking][:, None] ^ bits[node][None]) <= radius
-            found[node[near.any(0)]] = True
+            count[asking] += near.sum(1)
+            least[asking] = np.minimum(least[asking], np.where(near, labels[node][None], len(bits)).min(1))
             continue
         pivot, children = node
         distance = np.bitwise_count(bits[asking] ^ bits[pivot]).astype(np.int64)
-        found[pivot] |= bool((distance <= radius).any())
+        reached = asking[distance <= radius]
+        count[reached] += 1
+        least[reached] = np.minimum(least[reached], labels[pivot])
         for edge, child in children.items():
             reached = asking[np.abs(distance - edge) <= radius]
             if len(reached):
                 open_nodes.append((child, reached))
-    return found
+    return least[queries], count[queries]
 
 
-def group_links(bits: np.ndarray, ids: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    """Links that join each set of fingerprints connected within one shard to the set's least id."""
+def group_links(bits: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join each set of fingerprints connected within one shard to the set's least id.
+
+    Members search the tree together for the least label near them, and labels merge until none changes.
+    """
+    order = np.argsort(ids, kind="stable")
+    bits, ids = bits[order], ids[order]
     tree = bk_tree(bits, np.arange(len(bits)))
-    waiting = np.ones(len(bits), bool)
-    for start in range(len(bits)):
-        if not waiting[start]:
-            continue
-        waiting[start] = False
-        reached = frontier = np.array([start])
-        while len(frontier):
-            near = np.zeros(len(bits), bool)
-            for k in range(0, len(frontier), 1024):
-                near |= within(tree, bits, frontier[k : k + 1024], radius)
-            frontier = np.flatnonzero(near & waiting)
-            waiting[frontier] = False
-            reached = np.concatenate([reached, frontier])
-        least = ids[reached].min()
-        yield from ((int(i), int(least)) for i in ids[reached] if i != least)
+    labels = asking = np.arange(len(bits))
+    while True:
+        least, near = least_near(tree, bits, asking, labels, radius)
+        lower = least < labels[asking]
+        if not lower.any():
+            break
+        merged = np.arange(len(bits))
+        np.minimum.at(merged, labels[asking[lower]], least[lower])
+        while (merged[merged] != merged).any():
+            merged = merged[merged]
+        labels = merged[labels]
+        asking = asking[near > 1]
+    linked = labels != np.arange(len(bits))
+    return ids[linked], ids[labels[linked]]
 
 
 def _shard_links(radius: int):
@@ -144,28 +153,40 @@ def _shard_links(radius: int):
             bucket, part, bits, rep = held
             starts = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(part) != 0)) + 1
             edges = np.concatenate([[0], starts, [len(bucket)] if batch is None else []]).astype(np.int64)
-            pairs = []
             for k in np.flatnonzero(np.diff(edges) > 1):
-                pairs += group_links(bits.view(np.uint64)[edges[k] : edges[k + 1]], rep[edges[k] : edges[k + 1]], radius)
+                links = group_links(bits.view(np.uint64)[edges[k] : edges[k + 1]], rep[edges[k] : edges[k + 1]], radius)
+                yield pa.RecordBatch.from_arrays([pa.array(ends) for ends in links], ["a", "b"])
             held = [x[edges[-1] :] for x in held]
-            a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return link
 
 
-def near_links(classes: DataFrame, radius: int = 3, shard_size: int = 4096) -> DataFrame:
+def shard_keys(count: int, radius: int, shard_size: int) -> list[F.Column]:
+    """Keys of the shards that a fingerprint belongs to, one of which it shares with any other within ``radius``.
+
+    With r + n blocks of bits, fingerprints within r bits agree in at least n blocks. A key takes as many bits of
+    n blocks as make shards of a quarter to half of ``shard_size`` out of ``count`` fingerprints; n is the least
+    number of blocks that have so many bits.
+    """
+    if count <= shard_size:
+        return [F.lit(0).cast("long")]
+    needed = math.ceil(math.log2(count / shard_size)) + 1
+    equal = next((n for n in range(1, BITS - radius) if n * (BITS // (radius + n)) >= needed), 1)
+    width = BITS // (radius + equal)
+    taken = min(width, -(-needed // equal))
+    keys = []
+    for number, blocks in enumerate(combinations(range(radius + equal), equal)):
+        key = F.lit(number).cast("long")
+        for block in blocks:
+            part = F.shiftrightunsigned("bits", block * width).bitwiseAND((1 << taken) - 1)
+            key = F.shiftleft(key, taken) + part
+        keys.append(key)
+    return keys
+
+
+def near_links(classes: DataFrame, radius: int = 3, shard_size: int = 8192) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``rep`` ids whose ``bits`` are within ``radius``."""
-    blocks = radius + 2
-    bounds = [BITS * k // blocks for k in range(blocks + 1)]
-
-    def block(k: int) -> F.Column:
-        return F.shiftrightunsigned("bits", bounds[k]).bitwiseAND((1 << (bounds[k + 1] - bounds[k])) - 1)
-
-    keys = [
-        F.shiftleft(F.lit(n).cast("long"), 48) + F.shiftleft(block(i), 24) + block(j)
-        for n, (i, j) in enumerate(combinations(range(blocks), 2))
-    ]
+    keys = shard_keys(classes.count(), radius, shard_size)
     rows = classes.select("rep", "bits", F.explode(F.array(*keys)).alias("bucket"))
     large = rows.groupBy("bucket").count().where(F.col("count") > shard_size)
     cut = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))

@@ -8,7 +8,7 @@ Zstandard has it, so every file can be read alone.
 A payload is archived once: of the pages with equal payloads of some size, the one
 with the least id is a ``response`` and the others ``revisit`` it. Null payloads are
 empty. Pages without an id are archived as responses. Rows that repeat an id are
-archived one by one.
+archived one by one, each judged by its own payload.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.llm.files import create_file, open_file
@@ -116,14 +116,18 @@ def read_records(path: str) -> Iterator[bytes]:
             data = data or file.read(READ_BYTES)
 
 
+def payload_digest() -> Column:
+    return F.sha2(F.col("html").cast("binary"), 256)
+
+
 def first_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of every page whose payload belongs to a page with a smaller id."""
+    """``page_id``, ``digest`` and ``refers_to`` of every payload that also belongs to a page with a smaller id."""
     digests = pages.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull()).select(
-        "page_id", F.sha2(F.col("html").cast("binary"), 256).alias("digest")
+        "page_id", payload_digest().alias("digest")
     )
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     shared = first.where("last > refers_to").select("digest", "refers_to")
-    return digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(
@@ -157,7 +161,8 @@ def write_archive(
             stream.close()
             yield pa.RecordBatch.from_pylist([{"file": path, "records": count}])
 
-    marked = pages.select("page_id", "url", "html").join(first_payloads(pages, least_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", "html", payload_digest().alias("digest"))
+    marked = rows.join(first_payloads(pages, least_bytes), ["page_id", "digest"], "left").drop("digest")
     return checkpointed(marked.mapInArrow(write, "file string, records long"))
 
 

@@ -156,6 +156,50 @@ def test_a_large_shard_is_cut_without_losing_links(spark):
     assert connected_components(links).count() == 59
 
 
+def near_codes(rng, count):
+    """Made-up distinct fingerprints, a third of them a few bits from an earlier one, so that chains form."""
+    codes = [rng.getrandbits(64) for _ in range(2 * count // 3)]
+    while len(codes) < count:
+        codes.append(codes[rng.randrange(len(codes))] ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(1, 5))}))
+    return np.unique(np.array(codes, np.uint64))
+
+
+def slow_components(codes, radius):
+    """The least index reachable from each code, comparing all pairs."""
+    near = np.bitwise_count(codes[:, None] ^ codes[None]) <= radius
+    group = np.arange(len(codes))
+    while True:
+        least = np.where(near, group[None], len(codes)).min(1)
+        if (least == group).all():
+            return group
+        group = least
+
+
+def test_tree_search_equals_comparison_of_all_pairs():
+    codes = near_codes(random.Random(3), 3000)
+    ids = np.random.default_rng(3).permutation(len(codes))
+    tree = simhash.bk_tree(codes, np.arange(len(codes)))
+    assert isinstance(tree, tuple) and all(np.bitwise_count(codes[c[0]] ^ codes[tree[0]]) == d for d, c in tree[1].items() if isinstance(c, tuple))
+    a, b = simhash.group_links(codes, ids, 3)
+    found = np.arange(len(codes))
+    found[a] = b
+    by_id = np.empty_like(codes)
+    by_id[ids] = codes
+    expected = slow_components(by_id, 3)
+    assert (expected != np.arange(len(codes))).sum() > 300
+    assert (found == expected).all()
+
+
+def test_shards_of_any_size_lose_no_link(spark):
+    codes = near_codes(random.Random(4), 2500)
+    expected = slow_components(codes, 3)
+    classes = spark.createDataFrame([(k, int(c)) for k, c in enumerate(codes.view(np.int64))], "rep long, bits long")
+    for shard_size in (1000, 30):
+        groups = connected_components(simhash.near_links(classes, 3, shard_size)).collect()
+        found = {r.node: r.component for r in groups}
+        assert [found.get(k, k) for k in range(len(codes))] == expected.tolist()
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark, odd):
     rng = random.Random(2)
     vocabulary = [a + b for a in WORDS["aa"] for b in WORDS["bb"]]

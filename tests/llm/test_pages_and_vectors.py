@@ -27,6 +27,17 @@ def test_archive_round_trip(spark, tmp_path):
     assert web_archive.read_archive(web_archive.write_archive(pages.where("false"), str(tmp_path))).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
+    first, second, other = "<p>first</p>" * 20, "<p>second</p>" * 20, "<p>other</p>" * 20
+    rows = [(1, first), (2, second), (7, first), (7, other), (7, other), (7, second), (8, other)]
+    pages = spark.createDataFrame([(k, "u", html) for k, html in rows], "page_id long, url string, html string")
+    found = web_archive.read_archive(web_archive.write_archive(pages, str(tmp_path))).collect()
+    name = {hashlib.sha256(text.encode()).hexdigest(): text for text in (first, second, other)}
+    assert sorted((r.page_id, name[r.payload_digest], r.refers_to or 0) for r in found) == sorted(
+        [(1, first, 0), (2, second, 0), (7, first, 1), (7, other, 0), (7, other, 0), (7, second, 2), (8, other, 7)]
+    )
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     vectors = np.round(rng.normal(size=(600, 8)), 1).astype(np.float32)
