@@ -46,19 +46,20 @@ REPORT_COLUMNS = [
 ]
 
 
-def fifo_order() -> list[Column]:
-    """Queue order of a customer's orders: oldest week first, then id, date (nulls last), quantity."""
+def fifo_order(ties: Sequence[str] = ()) -> list[Column]:
+    """Queue order of a customer's orders: oldest week first, then id, date (nulls last), quantity and ``ties``."""
     return [
         F.col("week").asc(),
         F.col("order_id").asc(),
         F.col("delivery_date").asc_nulls_last(),
         F.col("quantity").asc(),
+        *[F.col(c).asc() for c in ties],
     ]
 
 
-def customer_queues(orders: DataFrame, chunks: int | None) -> tuple[DataFrame, DataFrame]:
+def customer_queues(orders: DataFrame, chunks: int | None, ties: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Range-chunked order queues per customer and their per-chunk offsets."""
-    ranged = split_queues(orders, ["customer_name"], fifo_order(), chunks)
+    ranged = split_queues(orders, ["customer_name"], fifo_order(ties), chunks)
     return ranged, chunk_offsets(ranged, ["customer_name"], "quantity")
 
 
@@ -103,6 +104,9 @@ class Allocation:
     customer master (customer_name, priority, market_segment). Tier- and
     customer-level results read the orders once, as totals that are kept in the
     shared checkpoint folder; only :meth:`order_rows` range-partitions the order rows.
+
+    ``ties`` names further order columns: they decide between orders that are equal in
+    the whole queue order, and the report shows them first.
     """
 
     def __init__(
@@ -113,6 +117,7 @@ class Allocation:
         components: Sequence[str] = COMPONENTS,
         product: str = CHIP,
         chunks: int | None = None,
+        ties: Sequence[str] = (),
     ) -> None:
         self.orders = orders
         self.supply = supply
@@ -120,6 +125,8 @@ class Allocation:
         self.components = tuple(components)
         self.product = product
         self.chunks = chunks
+        self.ties = tuple(ties)
+        self.report_columns = [*ties, *REPORT_COLUMNS]
 
     def changed(self, supply: DataFrame | None = None, master: DataFrame | None = None) -> Allocation:
         """The allocation of the same orders, whose totals are shared, with another supply or master."""
@@ -130,6 +137,7 @@ class Allocation:
             self.components,
             self.product,
             self.chunks,
+            self.ties,
         )
         other.totals = self.totals
         return other
@@ -169,7 +177,7 @@ class Allocation:
         chunks + customers rows) carries each customer's whole-queue totals, so
         tier rates come from its first-chunk rows and join back by priority.
         """
-        ranged, offsets = customer_queues(self.orders, self.chunks)
+        ranged, offsets = customer_queues(self.orders, self.chunks, self.ties)
         queued = ranged.drop(CHUNK)
         cap = allocation_cap(weekly_balance(self.supply, queued, self.components, self.product))
         tiered = with_tiers(offsets, self.master)
@@ -180,15 +188,15 @@ class Allocation:
         info = tiered.join(rates, "priority").withColumn(
             "pool", pro_rata_pool(F.col("group_units"), F.col("fill_rate"))
         )
-        rows = number_queue(ranged, info, ["customer_name"], fifo_order(), "quantity")
+        rows = number_queue(ranged, info, ["customer_name"], fifo_order(self.ties), "quantity")
         allocated = poured(F.col("quantity"), F.col("pool"), F.col("units_before"))
         return rows.withColumn("allocated_qty", allocated.cast("bigint")).withColumn(
             "status", order_status(F.col("quantity"), F.col("allocated_qty"))
         )
 
     def report(self) -> DataFrame:
-        """The allocation report: one row per order row, eight columns."""
-        return self.order_rows().select(*REPORT_COLUMNS)
+        """The allocation report: one row per order row."""
+        return self.order_rows().select(*self.report_columns)
 
     def customer_outcomes(self) -> DataFrame:
         """priority, customer_name, market_segment, orders, ordered, allocated: one row per customer.

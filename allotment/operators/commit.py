@@ -134,6 +134,25 @@ def commit_summary(
     )
 
 
+def shortage_changes(daily: DataFrame) -> DataFrame:
+    """component, day, alert, balance: the days on which a component turns ``short`` or has ``recovered``.
+
+    ``daily`` has the units ``a``, ``b`` (components) and ``c`` (demand) of each day. A component is short while
+    its units so far are fewer than the demand so far; before the first day it isn't.
+    """
+    gaps = F.create_map(F.lit("A"), F.col("a") - F.col("c"), F.lit("B"), F.col("b") - F.col("c"))
+    by_day = Window.partitionBy("component").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = (
+        daily.select("day", F.explode(gaps).alias("component", "gap"))
+        .withColumn("balance", F.sum("gap").over(so_far).cast("bigint"))
+        .withColumn("short", F.col("balance") < 0)
+        .withColumn("was_short", F.lag("short", 1, False).over(by_day))
+    )
+    alert = F.when(F.col("short"), F.lit("short")).otherwise(F.lit("recovered"))
+    return days.where("short != was_short").select("component", "day", alert.alias("alert"), "balance")
+
+
 def component_summary(
     balance: DataFrame, component: str = "supply_a", demand: str = "demand"
 ) -> DataFrame:

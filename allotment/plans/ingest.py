@@ -45,7 +45,7 @@ def quarantined_rows(run: ErpRun) -> DataFrame:
 
     def tagged(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
         if QUANTITY_TEXT in df.columns:  # rows of CSV files keep what they said
-            df = df.withColumn("quantity", F.col(QUANTITY_TEXT))
+            df = df.withColumn("quantity", F.coalesce(QUANTITY_TEXT, F.col("quantity").cast("string")))
         return df.select(
             F.lit(table).alias("source_table"),
             "reason",

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.operators.allocation import Allocation
 from allotment.sources.extracts import DEMAND, SUPPLY, extract_rows, finished_extracts
-from allotment.sources.ingest import classify_demand, classify_supply, typed_orders, typed_supply
+from allotment.sources.ingest import (
+    classify_demand,
+    classify_supply,
+    demand_reason,
+    typed_order_columns,
+    typed_orders,
+    typed_supply,
+)
 from allotment.sources.master import clean_customer_tiers, with_tiers
+from allotment.sources.sinks import exists
 from allotment.sources.snapshots import (
     latest_snapshot_path,
     read_customer_tiers_csv,
@@ -139,9 +147,55 @@ class CsvRun(ErpRun):
 
     @cached_property
     def tiers_raw(self) -> DataFrame:
+        if not exists(self.spark, self._master_csv):
+            raise FileNotFoundError(self._master_csv)
         return read_customer_tiers_csv(self.spark, self._master_csv)
 
 
+class PooledRun(ErpRun):
+    """The orders, supply and customer masters of several order systems as inputs of one run.
+
+    ``systems`` maps a name to each system's inputs; orders carry that name as ``source_table``. Master rows
+    of all systems count as one list, so a customer whom two systems list differently is conflicting. A system
+    without files of a kind adds no rows; ``FileNotFoundError`` when none has any.
+    """
+
+    def __init__(self, systems: dict[str, ErpRun]) -> None:
+        self.systems = systems
+        self.spark = next(iter(systems.values())).spark
+
+    def _pooled(self, rows: str) -> DataFrame:
+        found = []
+        for name, run in self.systems.items():
+            try:
+                found.append(getattr(run, rows).withColumn("source_table", F.lit(name)))
+            except FileNotFoundError:
+                continue
+        if not found:
+            raise FileNotFoundError(f"no system has {rows}")
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        return self._pooled("raw_orders")
+
+    @cached_property
+    def raw_supply(self) -> DataFrame:
+        return self._pooled("raw_supply")
+
+    @cached_property
+    def tiers_raw(self) -> DataFrame:
+        return self._pooled("tiers_raw").drop("source_table")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.raw_orders.where(demand_reason().isNull()).select(*typed_order_columns(), "source_table")
+
+    @cached_property
+    def base(self) -> Allocation:
+        return self.allocation(ties=["source_table"])
+
+
 def latest_file_sql(table_name: str, recency: int = 1) -> str:
     """DuckDB SQL naming the ``recency``-th newest finished extract of a table."""
     return f"""SELECT file_name FROM extract_runs

@@ -13,18 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.operators.allocation import Allocation
+from allotment.operators.commit import commit_summary, component_summary
 from allotment.operators.history import merge_versions, order_versions, validity_periods
 from allotment.operators.registry import REGISTRY_COLUMNS, extract_summary, upsert
 from allotment.plans import planning, weekly
-from allotment.plans.ingest import ORDER_BOOK_COLUMNS, quarantined_rows
-from allotment.plans.inputs import CsvRun, ErpRun
+from allotment.plans.ingest import ORDER_BOOK_COLUMNS, QUARANTINE_REPORT_SQL, quarantined_rows
+from allotment.plans.inputs import ERP_INPUTS_SQL, CsvRun, ErpRun, PooledRun
 from allotment.plans.orders import typed_with_stamp
 from allotment.session import checkpointed, job_folder
 from allotment.sources import extracts
 from allotment.sources.extracts import DEMAND, SUPPLY
 from allotment.sources.ingest import ORDER_COLUMNS, rejected
 from allotment.sources.repair import merged_orders, repaired_rows
-from allotment.sources.sinks import is_complete, list_names, read_current, run_stamp, write_version
+from allotment.sources.sinks import (
+    SUCCESS,
+    create_marker,
+    is_complete,
+    list_names,
+    new_version,
+    read_current,
+    run_stamp,
+    write_version,
+)
 from allotment.sources.snapshots import (
     CSV_OPTIONS,
     write_snapshots,
@@ -69,9 +79,7 @@ def run_ingest(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, s
 def sorted_report(allocation: Allocation) -> DataFrame:
     """The report ordered by week, priority, customer_name, then queue position (a range shuffle)."""
     rows = allocation.order_rows()
-    return rows.orderBy("week", "priority", "customer_name", "position").select(
-        "week", "order_id", "customer_name", "market_segment", "priority", "quantity", "allocated_qty", "status"
-    )
+    return rows.orderBy("week", "priority", "customer_name", "position").select(*allocation.report_columns)
 
 
 def run_allocation(spark: SparkSession, data_dir: str, out_root: str, fmt: str = "csv") -> str:
@@ -102,6 +110,64 @@ def allocate_from_snapshots(spark: SparkSession, snapshot_dir: str, master_csv:
     return CsvRun(spark, snapshot_dir, master_csv).base.report()
 
 
+def run_combined_allocation(systems: dict[str, ErpRun], out_root: str, fmt: str = "csv") -> str:
+    """Like :func:`run_allocation`, for the orders and supply of several order systems in one allocation.
+
+    A tier is then served alike whichever system took the order; ``source_table`` names that system.
+    """
+    return write_allocation(PooledRun(systems), out_root, fmt)
+
+
+# The quantity that the manifest of a planning day adds up, for each published table that has one.
+DAY_UNITS = {
+    "ingest_demand_extract": "quantity",
+    "ingest_supply_extract": "quantity",
+    "erp_commit_summary": "commit_qty",
+    "allocation_report": "allocated_qty",
+}
+
+
+def run_planning_day(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Validate, summarise and allocate one choice of extracts, and publish all tables as one version.
+
+    The version holds a folder for each table and counts as complete only once the last is written, so readers
+    (:func:`allotment.sources.sinks.current_version`) see all tables of a run or those of the run before.
+    Returns the manifest, which is published too: table_name, rows, units, demand_file, supply_file.
+    """
+    run = ErpRun(spark, data_dir)
+    balance = checkpointed(run.base.balance)
+    tables = {
+        "ingest_demand_extract": run.orders,
+        "ingest_supply_extract": run.supply,
+        "refresh_customer_tiers": run.master,
+        "quarantine": quarantined_rows(run),
+        "erp_commit_summary": commit_summary(balance, "supply_1", "supply_2"),
+        "erp_component_summary": component_summary(balance, "supply_1"),
+        "allocation_report": sorted_report(run.base),
+    }
+    folder = f"{out_root.rstrip('/')}/v={new_version()}"
+    manifest = None
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+        units = F.coalesce(F.sum(DAY_UNITS[name]), F.lit(0)) if name in DAY_UNITS else F.lit(None)
+        line = spark.read.parquet(f"{folder}/{name}").agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            units.cast("bigint").alias("units"),
+            F.lit(run.demand_file).alias("demand_file"),
+            F.lit(run.supply_file).alias("supply_file"),
+        )
+        manifest = line if manifest is None else manifest.unionByName(line)
+    manifest.write.parquet(f"{folder}/manifest")
+    create_marker(spark, f"{folder}/{SUCCESS}")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def daily_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a whole planning day into a fresh folder of the shared work folder; returns its manifest."""
+    return run_planning_day(spark, data_dir, job_folder(spark, "planning-day"))
+
+
 def repair_orders(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, str]:
     """Write the repaired orders of the newest extract, and the rows beyond repair, as new table versions."""
     run = ErpRun(spark, data_dir)
@@ -192,3 +258,21 @@ def run_summaries(spark: SparkSession, data_dir: str, out_root: str) -> dict[str
         "erp_component_summary": weekly.erp_component_summary(spark, data_dir),
     }
     return {name: write_version(df.orderBy("week"), f"{root}/{name}") for name, df in tables.items()}
+
+
+# DuckDB statement of the manifest, used as an independent check.
+DAILY_PLANNING_RUN_SQL = (
+    ERP_INPUTS_SQL
+    + weekly.summary_sql("balance", "supply_1", "supply_2", "demand")
+    + f""", published AS (
+  SELECT 'ingest_demand_extract' AS table_name, count(*) AS rows, coalesce(sum(quantity), 0) AS units FROM orders
+  UNION ALL SELECT 'ingest_supply_extract', count(*), coalesce(sum(quantity), 0) FROM supply
+  UNION ALL SELECT 'refresh_customer_tiers', count(*), NULL FROM master
+  UNION ALL SELECT 'quarantine', coalesce(sum(rows), 0), NULL FROM ({QUARANTINE_REPORT_SQL})
+  UNION ALL SELECT 'erp_commit_summary', count(*), coalesce(sum(commit_qty), 0) FROM summary
+  UNION ALL SELECT 'erp_component_summary', count(*), NULL FROM summary
+  UNION ALL SELECT 'allocation_report', count(*), coalesce(sum(allocated_qty), 0) FROM report)
+SELECT table_name, rows::BIGINT AS rows, units::BIGINT AS units, (SELECT file_name FROM demand_file) AS demand_file,
+       (SELECT file_name FROM supply_file) AS supply_file
+FROM published"""
+)

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from allotment.operators.commit import OVERLAP, SHIFTED, commit_curves, commit_summary, component_summary
-from allotment.operators.weekly import weekly_totals
+from allotment.operators.commit import (
+    OVERLAP,
+    SHIFTED,
+    commit_curves,
+    commit_summary,
+    component_summary,
+    lookahead_target,
+)
+from allotment.operators.weekly import COMPONENTS, weekly_totals
 from allotment.plans.inputs import ERP_INPUTS_SQL, ErpRun
 from allotment.session import checkpointed
 
@@ -75,6 +82,27 @@ def component_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def component_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra units of each component to order for each week, so that supply never falls behind the lookahead target.
+
+    Extra units stay available, so by any week the plan needs the greatest gap between target and supply so far;
+    what that adds to the week before is due in the week itself and no earlier.
+    """
+    target = _balance(spark, data_dir).select("week", "supply_1", "supply_2", lookahead_target(SHIFTED).alias("target"))
+    units = F.create_map(F.lit(COMPONENTS[0]), F.col("supply_1"), F.lit(COMPONENTS[1]), F.col("supply_2"))
+    by_week = Window.partitionBy("component").orderBy("week")
+    so_far = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        target.select("week", "target", F.explode(units).alias("component", "supply"))
+        .withColumn("supply_cum", F.sum("supply").over(so_far).cast("bigint"))
+        .withColumn("target_cum", F.sum("target").over(so_far).cast("bigint"))
+        .withColumn("gap", F.greatest(F.col("target_cum") - F.col("supply_cum"), F.lit(0)))
+        .withColumn("extra_cum", F.max("gap").over(so_far).cast("bigint"))
+        .withColumn("extra_units", F.col("extra_cum") - F.lag("extra_cum", 1, 0).over(by_week))
+        .select("component", "week", "supply_cum", "target_cum", "extra_units", "extra_cum")
+    )
+
+
 def constraint_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each bottleneck label holds across the weeks of the ERP commit summary.
 
@@ -220,6 +248,22 @@ SELECT week, c1 AS supply_1_cum, c2 AS supply_2_cum, (c1 - c2)::BIGINT AS gap,
 FROM (SELECT week, sum(supply_1) OVER r::BIGINT AS c1, sum(supply_2) OVER r::BIGINT AS c2
       FROM balance WINDOW r AS (ORDER BY week ROWS UNBOUNDED PRECEDING))"""
 
+COMPONENT_ORDER_PLAN_SQL = (
+    ERP_INPUTS_SQL
+    + curves_sql("balance", "supply_1", "supply_2", "demand")
+    + """, gaps AS (
+  SELECT 'Subcomponent_1' AS component, week, supply_1_cum AS supply_cum, target_cum FROM curves WHERE mode = 'shifted'
+  UNION ALL SELECT 'Subcomponent_2', week, supply_2_cum, target_cum FROM curves WHERE mode = 'shifted'),
+needed AS (
+  SELECT *, (SELECT greatest(max(e.target_cum - e.supply_cum), 0) FROM gaps e
+             WHERE e.component = gaps.component AND e.week <= gaps.week) AS extra_cum
+  FROM gaps)
+SELECT component, week, supply_cum, target_cum,
+       (extra_cum - coalesce(lag(extra_cum) OVER (PARTITION BY component ORDER BY week), 0))::BIGINT AS extra_units,
+       extra_cum::BIGINT AS extra_cum
+FROM needed"""
+)
+
 CONSTRAINT_PROFILE_SQL = (
     ERP_INPUTS_SQL
     + summary_sql("balance", "supply_1", "supply_2", "demand")

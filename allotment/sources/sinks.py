@@ -96,6 +96,13 @@ def current_version(spark: SparkSession, root: str) -> str:
     raise FileNotFoundError(f"no complete version under {root}")
 
 
+def version_before(spark: SparkSession, root: str, version: str) -> str | None:
+    """The newest complete version folder older than ``version``, if any."""
+    older = sorted((n for n in list_names(spark, root) if n.startswith("v=") and n[2:] < version), reverse=True)
+    folders = (f"{root.rstrip('/')}/{n}" for n in older)
+    return next((f for f in folders if is_complete(spark, f)), None)
+
+
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete version of a versioned table."""
     return spark.read.format(fmt).load(current_version(spark, root))

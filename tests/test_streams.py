@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,6 +63,39 @@ def test_planning_stream_matches_batch_across_restart(spark, sf0001, feed, tmp_p
     )
 
 
+def test_shortage_alerts_are_raised_once_across_restarts(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+
+    def deliver(number, *events):
+        """Made-up events of January 2026: (day, product, units)."""
+        rows = {
+            "delivery_date": pa.array([datetime(2026, 1, d, 12) if d else None for d, _, _ in events], pa.timestamp("us")),
+            "product_type": [p for _, p, _ in events],
+            "quantity": [float(q) for _, _, q in events],
+        }
+        pq.write_table(pa.table(rows), os.path.join(feed, f"planning_events_{number}.parquet"))
+
+    def alerts():
+        root = planning_streams.run_shortage_alerts(spark, feed, out, max_files_per_trigger=1)["alerts"]
+        rows = read_current(spark, root).where("component = 'A'").orderBy("day").collect()
+        return [(r.day.day, r.alert, r.balance, r.first_batch, r.holds) for r in rows]
+
+    deliver(0, (1, "B", 99), (2, "C", 5), (4, "A", 6), (None, "A", 7), (3, "A", -1))
+    raised = [(2, "short", -5, 0, True), (4, "recovered", 1, 0, True)]
+    assert alerts() == raised
+    assert alerts() == raised
+    deliver(1, (6, "C", 3))
+    assert alerts() == [*raised, (6, "short", -2, 1, True)]
+    # Late units for the first day undo the first two alerts; a later order brings one of them back.
+    deliver(2, (1, "A", 5))
+    assert alerts() == [(2, "short", -5, 0, False), (4, "recovered", 1, 0, False), (6, "short", -2, 1, False)]
+    deliver(3, (2, "C", 1))
+    assert alerts()[0] == (2, "short", -1, 0, True)
+    quarantine = order_streams.read_batch_versions(spark, f"{out}/quarantine")
+    assert sorted(r.reason for r in quarantine.collect()) == ["negative_quantity", "null_time"]
+
+
 def test_order_intake_counts_copies_once(spark, sf0001, feed, tmp_path):
     split_table(sf0001, feed, "order_book", 3)
     out = str(tmp_path / "out")
