@@ -191,17 +191,26 @@ of ``equal_words``, which is at least ``min_words``, or all words of a shorter b
                 ],
                 np.int64,
             ).reshape(-1, 3)
+            overlaps[:, 0] += batch.column("skipped").to_numpy()
             names = ["content", "item_id", "within", "length", "equal_words"]
             kept = [batch.column("content"), batch.column("item_id"), *map(pa.array, overlaps.T)]
             needed = np.minimum(pc.list_value_length(batch.column("item_words")).to_numpy(), min_words)
             yield pa.RecordBatch.from_arrays(kept, names).filter(pa.array(overlaps[:, 2] >= needed))
 
+    # A hit takes along only the words that its benchmark text covers, however long the stretch is.
+    skipped, shift = F.greatest("shift", F.lit(0)), F.least("shift", F.lit(0))
+    covered = F.slice("words", (skipped + 1).cast("int"), (F.size("item_words") + shift).cast("int"))
     verified = (
-        hits.join(contents, "content")
-        .join(items, "item_id")
+        hits.join(items, "item_id")
+        .join(contents, "content")
+        .select(
+            "content", "item_id", "item_words", covered.alias("words"), shift.alias("shift"), skipped.alias("skipped")
+        )
         .mapInArrow(verify, "content long, item_id long, within long, length long, equal_words long")
+        .groupBy("content", "item_id")
+        .agg(F.max(F.struct("equal_words", -F.col("length"), -F.col("within"))).alias("found"))
     )
-    place = F.struct("equal_words", -F.col("length"), -(F.col("start") + F.col("within")))
+    place = F.struct("found.equal_words", "found.col2", F.col("found.col3") - F.col("start"))
     best = found.select("doc_id", "start", "content").join(verified, "content").groupBy("doc_id", "item_id")
     return best.agg(F.max(place).alias("best")).select(
         "doc_id",

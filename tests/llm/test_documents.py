@@ -200,6 +200,56 @@ def test_shards_of_any_size_lose_no_link(spark):
         assert [found.get(k, k) for k in range(len(codes))] == expected.tolist()
 
 
+def slow_overlap(document, item):
+    """Most equal words of any overlap of at least 75 % equal words, over all alignments that share a seed."""
+    most = 0
+    for shift in range(-len(item) + 1, len(document)):
+        same = [document[k] == item[k - shift] for k in range(max(0, shift), min(len(document), shift + len(item)))]
+        seeded = any(
+            all(same[k + n] for n, bit in enumerate(mask) if bit == "1")
+            for mask in decontamination.MASKS
+            for k in range(len(same) - len(mask) + 1)
+        )
+        if seeded:
+            for a in range(len(same)):
+                for b in range(a + 1, len(same) + 1):
+                    equal = sum(same[a:b])
+                    most = max(most, equal if equal >= 0.75 * (b - a) else 0)
+    return most
+
+
+def test_benchmark_overlaps_equal_comparison_at_every_place(spark):
+    rng = random.Random(8)
+    vocabulary = [a + b for a in WORDS["aa"] for b in WORDS["bb"]]
+    items = {k: rng.choices(vocabulary, k=size) for k, size in enumerate((8, 12, 16, 20, 24))}
+    texts = {}
+    for doc_id in range(60):
+        words = rng.choices(vocabulary, k=15)
+        for item in rng.choices(list(items.values()), k=rng.randint(1, 3)):
+            passage = item[rng.randrange(6) :]
+            for _ in range(rng.randint(0, 5)):
+                passage[rng.randrange(len(passage))] = "other"
+            words += passage + rng.choices(vocabulary, k=rng.randrange(4))
+        texts[doc_id] = words
+    expected = {(d, k): slow_overlap(words, item) for d, words in texts.items() for k, item in items.items()}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")
+    rows = documents(spark, [(k, " ".join(v), None) for k, v in texts.items()])
+    found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_overlaps(rows, benchmark).collect()}
+    assert {k: r.equal_words for k, r in found.items()} == {
+        k: n for k, n in expected.items() if n >= min(10, len(items[k[1]]))
+    }
+    assert all(r.equal_words >= 0.75 * r.length for r in found.values())
+
+
+def test_passages_repeated_in_one_text(spark):
+    rng = random.Random(9)
+    passage = sentence(rng, [a + b for a in WORDS["aa"] for b in WORDS["bb"]], 20)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = documents(spark, [(1, "one two " + f"{passage} " * 3000, None), (2, f"one {passage}", None)])
+    found = decontamination.benchmark_overlaps(rows, benchmark).collect()
+    assert {(r.doc_id, r.start, r.length, r.equal_words) for r in found} == {(1, 2, 20, 20), (2, 1, 20, 20)}
+
+
 def test_benchmark_passages_are_found_despite_replaced_words(spark, odd):
     rng = random.Random(2)
     vocabulary = [a + b for a in WORDS["aa"] for b in WORDS["bb"]]
