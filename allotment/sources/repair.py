@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.calendar import is_week_label, iso_week_label, parse_delivery_date
 from allotment.functions.quantities import truncate_quantity
+from allotment.session import dealt
 from allotment.sources.ingest import ORDER_COLUMNS, demand_reason
 from allotment.sources.master import normalized_name, strip_edges, unique_spellings
 
@@ -29,11 +30,12 @@ def intended_names(customers: DataFrame, master: DataFrame) -> DataFrame:
 def repaired_rows(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Every raw order row with its repaired columns, whether text was ``altered``, and a ``reason`` if beyond repair.
 
-    Names are looked up once per customer; only the respelled ones are joined to the order rows.
+    Names are looked up once per customer; only the respelled ones are joined to the order rows. The join keeps the
+    respelled names in memory and never sorts the order rows, however many of them one customer has.
     """
     label = F.upper("week")
     week = F.when(is_week_label(label), label).when(F.col("date").isNotNull(), iso_week_label(F.col("date")))
-    repaired = raw.join(intended_names(raw, master), "Customer", "left").withColumn(
+    repaired = raw.join(intended_names(raw, master).hint("shuffle_hash"), "Customer", "left").withColumn(
         "date", parse_delivery_date(F.col("delivery_date"))
     ).select(
         F.struct("order_id", "week", "Customer", "product_type").alias("before"),
@@ -49,9 +51,12 @@ def repaired_rows(raw: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def merged_orders(repaired: DataFrame) -> DataFrame:
-    """One row per distinct repaired order with its ``copies`` and how many of them were ``altered``."""
+    """One row per distinct repaired order with its ``copies`` and how many of them were ``altered``.
+
+    Few orders repeat, so counting them before they are dealt out would only hold all rows of a task in memory.
+    """
     kept = repaired.where(F.col("reason").isNull()).withColumnRenamed("Customer", "customer_name")
     whole = kept.withColumn("quantity", truncate_quantity(F.col("quantity")))
-    return whole.groupBy(*ORDER_COLUMNS).agg(
+    return dealt(whole, *ORDER_COLUMNS).groupBy(*ORDER_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.count(F.when(F.col("altered"), 1)).alias("altered")
     )
