@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from allotment.functions.calendar import is_week_label
 from allotment.plans.ingest import ORDER_BOOK_COLUMNS
 from allotment.plans.inputs import ErpRun
-from allotment.session import job_folder
+from allotment.session import dealt, job_folder
 from allotment.sources.ingest import demand_reason, typed_orders
 from allotment.sources.master import with_tiers
 from allotment.sources.sinks import is_complete, list_names, read_current, write_version
@@ -42,12 +42,16 @@ def read_batch_versions(spark: SparkSession, root: str) -> DataFrame | None:
 def run_order_intake(
     spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> str:
-    """Stream order rows into the distinct-row table; returns its root."""
+    """Stream order rows into the distinct-row table; returns its root.
+
+    Few rows repeat, so they are dealt out first and counted once, instead of also being held for a count in each task
+    that reads them. All text columns together decide where a row goes.
+    """
     root = f"{out_dir.rstrip('/')}/intake"
     rows = table_stream(spark, data_dir, ORDER_BOOK, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*ORDER_BOOK_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+        counted = dealt(batch, *[c for c in ORDER_BOOK_COLUMNS if c != "quantity"]).groupBy(*ORDER_BOOK_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         write_version(counted, root, batch_version(batch_id))
 
     run_available(rows, write, f"{out_dir.rstrip('/')}/_checkpoints/intake", output_mode="append")
@@ -55,10 +59,12 @@ def run_order_intake(
 
 
 def current_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct raw row, its copies in all batches."""
+    """Per distinct raw row, its copies in all batches; a single batch already has each row once."""
     versions = read_batch_versions(spark, root)
     if versions is None:
         return spark.createDataFrame([], read_table_schema_with_copies())
+    if sum(is_complete(spark, f"{root}/{name}") for name in list_names(spark, root)) == 1:
+        return versions.select(*ORDER_BOOK_COLUMNS, "copies")
     return versions.groupBy(*ORDER_BOOK_COLUMNS).agg(F.sum("copies").alias("copies"))
 
 

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from allotment.sources.repair import merged_orders, repaired_rows
-from tests.tables import ORDER_BOOK_SCHEMA
+from allotment.streaming.orders import current_intake, run_order_intake
+from tests.tables import ORDER_BOOK_SCHEMA, write_tables
 
 ORDERS = "week string, delivery_date date, order_id string, customer_name string, product_type string, quantity long"
 RAW = [("2026-W01", "2026-01-01", f"O-{k}", "Alpha", "Advanced_Chip", 1 + k % 9) for k in range(400)]
@@ -54,3 +55,11 @@ def test_repaired_orders_are_merged_in_all_partitions(spark, master):
     merged = merged_orders(repaired)
     assert partitions_in_use(merged) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert merged.agg(F.sum("copies")).first()[0] == len(RAW)
+
+
+def test_one_batch_of_orders_is_shuffled_once(spark, tmp_path):
+    feed = write_tables(spark, str(tmp_path / "feed"), orders=[*RAW, RAW[0]])
+    root = run_order_intake(spark, feed, str(tmp_path / "out"))
+    taken = current_intake(spark, root)
+    assert "Exchange" not in plan_of(taken)
+    assert {r.order_id: r.copies for r in taken.collect()} == {r[2]: 1 + (r is RAW[0]) for r in RAW}
