@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from allotment.session import checkpointed
+from allotment.session import checkpointed, dealt, shuffle_partitions
 
 CHUNK = "_chunk"
 
@@ -39,10 +39,10 @@ def split_queues(
 ) -> DataFrame:
     """Range-partition rows on (group, queue order) into contiguous ranges, tagged ``_chunk``.
 
-    With ``chunks`` the number of ranges is fixed. Without it there are at most
-    as many as the session's shuffle partitions (``spark.sql.shuffle.partitions``),
-    and adaptive execution may merge neighbouring small ones; raise that setting
-    for larger order books.
+    With ``chunks`` the number of ranges is fixed. Without it there are twice as
+    many as the session's shuffle partitions (``spark.sql.shuffle.partitions``), so
+    that a few chunks of hot groups can meet in one task without filling its
+    memory; raise that setting for larger order books.
 
     The per-chunk offsets and the rows must see the same range boundaries.
     Two separately planned range exchanges would each sample the data and
@@ -51,7 +51,7 @@ def split_queues(
     its own rows, and lost executors take none of them along.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
-    parted = rows.repartitionByRange(chunks, *keys) if chunks else rows.repartitionByRange(*keys)
+    parted = rows.repartitionByRange(chunks or 2 * shuffle_partitions(rows.sparkSession), *keys)
     ranged = parted.withColumn(CHUNK, F.spark_partition_id())
     return checkpointed(ranged)
 
@@ -92,7 +92,7 @@ def number_queue(
     keys = [CHUNK, *group]
     w = Window.partitionBy(*keys).orderBy(*order)
     ahead_in_chunk = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.repartition(*keys).select(
+    local = dealt(ranged, *keys).select(
         "*",
         F.row_number().over(w).alias("_in_chunk"),
         F.coalesce(F.sum(value).over(ahead_in_chunk), F.lit(0)).alias("_units_in_chunk"),

@@ -12,6 +12,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from allotment.operators.allocation import customer_queues
+from allotment.operators.queue import CHUNK
 from allotment.sources.repair import merged_orders, repaired_rows
 from allotment.streaming.orders import current_intake, run_order_intake
 from tests.tables import ORDER_BOOK_SCHEMA, write_tables
@@ -63,3 +65,9 @@ def test_one_batch_of_orders_is_shuffled_once(spark, tmp_path):
     taken = current_intake(spark, root)
     assert "Exchange" not in plan_of(taken)
     assert {r.order_id: r.copies for r in taken.collect()} == {r[2]: 1 + (r is RAW[0]) for r in RAW}
+
+
+def test_a_frequent_customer_is_spread_over_many_chunks(spark, orders):
+    ranged, _ = customer_queues(orders, None)
+    chunks = ranged.where("customer_name = 'Alpha'").select(CHUNK).distinct().count()
+    assert chunks > int(spark.conf.get("spark.sql.shuffle.partitions"))
