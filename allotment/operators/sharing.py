@@ -27,7 +27,8 @@ def report_of_pools(orders: DataFrame, pools: DataFrame) -> DataFrame:
 
     ``pools`` has one row per customer: customer_name, market_segment, priority, pool. Orders of others are left out.
     """
-    ranged, offsets = customer_queues(orders, None)
+    queued = orders.select("week", "order_id", "customer_name", "delivery_date", "quantity")
+    ranged, offsets = customer_queues(queued, None)
     info = offsets.join(pools.select("customer_name", "market_segment", "priority", "pool"), "customer_name")
     rows = number_queue(ranged, info, ["customer_name"], fifo_order(), "quantity")
     allocated = poured(F.col("quantity"), F.col("pool"), F.col("units_before")).cast("bigint")
@@ -84,9 +85,11 @@ def max_min_fair_report(orders: DataFrame, master: DataFrame, tiers: DataFrame)
     """The allocation report when all orders of a tier are served up to one common level.
 
     Units left over go one each to orders above the level, in the order of week, id, customer, date and quantity.
+    Customers and levels are looked up in memory: order rows are never sorted by customer or dealt out by tier, where
+    one of either can have a large part of them.
     """
-    enriched = with_tiers(orders, master)
-    levelled = enriched.join(fair_levels(enriched, tiers), "priority", "left")
+    enriched = with_tiers(orders, master.hint("shuffle_hash"))
+    levelled = enriched.join(F.broadcast(fair_levels(enriched, tiers)), "priority", "left")
     given = F.least("quantity", F.coalesce("level", "quantity")).cast("bigint")
     rows = levelled.withColumn("allocated_qty", given)
     waiting = F.coalesce((F.col("left_over") > 0) & (F.col("quantity") > F.col("level")), F.lit(False))

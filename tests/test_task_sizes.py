@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from allotment.operators.allocation import customer_queues
 from allotment.operators.queue import CHUNK
+from allotment.operators.sharing import max_min_fair_report
 from allotment.sources.repair import merged_orders, repaired_rows
 from allotment.streaming.orders import current_intake, run_order_intake
 from tests.tables import ORDER_BOOK_SCHEMA, write_tables
@@ -67,6 +68,11 @@ def test_one_batch_of_orders_is_shuffled_once(spark, tmp_path):
     assert {r.order_id: r.copies for r in taken.collect()} == {r[2]: 1 + (r is RAW[0]) for r in RAW}
 
 
+def test_fair_shares_sort_no_orders_by_customer_or_tier(spark, orders, master):
+    tiers = spark.createDataFrame([(1, 2000, 700), (2, 4, 0)], "priority int, demand long, allocated long")
+    assert not re.search(r"SortMergeJoin.*LeftOuter", plan_of(max_min_fair_report(orders, master, tiers)))
+
+
 def test_a_frequent_customer_is_spread_over_many_chunks(spark, orders):
     ranged, _ = customer_queues(orders, None)
     chunks = ranged.where("customer_name = 'Alpha'").select(CHUNK).distinct().count()
