@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from allotment.operators.allocation import REPORT_COLUMNS, Allocation
 from allotment.operators.sharing import report_of_pools
-from allotment.session import checkpointed
+from allotment.session import checkpointed, dealt
 from allotment.sources.sinks import list_names, new_version, read_current, write_version
 
 CHANGE_COLUMNS = [*REPORT_COLUMNS, "change", "copies"]
@@ -33,8 +33,22 @@ def customer_facts(run: Allocation) -> DataFrame:
     return pools.join(own, "customer_name")
 
 
+def orders_to_allocate(run: Allocation, facts: DataFrame, changed: DataFrame) -> DataFrame:
+    """The orders of changed customers, picked only if that spares at least half of all orders.
+
+    Else all orders are returned, as a shuffle to pick some would cost more than it saves. Their report leaves out the rest.
+    """
+    every, some = (rows.agg(F.coalesce(F.sum("orders"), F.lit(0))).first()[0] for rows in (facts, changed))
+    if 2 * some > every:
+        return run.orders
+    return run.orders.join(changed.select("customer_name").hint("shuffle_hash"), "customer_name", "left_semi")
+
+
 class StoredReport:
-    """The report kept under ``root``: the folders ``index`` and ``changes``, and ``rows`` with a folder for each run."""
+    """The report kept under ``root``: the folders ``index`` and ``changes``, and ``rows`` with a folder for each run.
+
+    The first run has no ``changes``: all of its rows are new.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -59,7 +73,7 @@ class StoredReport:
         index = self._index()
         version = new_version()
         if index is None:
-            stale, new = None, facts.select("customer_name", "market_segment", "priority", "pool")
+            stale, new = None, facts
             kept = facts.limit(0).withColumn("run", F.lit(version))
         else:
             same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("customer_name", *FACTS)]
@@ -69,16 +83,17 @@ class StoredReport:
             kept = checkpointed(matched.select("old.*"))
             stale = checkpointed(index.join(kept, "customer_name", "left_anti"))
             new = checkpointed(facts.join(kept, "customer_name", "left_anti"))
-        orders = run.orders.join(new.select("customer_name"), "customer_name", "left_semi")
+        orders = orders_to_allocate(run, facts, new)
         folder = write_version(report_of_pools(orders, new), f"{self.root}/rows", version)
         counted = self.spark.read.parquet(folder).select(*REPORT_COLUMNS, F.lit(1).alias("n"))
         if stale is not None and not stale.isEmpty():
             counted = counted.unionByName(self._rows(stale).withColumn("n", F.lit(-1)))
         n = F.sum("n")
-        changes = counted.groupBy(*REPORT_COLUMNS).agg(
+        changes = dealt(counted, *REPORT_COLUMNS).groupBy(*REPORT_COLUMNS).agg(
             F.when(n > 0, "insert").otherwise("delete").alias("change"), F.abs(n).cast("bigint").alias("copies")
-        )
-        changes = write_version(changes.where("copies > 0"), f"{self.root}/changes", version)
+        ).where("copies > 0")
+        if index is not None:
+            changes = self.spark.read.parquet(write_version(changes, f"{self.root}/changes", version))
         owners = facts.join(new.select("customer_name"), "customer_name", "left_semi").withColumn("run", F.lit(version))
         write_version(kept.unionByName(owners), f"{self.root}/index", version)
-        return self.spark.read.parquet(changes)
+        return changes

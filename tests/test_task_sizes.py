@@ -12,9 +12,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from allotment.operators.allocation import customer_queues
+from allotment.operators.allocation import Allocation, customer_queues
 from allotment.operators.queue import CHUNK
 from allotment.operators.sharing import max_min_fair_report
+from allotment.operators.upkeep import StoredReport, customer_facts, orders_to_allocate
 from allotment.sources.repair import merged_orders, repaired_rows
 from allotment.streaming.orders import current_intake, run_order_intake
 from tests.tables import ORDER_BOOK_SCHEMA, write_tables
@@ -73,6 +74,17 @@ def test_fair_shares_sort_no_orders_by_customer_or_tier(spark, orders, master):
     assert not re.search(r"SortMergeJoin.*LeftOuter", plan_of(max_min_fair_report(orders, master, tiers)))
 
 
+def test_orders_are_picked_only_if_that_spares_many(spark, orders, master, supply, tmp_path):
+    run = Allocation(orders, supply, master)
+    facts = customer_facts(run)
+    assert orders_to_allocate(run, facts, facts) is run.orders
+    few = orders_to_allocate(run, facts, facts.where("customer_name = 'Beta'"))
+    assert [r.order_id for r in few.collect()] == ["O-x"]
+    assert orders_to_allocate(run, facts, facts.limit(0)).count() == 0
+    assert StoredReport(spark, str(tmp_path)).update(run).count() == 401
+    assert not (tmp_path / "changes").exists()
+
+
 def test_a_frequent_customer_is_spread_over_many_chunks(spark, orders):
     ranged, _ = customer_queues(orders, None)
     chunks = ranged.where("customer_name = 'Alpha'").select(CHUNK).distinct().count()
