@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from allotment.functions.quantities import fill_rate, pro_rata_pool
 from allotment.operators.allocation import fifo_order
 from allotment.operators.queue import chunk_offsets, number_queue, split_queues
-from allotment.session import checkpointed
+from allotment.session import checkpointed, dealt
+from allotment.sources.master import with_tiers
 
 _ORDER_KEY = ["order_id", "customer_name", "week", "delivery_date", "quantity"]
 
@@ -41,16 +42,21 @@ def _running(c: str, part: list[str], order: str) -> Column:
 
 
 class Replay:
-    """The week-by-week replay of one set of enriched orders and the full balance.
+    """The week-by-week replay of one set of orders and the full balance.
 
-    ``enriched`` holds typed order rows with priority and market_segment;
-    ``balance`` is the weekly balance (week, supply_1, supply_2, demand) of all
-    rows, whose weeks are the runs.
+    ``orders`` holds typed order rows; ``balance`` is the weekly balance (week,
+    supply_1, supply_2, demand) of all rows, whose weeks are the runs. Tiers are
+    looked up in the clean ``master`` for each customer and week, so that no
+    frequent customer's order rows meet in one task. Without a master the order
+    rows must have their priority.
     """
 
-    def __init__(self, enriched: DataFrame, balance: DataFrame, chunks: int | None = None) -> None:
-        self.enriched = enriched
+    def __init__(
+        self, orders: DataFrame, balance: DataFrame, chunks: int | None = None, master: DataFrame | None = None
+    ) -> None:
+        self.orders = orders
         self.balance = balance
+        self.master = master
         self.chunks = chunks
 
     def _split(self, rows: DataFrame, order: list[Column]) -> DataFrame:
@@ -77,19 +83,25 @@ class Replay:
     def n_runs(self) -> Column:
         return self.runs.agg(F.count(F.lit(1))).scalar().cast("int")
 
+    @property
+    def _own_tier(self) -> list[str]:
+        return ["priority"] if self.master is None else []
+
     @cached_property
     def queue(self) -> DataFrame:
         """The order rows cut into chunks of their customers' queues; all order-level work reads them here."""
-        return self._split(self.enriched, fifo_order())
+        return self._split(self.orders.select(*_ORDER_KEY, *self._own_tier), fifo_order())
 
     @cached_property
     def customer_runs(self) -> DataFrame:
         """Per (priority, customer_name, k): units, rows and zero-unit rows known by run k, computed once."""
-        weekly = self.queue.groupBy("priority", "customer_name", "week").agg(
+        weekly = self.queue.groupBy(*self._own_tier, "customer_name", "week").agg(
             F.sum("quantity").alias("units"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("quantity") == 0, F.lit(1))).alias("zero_rows"),
         )
+        if self.master is not None:
+            weekly = with_tiers(weekly, self.master).drop("market_segment")
         indexed = weekly.join(self.runs.select("week", "k"), "week")
         first = indexed.groupBy("priority", "customer_name").agg(F.min("k").alias("first_k"))
         grid = first.select(
@@ -172,7 +184,7 @@ class Replay:
 
     def promise_weeks(self) -> DataFrame:
         """Per distinct order row: copies, the first run from which it stays Full, and the weeks it waited."""
-        orders = self.inclusive_prefix.groupBy(*_ORDER_KEY).agg(
+        orders = dealt(self.inclusive_prefix, *_ORDER_KEY).groupBy(*_ORDER_KEY).agg(
             F.count(F.lit(1)).cast("bigint").alias("copies"), F.max("incl").alias("incl")
         )
         later = Window.partitionBy("priority", "customer_name").orderBy(F.col("k").desc())

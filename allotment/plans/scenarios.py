@@ -140,7 +140,7 @@ def allocation_as_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     from allotment.operators.replay import Replay
 
     run = ErpRun(spark, data_dir)
-    return Replay(run.enriched, run.base.balance).as_of_week()
+    return Replay(run.orders, run.base.balance, master=run.master).as_of_week()
 
 
 def promise_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def promise_week(spark: SparkSession, data_dir: str) -> DataFrame:
     from allotment.operators.replay import Replay
 
     run = ErpRun(spark, data_dir)
-    return Replay(run.enriched, run.base.balance).promise_weeks()
+    return Replay(run.orders, run.base.balance, master=run.master).promise_weeks()
 
 
 _REPLAY_SQL = ERP_INPUTS_SQL + """,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from allotment.operators.allocation import Allocation, customer_queues
 from allotment.operators.queue import CHUNK
+from allotment.operators.replay import Replay
 from allotment.operators.sharing import max_min_fair_report
 from allotment.operators.upkeep import StoredReport, customer_facts, orders_to_allocate
 from allotment.sources.repair import merged_orders, repaired_rows
@@ -85,6 +86,13 @@ def test_orders_are_picked_only_if_that_spares_many(spark, orders, master, suppl
     assert not (tmp_path / "changes").exists()
 
 
+def test_replay_looks_tiers_up_without_the_order_rows(spark, orders, master, supply):
+    run = Allocation(orders, supply, master)
+    replay = Replay(run.orders, run.balance, master=master)
+    assert "priority" not in replay.queue.columns
+    assert replay.promise_weeks().count() == 401
+
+
 def test_a_frequent_customer_is_spread_over_many_chunks(spark, orders):
     ranged, _ = customer_queues(orders, None)
     chunks = ranged.where("customer_name = 'Alpha'").select(CHUNK).distinct().count()
